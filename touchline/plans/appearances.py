@@ -14,7 +14,13 @@ from touchline.operators import lineups, ranking
 from touchline.operators.graph import connected_components, lineup_star_edges
 from touchline.operators.pairs import frequent_pairs
 from touchline.operators.sketches import approx_distinct, approx_quantiles, approx_top_items
-from touchline.plans.matches import current_matches, match_records
+from touchline.plans.matches import (
+    APPEARANCE_COUNTS_SQL,
+    CURRENT_MATCHES_SQL,
+    STARTERS_SQL,
+    current_matches,
+    match_records,
+)
 from touchline.sinks import tables
 from touchline.sources import landing
 from touchline.workspace import Workspace
@@ -134,3 +140,56 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     starters = _starters(spark, root)
     nodes, edges = lineup_star_edges(starters)
     return connected_components(nodes, edges)
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+
+LINEUP_SIZES_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL}),
+s AS (SELECT match_id, 1 AS side, team1_startings AS names FROM cur
+      UNION ALL SELECT match_id, 2 AS side, team2_startings AS names FROM cur)
+SELECT match_id, side,
+       CASE WHEN names IS NULL THEN 'missing' WHEN len(names) = 0 THEN 'empty' ELSE 'listed' END AS lineup_state,
+       CAST(COALESCE(len(names), 0) AS INT) AS starters,
+       CAST(COALESCE(len(list_filter(names, lambda x: x IS NULL)), 0) AS INT) AS null_entries
+FROM s
+"""
+
+DISTINCT_PER_SIDE_SQL = f"""
+SELECT match_id, side, player_name, count(*) AS listed FROM ({STARTERS_SQL}) GROUP BY ALL
+"""
+
+REPEATED_IN_LINEUP_SQL = f"""
+SELECT match_id, side, player_name, count(*) AS occurrences FROM ({STARTERS_SQL})
+WHERE player_name IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""
+
+ENTRIES_AND_MATCHES_SQL = f"""
+SELECT player_name, count(*) AS entries, count(DISTINCT match_id) AS matches FROM ({STARTERS_SQL})
+WHERE player_name IS NOT NULL GROUP BY player_name
+"""
+
+UNIQUE_STARTERS_SQL = f"""
+SELECT DISTINCT player_name FROM ({STARTERS_SQL})
+"""
+
+FULL_RANKING_SQL = f"""
+SELECT player_name, played_games,
+       row_number() OVER (ORDER BY played_games DESC, player_name ASC) AS play_rank
+FROM ({APPEARANCE_COUNTS_SQL}) WHERE player_name IS NOT NULL
+"""
+
+RANK_WITH_TIES_SQL = f"""
+SELECT player_name, played_games, rank() OVER (ORDER BY played_games DESC) AS play_rank
+FROM ({APPEARANCE_COUNTS_SQL}) WHERE player_name IS NOT NULL
+"""
+
+FREQUENT_PAIRS_SQL = f"""
+WITH s AS (SELECT DISTINCT match_id, side, player_name FROM ({STARTERS_SQL}) WHERE player_name IS NOT NULL),
+p AS (SELECT a.player_name AS player_a, b.player_name AS player_b, count(*) AS together
+      FROM s a JOIN s b ON a.match_id = b.match_id AND a.side = b.side AND a.player_name < b.player_name
+      GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY together DESC, player_a, player_b) AS INT) AS pair_rank,
+       player_a, player_b, together
+FROM p ORDER BY together DESC, player_a, player_b LIMIT 100
+"""

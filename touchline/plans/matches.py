@@ -176,3 +176,86 @@ def match_schema_report(spark: SparkSession, root: str) -> DataFrame:
 
 def match_file_listing(spark: SparkSession, root: str) -> DataFrame:
     return file_listing(landing.match_files(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+
+MATCH_DOCUMENTS_SQL = """
+SELECT file_path, modified_at,
+       starts_with(body, chr(65279)) AS has_bom,
+       CASE WHEN starts_with(body, chr(65279)) THEN substr(body, 2) ELSE body END AS doc
+FROM match_files
+"""
+
+VALIDATE_FILES_SQL = f"""
+WITH d AS ({MATCH_DOCUMENTS_SQL}),
+v AS (SELECT *, json_valid(doc) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT' AS ok FROM d)
+SELECT file_path, modified_at, has_bom, COALESCE(ok, false) AS valid,
+       CASE WHEN ok THEN CAST(len(list_distinct(json_keys(CASE WHEN ok THEN doc END))) AS BIGINT) END AS n_matches,
+       CASE WHEN ok THEN NULL ELSE 'invalid' END AS error
+FROM v
+"""
+
+_LINEUP_SQL = """CASE WHEN json_type(v, '$.{f}') = 'ARRAY' THEN
+         list_transform(json_extract(v, '$.{f}[*]'),
+                        lambda x: CASE WHEN json_type(x) = 'NULL' THEN NULL ELSE json_extract_string(x, '$') END)
+       END AS {f}"""
+
+MATCH_RECORDS_SQL = f"""
+WITH d AS ({MATCH_DOCUMENTS_SQL}),
+ok AS (SELECT * FROM d WHERE json_valid(doc) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT'),
+k AS (SELECT file_path, modified_at, doc, unnest(list_distinct(json_keys(doc))) AS match_id FROM ok),
+kv AS (SELECT file_path, modified_at, match_id,
+              json_extract(doc, '$."' || replace(match_id, '"', '\\"') || '"') AS v FROM k)
+SELECT file_path, modified_at, match_id,
+       {_LINEUP_SQL.format(f="team1_startings")},
+       {_LINEUP_SQL.format(f="team2_startings")}
+FROM kv
+"""
+
+CURRENT_MATCHES_SQL = f"""
+SELECT match_id, file_path, modified_at, team1_startings, team2_startings
+FROM (SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY modified_at DESC, file_path DESC) AS rn
+      FROM ({MATCH_RECORDS_SQL}))
+WHERE rn = 1
+"""
+
+STARTERS_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL})
+SELECT match_id, 1 AS side, CAST(generate_subscripts(team1_startings, 1) AS INT) AS pos,
+       unnest(team1_startings) AS player_name FROM cur
+UNION ALL
+SELECT match_id, 2 AS side, CAST(generate_subscripts(team2_startings, 1) AS INT) AS pos,
+       unnest(team2_startings) AS player_name FROM cur
+"""
+
+APPEARANCE_COUNTS_SQL = f"""
+SELECT player_name, count(*) AS played_games FROM ({STARTERS_SQL}) GROUP BY player_name
+"""
+
+VERSION_CONFLICTS_SQL = f"""
+WITH r AS ({MATCH_RECORDS_SQL})
+SELECT match_id, count(*) AS files,
+       count(DISTINCT [to_json(team1_startings), to_json(team2_startings)]) AS versions,
+       arg_max(file_path, (modified_at, file_path)) AS latest_file
+FROM r GROUP BY match_id HAVING count(*) >= 2
+"""
+
+QUALITY_REPORT_SQL = f"""
+WITH r AS ({MATCH_RECORDS_SQL})
+SELECT file_path, count(*) AS matches,
+       sum((team1_startings IS NULL)::INT + (team2_startings IS NULL)::INT) AS missing_lineups,
+       sum(COALESCE((len(team1_startings) = 0)::INT, 0) + COALESCE((len(team2_startings) = 0)::INT, 0)) AS empty_lineups,
+       sum(COALESCE(len(team1_startings), 0) + COALESCE(len(team2_startings), 0)) AS entries,
+       sum(COALESCE(len(list_filter(team1_startings, lambda x: x IS NULL)), 0)
+         + COALESCE(len(list_filter(team2_startings, lambda x: x IS NULL)), 0)) AS null_entries,
+       sum(COALESCE(len(list_filter(team1_startings, lambda x: x = 'Unknown')), 0)
+         + COALESCE(len(list_filter(team2_startings, lambda x: x = 'Unknown')), 0)) AS placeholder_entries
+FROM r GROUP BY file_path
+"""
+
+FILE_LISTING_SQL = """
+SELECT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
+       CAST(octet_length(encode(body)) AS BIGINT) AS bytes, modified_at
+FROM match_files
+"""

@@ -15,13 +15,18 @@ from pyspark.sql.types import StructType
 from touchline.operators import lineups, ranking
 from touchline.operators.sketches import approx_quantiles
 from touchline.plans.appearances import starters_from_files
-from touchline.plans.roster import ROSTER_COLUMNS, current_roster
+from touchline.plans.matches import APPEARANCE_COUNTS_SQL, STARTERS_SQL
+from touchline.plans.roster import CURRENT_ROSTER_SQL, ROSTER_COLUMNS, current_roster
 from touchline.sinks import tables
 from touchline.sources import landing
 from touchline.workspace import Workspace
 
 WITH_GAMES_COLUMNS = [*ROSTER_COLUMNS, "played_games"]
-TOP_ORDER = [F.col("played_games").desc(), F.col("player_name").asc()]
+
+
+def top_order() -> list:
+    """Most appearances first, then names in UTF-8 byte order."""
+    return [F.col("played_games").desc(), F.col("player_name").asc()]
 
 
 def roster_with_games(roster: DataFrame, counts: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def most_played(roster: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
     distinct (name, count) pairs without a distinct over the joined rows.
     """
     rostered = counts.join(roster.select("player_name"), "player_name", "left_semi")
-    top = ranking.top_k(rostered, TOP_ORDER, k, "play_rank")
+    top = ranking.top_k(rostered, top_order(), k, "play_rank")
     return top.select("player_name", "played_games", F.col("play_rank").cast("int"))
 
 
@@ -260,3 +265,110 @@ def roster_lowest_index(spark: SparkSession, root: str) -> DataFrame:
 def approx_birthday_quantiles(spark: SparkSession, root: str) -> DataFrame:
     roster = current_roster(landing.player_info(spark, root))
     return approx_quantiles(roster, "birthday", [0.25, 0.5, 0.75])
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+
+_WITH_INPUTS = f"""
+WITH roster AS ({CURRENT_ROSTER_SQL}),
+starters AS ({STARTERS_SQL}),
+counts AS ({APPEARANCE_COUNTS_SQL})
+"""
+
+ROSTER_WITH_GAMES_SQL = _WITH_INPUTS + """
+SELECT r.*, c.played_games FROM roster r JOIN counts c ON r.player_name = c.player_name
+"""
+
+ROSTER_LEFT_JOIN_GAMES_SQL = _WITH_INPUTS + """
+SELECT r.*, c.played_games FROM roster r LEFT JOIN counts c ON r.player_name = c.player_name
+"""
+
+TOP10_SQL = _WITH_INPUTS + """
+SELECT player_name, played_games,
+       CAST(row_number() OVER (ORDER BY played_games DESC, player_name) AS INT) AS play_rank
+FROM counts WHERE player_name IN (SELECT player_name FROM roster)
+ORDER BY played_games DESC, player_name LIMIT 10
+"""
+
+TOP10_WITH_TIES_SQL = _WITH_INPUTS + """
+SELECT * FROM (
+  SELECT player_name, played_games, CAST(rank() OVER (ORDER BY played_games DESC) AS INT) AS play_rank
+  FROM counts WHERE player_name IN (SELECT player_name FROM roster))
+WHERE play_rank <= 10
+"""
+
+NEVER_STARTED_SQL = _WITH_INPUTS + """
+SELECT r.* FROM roster r
+WHERE r.player_name IS NULL
+   OR r.player_name NOT IN (SELECT player_name FROM starters WHERE player_name IS NOT NULL)
+"""
+
+UNROSTERED_SQL = _WITH_INPUTS + """
+SELECT c.player_name, c.played_games FROM counts c
+WHERE c.player_name IS NOT NULL
+  AND c.player_name NOT IN (SELECT player_name FROM roster WHERE player_name IS NOT NULL)
+"""
+
+TEAM_STARTS_SQL = _WITH_INPUTS + """
+SELECT r.team, count(*) AS players, count(c.played_games) AS starters,
+       CAST(COALESCE(sum(c.played_games), 0) AS BIGINT) AS starts
+FROM roster r LEFT JOIN counts c ON r.player_name = c.player_name GROUP BY r.team
+"""
+
+TOP_PER_TEAM_SQL = _WITH_INPUTS + """
+SELECT team, team_rank, _c0, player_name, played_games FROM (
+  SELECT r.team, CAST(row_number() OVER (PARTITION BY r.team ORDER BY c.played_games DESC, r.player_name, r._c0) AS INT)
+           AS team_rank, r._c0, r.player_name, c.played_games
+  FROM roster r JOIN counts c ON r.player_name = c.player_name WHERE r.team IS NOT NULL)
+WHERE team_rank <= 3
+"""
+
+BY_BIRTH_YEAR_SQL = _WITH_INPUTS + """
+SELECT CAST(year(r.birthday) AS INT) AS born_year, count(*) AS players,
+       CAST(COALESCE(sum(c.played_games), 0) AS BIGINT) AS starts
+FROM roster r LEFT JOIN counts c ON r.player_name = c.player_name GROUP BY 1
+"""
+
+BY_POSITION_SQL = _WITH_INPUTS + """
+SELECT r.position, count(*) AS players, CAST(COALESCE(sum(c.played_games), 0) AS BIGINT) AS starts
+FROM roster r LEFT JOIN counts c ON r.player_name = c.player_name GROUP BY 1
+"""
+
+BIRTH_YEARS_SQL = f"""
+SELECT CAST(year(birthday) AS INT) AS born_year, count(*) AS players FROM ({CURRENT_ROSTER_SQL}) GROUP BY 1
+"""
+
+TEAM_RANKING_SQL = f"""
+SELECT team, count(*) AS player_count, CAST(rank() OVER (ORDER BY count(*) DESC) AS INT) AS team_rank
+FROM ({CURRENT_ROSTER_SQL}) GROUP BY team
+"""
+
+TEAM_STARTER_RANKING_SQL = _WITH_INPUTS + """
+SELECT team, count(*) AS player_count, CAST(rank() OVER (ORDER BY count(*) DESC) AS INT) AS team_rank
+FROM roster WHERE player_name IN (SELECT player_name FROM starters WHERE player_name IS NOT NULL)
+GROUP BY team
+"""
+
+TEAM_SIZE_ON_ROWS_SQL = f"""
+WITH roster AS ({CURRENT_ROSTER_SQL}),
+sizes AS (SELECT team, count(*) AS team_size FROM roster GROUP BY team)
+SELECT r.*, s.team_size FROM roster r LEFT JOIN sizes s ON r.team = s.team
+"""
+
+MULTI_TEAM_SQL = f"""
+SELECT player_name, count(DISTINCT team) AS teams, list_sort(list_distinct(list(team))) AS team_list
+FROM ({CURRENT_ROSTER_SQL}) WHERE player_name IS NOT NULL AND team IS NOT NULL
+GROUP BY player_name HAVING count(DISTINCT team) >= 2
+"""
+
+ROWS_WITH_TEAM_SQL = f"""
+SELECT * FROM ({CURRENT_ROSTER_SQL}) WHERE team IS NOT NULL
+"""
+
+FIRST_ROWS_SQL = f"""
+SELECT * FROM ({CURRENT_ROSTER_SQL}) ORDER BY _c0 LIMIT 10
+"""
+
+LOWEST_INDEX_SQL = f"""
+SELECT * FROM ({CURRENT_ROSTER_SQL}) ORDER BY _c0 LIMIT 1
+"""

@@ -257,3 +257,82 @@ def roster_team_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_partition_positions(spark: SparkSession, root: str) -> DataFrame:
     return stream_positions(landing.player_info(spark, root))
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+
+CURRENT_ROSTER_SQL = """
+SELECT _c0, player_name, team,
+       CAST(COALESCE(TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d'),
+                     TRY_STRPTIME(TRIM(birthday), '%d/%m/%Y'),
+                     TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d %H:%M:%S')) AS DATE) AS birthday,
+       position, event_enqueued_utc_time AS enqueued_at
+FROM (
+  SELECT *, row_number() OVER (
+           PARTITION BY _c0
+           ORDER BY event_enqueued_utc_time DESC, event_processed_utc_time DESC,
+                    player_name ASC NULLS FIRST, team ASC NULLS FIRST, birthday ASC NULLS FIRST,
+                    position ASC NULLS FIRST, partition_id ASC NULLS FIRST) AS rn
+  FROM player_info)
+WHERE rn = 1
+"""
+
+ROSTER_AS_OF_SQL = CURRENT_ROSTER_SQL.replace(
+    "FROM player_info)", "FROM player_info WHERE event_enqueued_utc_time <= TIMESTAMPTZ '2025-01-01 00:00:00+00')"
+)
+
+ROSTER_CHANGES_SQL = f"""
+WITH a AS ({CURRENT_ROSTER_SQL.replace("FROM player_info)", "FROM player_info WHERE event_enqueued_utc_time <= TIMESTAMPTZ '2024-07-01 00:00:00+00')")}),
+     b AS ({CURRENT_ROSTER_SQL.replace("FROM player_info)", "FROM player_info WHERE event_enqueued_utc_time <= TIMESTAMPTZ '2025-07-01 00:00:00+00')")})
+SELECT b._c0, CASE WHEN a._c0 IS NULL THEN 'added' ELSE 'updated' END AS change,
+       b.player_name, b.team, b.birthday, b.position, b.enqueued_at
+FROM b LEFT JOIN a ON a._c0 = b._c0
+WHERE a._c0 IS NULL
+   OR a.player_name IS DISTINCT FROM b.player_name OR a.team IS DISTINCT FROM b.team
+   OR a.birthday IS DISTINCT FROM b.birthday OR a.position IS DISTINCT FROM b.position
+"""
+
+TEAM_CHANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM player_info),
+s AS (
+  SELECT *, row_number() OVER w AS seq, lag(team) OVER w AS old_team
+  FROM d
+  WINDOW w AS (PARTITION BY _c0 ORDER BY event_enqueued_utc_time, event_processed_utc_time,
+               player_name NULLS FIRST, team NULLS FIRST, birthday NULLS FIRST, position NULLS FIRST,
+               partition_id NULLS FIRST))
+SELECT _c0, CAST(seq AS INT) AS seq, player_name, old_team, team AS new_team, event_enqueued_utc_time AS changed_at
+FROM s WHERE seq > 1 AND old_team IS DISTINCT FROM team
+"""
+
+QUARANTINE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM player_info)
+SELECT *, 'null_name' AS reason FROM d WHERE player_name IS NULL
+UNION ALL
+SELECT *, 'bad_birthday' AS reason FROM d
+WHERE LENGTH(TRIM(birthday)) > 0
+  AND COALESCE(TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d'), TRY_STRPTIME(TRIM(birthday), '%d/%m/%Y'),
+               TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d %H:%M:%S')) IS NULL
+"""
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT *, count(*) AS copies FROM player_info GROUP BY ALL HAVING count(*) >= 2
+"""
+
+LATE_EVENTS_SQL = """
+SELECT partition_id, count(*) AS late_rows,
+       max(CAST(floor((epoch_us(event_processed_utc_time) - epoch_us(event_enqueued_utc_time)) / 1000000) AS BIGINT))
+         AS max_delay_seconds
+FROM player_info
+WHERE epoch_us(event_processed_utc_time) - epoch_us(event_enqueued_utc_time) > 3600000000
+GROUP BY partition_id
+"""
+
+LATEST_TIMES_SQL = """
+SELECT max(event_enqueued_utc_time) AS max_enqueued, max(event_processed_utc_time) AS max_processed FROM player_info
+"""
+
+STREAM_POSITIONS_SQL = """
+SELECT partition_id, count(*) AS rows, max(event_enqueued_utc_time) AS max_enqueued,
+       max(event_processed_utc_time) AS max_processed
+FROM player_info GROUP BY partition_id
+"""

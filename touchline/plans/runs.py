@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from touchline.operators import lineups
 from touchline.plans import matches as match_plans
 from touchline.plans import reports
-from touchline.plans.roster import current_roster
+from touchline.plans.matches import CURRENT_MATCHES_SQL
+from touchline.plans.roster import CURRENT_ROSTER_SQL, current_roster
 from touchline.sinks import tables
 from touchline.sources import landing
 from touchline.workspace import Workspace
@@ -212,3 +213,39 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     tables.upsert(ws, increment, "matches", "match_id", ["modified_at", "file_path"])
     record_run(ws, LINEUP_JOB, started, "succeeded", landing.player_info(spark, root).select("event_enqueued_utc_time"))
     return increment
+
+
+# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+
+HISTORY_SUMMARY_SQL = """
+SELECT job_name, count(*) AS runs,
+       count(*) FILTER (WHERE status = 'succeeded') AS succeeded,
+       count(*) FILTER (WHERE status = 'failed') AS failed,
+       count(*) FILTER (WHERE status = 'stopped') AS stopped,
+       max(exec_started_timestamp) FILTER (WHERE status = 'succeeded') AS last_success_started,
+       max(max_eh3_timestamp) FILTER (WHERE status = 'succeeded') AS resume_from,
+       arg_max(status, (exec_started_timestamp, run_id)) AS last_run_status
+FROM execution_logs GROUP BY job_name
+"""
+
+NONEMPTY_SQL = """
+SELECT 'player_info' AS table_name, count(*) AS row_count, count(*) > 0 AS ok FROM player_info
+UNION ALL
+SELECT 'match_files', count(*), count(*) > 0 FROM match_files
+"""
+
+ROSTER_SINCE_LAST_RUN_SQL = CURRENT_ROSTER_SQL.replace(
+    "FROM player_info)",
+    """FROM player_info
+       WHERE event_enqueued_utc_time > COALESCE(
+         (SELECT max(max_eh3_timestamp) FROM execution_logs
+          WHERE job_name = 'roster_ingest' AND status = 'succeeded'), TIMESTAMPTZ '0001-01-01 00:00:00+00'))""",
+)
+
+MATCHES_SINCE_LAST_RUN_SQL = CURRENT_MATCHES_SQL.replace(
+    "FROM match_files",
+    """FROM match_files
+WHERE modified_at > COALESCE((SELECT max(exec_started_timestamp) FROM execution_logs
+                              WHERE job_name = 'lineup_run' AND status = 'succeeded'),
+                             TIMESTAMPTZ '0001-01-01 00:00:00+00')""",
+)
