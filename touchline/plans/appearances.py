@@ -72,13 +72,13 @@ def _starters(spark: SparkSession, root: str) -> DataFrame:
 
 def starters_extract(spark: SparkSession, root: str) -> DataFrame:
     """Write table ``all_starting_players`` and return it."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     return tables.publish(ws, _starters(spark, root), "all_starting_players")
 
 
 def appearance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Write table ``all_starting_players_agg_2`` and return it."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     return tables.publish(ws, lineups.appearance_counts(_starters(spark, root)), "all_starting_players_agg_2")
 
 
@@ -100,7 +100,7 @@ def distinct_matches_per_player(spark: SparkSession, root: str) -> DataFrame:
 
 def unique_starter_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct starting names saved as external table ``unique_player_names``."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     names = _starters(spark, root).select("player_name").distinct()
     return tables.save_at_location(names, ws.table("unique_player_names"), ws.path("external", "unique_player_names"))
 

@@ -38,13 +38,13 @@ def roster_position_folders(spark: SparkSession, roster: DataFrame, root: str) -
 
 
 def matches_to_json_lines(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     current = current_matches(match_records(landing.match_files(spark, root)))
     return export_json_lines(spark, current, ws.path("exports", "matches_jsonl"))
 
 
 def roster_by_position_folders(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     roster = current_roster(landing.player_info(spark, root))
     return roster_position_folders(spark, roster, ws.path("exports", "roster_by_position"))
 

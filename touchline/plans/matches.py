@@ -144,7 +144,7 @@ def load_matches(ws: Workspace, files: DataFrame) -> DataFrame:
 
 def match_files_validate(spark: SparkSession, root: str) -> DataFrame:
     """Validate every delivered file; the invalid ones go to ``match_files_quarantine``."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     validation = validate_files(landing.match_files(spark, root))
     tables.publish(ws, invalid_files(validation), "match_files_quarantine")
     return validation
@@ -156,7 +156,7 @@ def match_records_job(spark: SparkSession, root: str) -> DataFrame:
 
 def matches_current(spark: SparkSession, root: str) -> DataFrame:
     """Merge every delivered version into table ``matches`` and return the current rows."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     load_matches(ws, landing.match_files(spark, root))
     current = current_matches(match_records(landing.match_files(spark, root)))
     return current

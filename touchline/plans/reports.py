@@ -157,7 +157,7 @@ def roster_with_games_job(spark: SparkSession, root: str) -> DataFrame:
 
 def top10_most_played(spark: SparkSession, root: str) -> DataFrame:
     """Save the ten rostered players with most appearances as ``top10_most_played``."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     roster, _, counts = _inputs(spark, root)
     saved = tables.publish(ws, most_played(roster, counts, 10), "top10_most_played")
     for name in ("top10_most_played",):
@@ -207,7 +207,7 @@ def appearances_by_position(spark: SparkSession, root: str) -> DataFrame:
 
 def players_with_games_table(spark: SparkSession, root: str) -> DataFrame:
     """Create ``players_only_with_games_played`` with declared types; refuse to overwrite it."""
-    ws = Workspace.open(spark, scope="with_games_once")
+    ws = Workspace.open(spark, scope="with_games_once", source=root)
     roster, _, counts = _inputs(spark, root)
     declared = "_c0 BIGINT, player_name STRING, team STRING, birthday DATE, position STRING, enqueued_at TIMESTAMP, played_games BIGINT"
     return tables.create_once(ws, conform(roster_with_games(roster, counts), declared), "players_only_with_games_played")
@@ -225,7 +225,7 @@ def birth_year_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def team_roster_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Save the team ranking as ``teams_with_starting_lineups_2`` at an explicit location."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     ranked = team_ranking(current_roster(landing.player_info(spark, root)))
     return tables.save_at_location(
         ranked, ws.table("teams_with_starting_lineups_2"), ws.path("external", "teams_with_starting_lineups_2")

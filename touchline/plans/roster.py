@@ -197,7 +197,7 @@ def ingest(ws: Workspace, records: DataFrame) -> DataFrame:
 
 def roster_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the roster records under ``root`` into ``players_only`` and return the saved table."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     saved = ingest(ws, landing.player_info(spark, root))
     tables.describe_columns(spark, ws.table("players_only"))
     return saved
@@ -205,7 +205,7 @@ def roster_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_players_table(spark: SparkSession, root: str) -> DataFrame:
     """Column names and types of the saved ``players_only`` table."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     ingest(ws, landing.player_info(spark, root))
     return tables.describe_columns(spark, ws.table("PLAYERS_ONLY"))
 
@@ -215,13 +215,13 @@ def create_players_table_once(spark: SparkSession, root: str) -> DataFrame:
 
     Runs in a workspace of its own unless a shared database is configured.
     """
-    ws = Workspace.open(spark, scope="create_once")
+    ws = Workspace.open(spark, scope="create_once", source=root)
     return tables.create_once(ws, current_roster(landing.player_info(spark, root)), "players_only")
 
 
 def roster_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Records that cannot be used as delivered, written to ``roster_quarantine``."""
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     return tables.publish(ws, quarantine_records(landing.player_info(spark, root)), "roster_quarantine")
 
 

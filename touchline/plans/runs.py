@@ -140,7 +140,7 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
 def lineup_full_run(spark: SparkSession, root: str) -> DataFrame:
     """Run the whole lineup job over the landing tables under ``root``."""
     started = now_utc()
-    ws = Workspace.open(spark)
+    ws = Workspace.open(spark, source=root)
     seed_log(ws, landing.execution_logs(spark, root))
     top = run_lineup(ws, landing.player_info(spark, root), landing.match_files(spark, root), started)
     return top.orderBy(F.col("play_rank"))
@@ -149,7 +149,7 @@ def lineup_full_run(spark: SparkSession, root: str) -> DataFrame:
 def execution_log_append(spark: SparkSession, root: str, started_at: datetime | None = None) -> DataFrame:
     """Append a succeeded lineup run to ``execution_logs`` and return the appended row."""
     started = started_at or now_utc()
-    ws = Workspace.open(spark, scope="log_append")
+    ws = Workspace.open(spark, scope="log_append", source=root)
     seed_log(ws, landing.execution_logs(spark, root))
     marks = landing.player_info(spark, root).select("event_enqueued_utc_time")
     return record_run(ws, LINEUP_JOB, started, "succeeded", marks)
@@ -175,7 +175,7 @@ def roster_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     roster_ingest run is logged with the latest enqueue time read.
     """
     started = now_utc()
-    ws = Workspace.open(spark, scope="roster_restart")
+    ws = Workspace.open(spark, scope="roster_restart", source=root)
     seed_log(ws, landing.execution_logs(spark, root))
     logs = spark.table(ws.table("execution_logs"))
     mark = resume_mark(logs, ROSTER_JOB, "max_eh3_timestamp").first()["mark"]
@@ -198,7 +198,7 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     matches upserted, never replacing a version from a later file.
     """
     started = now_utc()
-    ws = Workspace.open(spark, scope="lineup_restart")
+    ws = Workspace.open(spark, scope="lineup_restart", source=root)
     seed_log(ws, landing.execution_logs(spark, root))
     logs = spark.table(ws.table("execution_logs"))
     mark = resume_mark(logs, LINEUP_JOB, "exec_started_timestamp").first()["mark"]

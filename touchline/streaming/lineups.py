@@ -115,7 +115,7 @@ def start_lineup_stream(ws: Workspace, root: str, max_files_per_trigger: int | N
 
 
 def _run(spark: SparkSession, root: str, scope: str) -> Workspace:
-    ws = Workspace.open(spark, scope=scope)
+    ws = Workspace.open(spark, scope=scope, source=root)
     start_lineup_stream(ws, root).awaitTermination()
     return ws
 

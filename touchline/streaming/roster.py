@@ -57,13 +57,13 @@ def start_partition_high_water(ws: Workspace, root: str, max_files_per_trigger:
 
 def stream_roster_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Run the roster stream over everything under ``root`` and return ``players_only``."""
-    ws = Workspace.open(spark, scope="roster_stream")
+    ws = Workspace.open(spark, scope="roster_stream", source=root)
     start_roster_upsert(ws, root).awaitTermination()
     return spark.table(ws.table("players_only"))
 
 
 def stream_partition_high_water(spark: SparkSession, root: str) -> DataFrame:
-    ws = Workspace.open(spark, scope="partition_stream")
+    ws = Workspace.open(spark, scope="partition_stream", source=root)
     start_partition_high_water(ws, root).awaitTermination()
     return spark.table(ws.table("stream_partition_positions"))
 

@@ -11,6 +11,7 @@ earlier session in the same warehouse.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass
@@ -52,17 +53,20 @@ class Workspace:
     location: str
 
     @classmethod
-    def open(cls, spark: SparkSession, scope: str | None = None) -> "Workspace":
+    def open(cls, spark: SparkSession, scope: str | None = None, source: str | None = None) -> "Workspace":
         """Open (creating if needed) the workspace for a job.
 
-        ``scope`` separates jobs that must not see each other's tables when no
-        shared database is configured (for example a create-once job run next to
-        the regular load).
+        When no shared database is configured, ``scope`` and ``source`` (the
+        landing folder a job reads) separate jobs that must not see each other's
+        tables, such as a create-once job next to the regular load, or the same
+        job over two landing folders.
         """
         database = spark.conf.get(DATABASE_SETTING, None)
         if not database:
             app = _clean(spark.sparkContext.applicationId)
             database = f"touchline_{app}" + (f"_{_clean(scope)}" if scope else "")
+            if source:
+                database += "_" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         location = spark.catalog.getDatabase(database).locationUri.rstrip("/")
         ensure_checkpoint_dir(spark)
