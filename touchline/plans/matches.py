@@ -8,6 +8,7 @@ greatest ``modified_at`` (then the greatest path) holds the current version.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +21,28 @@ MATCH_COLUMNS = ["match_id", "file_path", "modified_at", "team1_startings", "tea
 PLACEHOLDER = "Unknown"
 
 
+def parse_files(files: DataFrame) -> DataFrame:
+    """Parse every delivered file once: validity columns plus the map of its matches."""
+    return keyed_json.parse_documents(keyed_json.spread(files.select("file_path", "modified_at", "body")))
+
+
+def validation_of(parsed: DataFrame) -> DataFrame:
+    return parsed.select("file_path", "modified_at", "has_bom", "valid", F.col("n_keys").alias("n_matches"), "error")
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    keyed = keyed_json.keyed_records(parsed.select("file_path", "modified_at", "valid", "_doc"), "match_id", "value")
+    return keyed.select(
+        "file_path",
+        "modified_at",
+        "match_id",
+        *[keyed_json.string_array_field(F.col("value"), f).alias(f) for f in lineups.LINEUP_FIELDS],
+    )
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """One row per file: has_bom, valid, n_matches and an error message for invalid text."""
-    parsed = keyed_json.parse_documents(files)
-    return parsed.select(
-        "file_path", "modified_at", "has_bom", "valid", F.col("n_keys").alias("n_matches"), "error"
-    )
+    return validation_of(parse_files(files))
 
 
 def invalid_files(validation: DataFrame) -> DataFrame:
@@ -38,14 +55,7 @@ def match_records(files: DataFrame) -> DataFrame:
 
     Invalid files contribute no rows.  A match id found in n files gives n rows.
     """
-    parsed = keyed_json.parse_documents(files.select("file_path", "modified_at", "body"))
-    keyed = keyed_json.keyed_records(parsed.select("file_path", "modified_at", "valid", "_doc"), "match_id", "value")
-    return keyed.select(
-        "file_path",
-        "modified_at",
-        "match_id",
-        *[keyed_json.string_array_field(F.col("value"), f).alias(f) for f in lineups.LINEUP_FIELDS],
-    )
+    return records_of(parse_files(files))
 
 
 def current_matches(records: DataFrame) -> DataFrame:
@@ -96,8 +106,7 @@ def schema_report(files: DataFrame) -> DataFrame:
     Array fields also report their element types as ``NAME[]``, counting the
     objects with at least one element of that type.
     """
-    parsed = keyed_json.parse_documents(files.select("file_path", "modified_at", "body"))
-    objects = keyed_json.keyed_records(parsed.select("file_path", "valid", "_doc"), "match_id", "value")
+    objects = keyed_json.keyed_records(parse_files(files).select("file_path", "valid", "_doc"), "match_id", "value")
     fields = objects.select(
         "file_path",
         "match_id",
@@ -134,12 +143,24 @@ def file_listing(files: DataFrame) -> DataFrame:
 # --- jobs over the landing tables -------------------------------------------------
 
 
-def load_matches(ws: Workspace, files: DataFrame) -> DataFrame:
-    """Quarantine invalid files and upsert the current version of every match into ``matches``."""
-    validation = validate_files(files)
-    tables.publish(ws, invalid_files(validation), "match_files_quarantine")
-    current = current_matches(match_records(files))
-    return tables.upsert(ws, current, "matches", "match_id", ["modified_at", "file_path"])
+def load_matches(ws: Workspace, files: DataFrame, quarantine: str = "replace") -> DataFrame:
+    """Quarantine invalid files and upsert the current version of every match into ``matches``.
+
+    Files are parsed once: the parsed documents are kept (memory, then disk) for
+    both the quarantine and the match rows, and released afterwards.  With
+    ``quarantine='append'`` earlier quarantine rows are kept.
+    """
+    parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = invalid_files(validation_of(parsed))
+        if quarantine == "append":
+            tables.upsert(ws, bad, "match_files_quarantine", "file_path", ["modified_at"])
+        else:
+            tables.publish(ws, bad, "match_files_quarantine")
+        current = current_matches(records_of(parsed))
+        return tables.upsert(ws, current, "matches", "match_id", ["modified_at", "file_path"])
+    finally:
+        parsed.unpersist()
 
 
 def match_files_validate(spark: SparkSession, root: str) -> DataFrame:
@@ -157,9 +178,7 @@ def match_records_job(spark: SparkSession, root: str) -> DataFrame:
 def matches_current(spark: SparkSession, root: str) -> DataFrame:
     """Merge every delivered version into table ``matches`` and return the current rows."""
     ws = Workspace.open(spark, source=root)
-    load_matches(ws, landing.match_files(spark, root))
-    current = current_matches(match_records(landing.match_files(spark, root)))
-    return current
+    return load_matches(ws, landing.match_files(spark, root))
 
 
 def match_version_conflicts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,8 +118,7 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
     try:
         tables.require_rows({"player_info": player_info, "match_files": match_files})
         roster = tables.publish(ws, current_roster(player_info), "players_only")
-        match_plans.load_matches(ws, match_files)
-        current = match_plans.current_matches(match_plans.match_records(match_files))
+        current = match_plans.load_matches(ws, match_files)
         starters = tables.publish(ws, lineups.flatten_starters(current), "all_starting_players")
         counts = tables.publish(ws, lineups.appearance_counts(starters), "all_starting_players_agg_2")
         with_games = reports.roster_with_games(roster, counts)
@@ -207,9 +207,11 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
         old = files.where(F.col("modified_at") <= F.lit(mark))
         tables.publish(ws, match_plans.current_matches(match_plans.match_records(old)), "matches")
     new = files if mark is None else files.where(F.col("modified_at") > F.lit(mark))
-    validation = match_plans.validate_files(new)
-    tables.append(ws, match_plans.invalid_files(validation), "match_files_quarantine")
-    increment = match_plans.current_matches(match_plans.match_records(new))
+    parsed = match_plans.parse_files(new).persist(StorageLevel.MEMORY_AND_DISK)
+    bad = match_plans.invalid_files(match_plans.validation_of(parsed))
+    tables.upsert(ws, bad, "match_files_quarantine", "file_path", ["modified_at"])
+    increment = tables.publish(ws, match_plans.current_matches(match_plans.records_of(parsed)), "matches_increment")
+    parsed.unpersist()
     tables.upsert(ws, increment, "matches", "match_id", ["modified_at", "file_path"])
     record_run(ws, LINEUP_JOB, started, "succeeded", landing.player_info(spark, root).select("event_enqueued_utc_time"))
     return increment

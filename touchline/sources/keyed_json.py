@@ -30,6 +30,19 @@ def _parsed_document(body: Column) -> tuple[Column, Column]:
     return has_bom, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
 
 
+def spread(files: DataFrame, key: str = "file_path") -> DataFrame:
+    """Hash-distribute documents over the cluster when the scan gives too few partitions.
+
+    Parsing is CPU-bound and done one document per row; a landing table written
+    as one large row group would otherwise be parsed by a single task.  Large
+    inputs already arrive in many partitions and are left as they are.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target, key)
+    return files
+
+
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
     """Add ``has_bom``, ``valid``, ``n_keys``, ``error`` and the map ``_doc`` to each file row."""
     files.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
@@ -55,9 +68,14 @@ def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
 
 
 def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
-    """One row per top-level key of each valid document: ``key`` and its VARIANT ``value``."""
-    others = [c for c in parsed.columns if c not in ("_doc",)]
-    return parsed.where("valid").select(*others, F.explode("_doc").alias(key, value))
+    """One row per top-level key of each valid document: ``key`` and its VARIANT ``value``.
+
+    Invalid documents have a NULL map, which the generator skips; filtering on
+    validity instead would let the optimizer push the filter below the parse and
+    parse every document twice.
+    """
+    others = [c for c in parsed.columns if c not in ("_doc", "valid")]
+    return parsed.select(*others, F.explode("_doc").alias(key, value))
 
 
 def string_array_field(value: Column, field: str) -> Column:

@@ -22,11 +22,12 @@ from __future__ import annotations
 
 import re
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import lineups
-from touchline.plans.matches import MATCH_COLUMNS, current_matches, invalid_files, match_records, validate_files
+from touchline.plans.matches import MATCH_COLUMNS, current_matches, invalid_files, parse_files, records_of, validation_of
 from touchline.sinks import tables
 from touchline.streaming.sources import landing_stream
 from touchline.workspace import Workspace
@@ -83,13 +84,15 @@ def apply_count_deltas(counts: DataFrame, deltas: DataFrame) -> DataFrame:
 def process_batch(ws: Workspace, files: DataFrame, batch_id: int) -> None:
     spark = ws.spark
     tag = f"b{batch_id}"
-    tables.upsert(ws, invalid_files(validate_files(files)), QUARANTINE, "file_path", ["modified_at"])
-    batch_current = current_matches(match_records(files))
+    parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
+    tables.upsert(ws, invalid_files(validation_of(parsed)), QUARANTINE, "file_path", ["modified_at"])
+    batch_current = current_matches(records_of(parsed))
     changed, replaced = _changes(ws, batch_current)
     plan = ws.path("_stream_plans", "lineups", tag)
     changed.write.mode("overwrite").parquet(plan + "/changed")
     added = lineups.flatten_starters(spark.read.parquet(plan + "/changed"))
     count_deltas(added, lineups.flatten_starters(replaced)).write.mode("overwrite").parquet(plan + "/deltas")
+    parsed.unpersist()
     changed = spark.read.parquet(plan + "/changed")
     deltas = spark.read.parquet(plan + "/deltas")
     if _applied_batch(ws, STARTERS) < batch_id:
