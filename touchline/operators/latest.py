@@ -26,16 +26,26 @@ def newest_first(col: str | Column) -> Column:
 def pick_per_key(
     df: DataFrame,
     key: str | Sequence[str],
-    order: Sequence[Column],
+    order: Sequence[str | Column],
     take: str = "min",
 ) -> DataFrame:
     """For each key keep the row whose ``order`` tuple is smallest (``take='min'``) or
     largest (``take='max'``); the remaining columns break any tie, so the result is
-    deterministic.  Columns and their order are preserved."""
+    deterministic.  Columns and their order are preserved.
+
+    Order entries given as column names are carried once in the aggregation
+    buffer; other expressions are added as extra sort fields.
+    """
     keys = [key] if isinstance(key, str) else list(key)
     payload = [c for c in df.columns if c not in keys]
-    fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    fields += [F.col(c).alias(c) for c in payload]
+    fields, named = [], set()
+    for i, o in enumerate(order):
+        if isinstance(o, str):
+            fields.append(F.col(o).alias(o))
+            named.add(o)
+        else:
+            fields.append(o.alias(f"__o{i}"))
+    fields += [F.col(c).alias(c) for c in payload if c not in named]
     agg = F.min if take == "min" else F.max
     picked = df.groupBy(*keys).agg(agg(F.struct(*fields)).alias("__pick"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"__pick.{c}").alias(c) for c in payload]).select(

@@ -13,7 +13,7 @@ LINEUP_FIELDS = ("team1_startings", "team2_startings")
 def current_versions(records: DataFrame, key: str = "match_id") -> DataFrame:
     """One row per match id: the version from the file with the greatest
     ``modified_at``, then the greatest ``file_path``; all its columns are kept."""
-    return pick_per_key(records, key, [F.col("modified_at"), F.col("file_path")], take="max")
+    return pick_per_key(records, key, ["modified_at", "file_path"], take="max")
 
 
 def sides(matches: DataFrame, fields: tuple[str, str] = LINEUP_FIELDS) -> DataFrame:

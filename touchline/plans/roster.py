@@ -32,12 +32,12 @@ DEFAULT_CHANGES_FROM = datetime(2024, 7, 1, tzinfo=timezone.utc)
 DEFAULT_CHANGES_TO = datetime(2025, 7, 1, tzinfo=timezone.utc)
 
 
-def record_order() -> list[Column]:
+def record_order() -> list[Column | str]:
     """Sort key under ``min`` that puts the latest record of a player first."""
     return [
         newest_first("event_enqueued_utc_time"),
         newest_first("event_processed_utc_time"),
-        *[F.col(c) for c in TIE_BREAK],
+        *TIE_BREAK,
     ]
 
 
@@ -71,7 +71,13 @@ def roster_changes(records: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
     picks, so the records are shuffled once and no join is needed.
     """
     enq = F.col("event_enqueued_utc_time")
-    record = F.struct(*[o.alias(f"__o{i}") for i, o in enumerate(record_order())], *[F.col(c) for c in RECORD_COLUMNS])
+    order = record_order()
+    named = {o for o in order if isinstance(o, str)}
+    rest = [c for c in RECORD_COLUMNS if c not in named]
+    record = F.struct(
+        *[F.col(o) if isinstance(o, str) else o.alias(f"__o{i}") for i, o in enumerate(order)],
+        *[F.col(c) for c in rest],
+    )
     both = records.select(*RECORD_COLUMNS).groupBy("_c0").agg(
         F.min(F.when(enq <= F.lit(t1).cast("timestamp"), record)).alias("a"),
         F.min(F.when(enq <= F.lit(t2).cast("timestamp"), record)).alias("b"),

@@ -89,7 +89,7 @@ def upsert(
     wins; on a tie the stored row stays, so replaying the same updates changes
     nothing.  The merged rows become the table's next version.
     """
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    order_cols = list(order)
     if not ws.exists(name):
         merged = pick_per_key(updates, key, [*order_cols], take=take)
         return publish(ws, merged, name, fmt, tag)
@@ -98,7 +98,7 @@ def upsert(
     union = stored.withColumn("__stored", F.lit(keep_stored)).unionByName(
         updates.withColumn("__stored", F.lit(1 - keep_stored))
     )
-    merged = pick_per_key(union, key, [*order_cols, F.col("__stored")], take=take).drop("__stored")
+    merged = pick_per_key(union, key, [*order_cols, "__stored"], take=take).drop("__stored")
     return publish(ws, merged, name, fmt, tag)
 
 
