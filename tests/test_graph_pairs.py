@@ -70,3 +70,19 @@ def test_pair_counts_match_brute_force(spark):
         for a, b in itertools.combinations(sorted(names), 2):
             want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_frequent_pairs_with_pruning_equal_full_ranking(spark):
+    from pyspark.sql import functions as F
+
+    from touchline.operators.pairs import frequent_pairs, pair_counts
+
+    rows = lineups(seed=11, matches=400)
+    starters = spark.createDataFrame(rows, "match_id STRING, side INT, pos INT, player_name STRING")
+    full = sorted(
+        ((r.player_a, r.player_b, r.together) for r in pair_counts(starters).collect()),
+        key=lambda t: (-t[2], t[0].encode(), t[1].encode()),
+    )
+    for k in (1, 10, 100):
+        got = [(r.player_a, r.player_b, r.together) for r in frequent_pairs(starters, k).orderBy(F.col("pair_rank")).collect()]
+        assert got == full[:k]

@@ -107,10 +107,11 @@ def roster_changes(records: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
 def team_changes(records: DataFrame) -> DataFrame:
     """Every change of team in each player's record history (transfers).
 
-    Records are deduplicated and put in record order inside one window
-    partitioned by ``_c0``; the second window reuses that partitioning and sort.
+    Records are hash-partitioned by ``_c0`` once: removing exact repeats (a
+    grouping on all columns, ``_c0`` among them) and the window over each
+    player's history both reuse that partitioning, so there is one shuffle.
     """
-    distinct = records.select(*RECORD_COLUMNS).distinct()
+    distinct = records.select(*RECORD_COLUMNS).repartition("_c0").distinct()
     w = Window.partitionBy("_c0").orderBy(
         F.col("event_enqueued_utc_time").asc(),
         F.col("event_processed_utc_time").asc(),
