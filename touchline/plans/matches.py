@@ -110,8 +110,8 @@ def schema_report(files: DataFrame) -> DataFrame:
     fields = objects.select(
         "file_path",
         "match_id",
-        F.explode(F.try_variant_get("value", "$", "map<string,variant>")).alias("field", "fvalue"),
-    )
+        F.explode_outer(F.try_variant_get("value", "$", "map<string,variant>")).alias("field", "fvalue"),
+    ).where(F.col("field").isNotNull())
     typed = fields.select("file_path", "match_id", "field", "fvalue", keyed_json.json_type(F.col("fvalue")).alias("json_type"))
     top = typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("matches"))
     elements = (

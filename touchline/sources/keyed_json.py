@@ -70,12 +70,14 @@ def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
 def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """One row per top-level key of each valid document: ``key`` and its VARIANT ``value``.
 
-    Invalid documents have a NULL map, which the generator skips; filtering on
-    validity instead would let the optimizer push the filter below the parse and
-    parse every document twice.
+    Invalid documents have a NULL map.  An outer generator plus a filter on the
+    key (never NULL in a map) drops them: a filter on validity, or the one Spark
+    infers for a plain ``explode``, would be pushed below the parse (and below a
+    repartition) and parse every document a second time in the scan task.
     """
     others = [c for c in parsed.columns if c not in ("_doc", "valid")]
-    return parsed.select(*others, F.explode("_doc").alias(key, value))
+    exploded = parsed.select(*others, F.explode_outer("_doc").alias(key, value))
+    return exploded.where(F.col(key).isNotNull())
 
 
 def string_array_field(value: Column, field: str) -> Column:
