@@ -24,11 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.workspace import ensure_checkpoint_dir
-
-_LOCAL_BITS = 33
-# Partition-offset tables up to this many rows are broadcast; they have one row per partition.
-MAX_BROADCAST_PARTITIONS = 200_000
+from touchline.operators.sequence import global_positions
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str) -> DataFrame:
@@ -58,24 +54,10 @@ def competition_rank(df: DataFrame, measure: str, rank_col: str, descending: boo
 def full_row_number(df: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
     """Number all rows 1..n in ``order`` (BIGINT); ``order`` must be a total order.
 
-    The global sort range-partitions the rows; inside each sorted partition
-    ``monotonically_increasing_id`` is the partition index in the high bits and
-    the row's place in the low bits.  The numbered rows are checkpointed to the
-    shared checkpoint folder, which fixes the partition layout and cuts the
-    lineage, and a table of partition sizes (one row per partition) turns local
-    places into global ones.
+    The global sort range-partitions the rows, so no task holds more than its
+    share even when a third of the rows tie on the measure; a table of partition
+    sizes (one row per partition) turns places inside partitions into global
+    ones (:func:`~touchline.operators.sequence.global_positions`).
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("__id", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftrightunsigned("__id", _LOCAL_BITS)
-    local = F.col("__id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    tagged = tagged.withColumn("__part", part).withColumn("__local", local)
-    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    if tagged.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
-    numbered = tagged.join(offsets, "__part").withColumn(
-        rank_col, (F.col("__offset") + F.col("__local") + 1).cast("bigint")
-    )
-    return numbered.select(*df.columns, rank_col)
+    positioned = global_positions(df, order)
+    return positioned.select(*df.columns, (F.col("__pos") + 1).cast("bigint").alias(rank_col))

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.dates import parse_birthday, unreadable_birthday
 from touchline.functions.names import fold_name
 from touchline.operators.latest import newest_first, pick_per_key
+from touchline.operators.sequence import previous_within_key
 from touchline.sinks import tables
 from touchline.sources import landing
 from touchline.workspace import Workspace
@@ -107,22 +108,24 @@ def roster_changes(records: DataFrame, t1: datetime, t2: datetime) -> DataFrame:
 def team_changes(records: DataFrame) -> DataFrame:
     """Every change of team in each player's record history (transfers).
 
-    Records are hash-partitioned by ``_c0`` once: removing exact repeats (a
-    grouping on all columns, ``_c0`` among them) and the window over each
-    player's history both reuse that partitioning, so there is one shuffle.
+    Exact repeats are removed with a grouping on all columns; each record's
+    predecessor in record order comes from a global sort
+    (:func:`~touchline.operators.sequence.previous_within_key`), so a player
+    record id with a very long history is spread over many tasks.
     """
-    distinct = records.select(*RECORD_COLUMNS).repartition("_c0").distinct()
-    w = Window.partitionBy("_c0").orderBy(
+    distinct = records.select(*RECORD_COLUMNS).distinct()
+    order = [
         F.col("event_enqueued_utc_time").asc(),
         F.col("event_processed_utc_time").asc(),
         *[F.col(c).asc_nulls_first() for c in TIE_BREAK],
-    )
-    seq = distinct.withColumn("seq", F.row_number().over(w)).withColumn("old_team", F.lag("team").over(w))
-    return seq.where((F.col("seq") > 1) & ~F.col("old_team").eqNullSafe(F.col("team"))).select(
+    ]
+    seq = previous_within_key(distinct, "_c0", order, ["team"])
+    changed = F.col("has_prev") & ~F.col("prev_team").eqNullSafe(F.col("team"))
+    return seq.where(changed).select(
         "_c0",
-        F.col("seq").cast("int").alias("seq"),
+        "seq",
         "player_name",
-        "old_team",
+        F.col("prev_team").alias("old_team"),
         F.col("team").alias("new_team"),
         F.col("event_enqueued_utc_time").alias("changed_at"),
     )
