@@ -89,7 +89,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_keyed_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Keyed JSON files as (file_path, modified_at, body) rows, one row per file."""
-    raw = spark.read.option("wholetext", "true").text(path)
+    raw = spark.read.text(path, wholetext=True)
     return raw.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
