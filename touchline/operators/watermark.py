@@ -17,26 +17,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.workspace import ensure_checkpoint_dir
-
-_LOCAL_BITS = 33
+from touchline.operators.sequence import global_positions
 
 
 def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
     """For each row of ``df`` (unique ``order_col``): max of ``value_col`` over rows with a
     smaller ``order_col``; NULL for the first row."""
-    ensure_checkpoint_dir(df.sparkSession)
-    tagged = (
-        df.orderBy(order_col)
-        .withColumn("__id", F.monotonically_increasing_id())
-        .withColumn("__part", F.shiftrightunsigned("__id", _LOCAL_BITS))
-        .checkpoint(eager=True)
-    )
-    part_max = tagged.groupBy("__part").agg(F.max(value_col).alias("__pmax"))
+    positioned = global_positions(df, [F.col(order_col).asc()])
+    part_max = positioned.groupBy("__part").agg(F.max(value_col).alias("__pmax"))
     earlier_parts = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     carried = part_max.select("__part", F.max("__pmax").over(earlier_parts).alias("__carry"))
-    within = Window.partitionBy("__part").orderBy("__id").rowsBetween(Window.unboundedPreceding, -1)
-    local = tagged.withColumn("__local", F.max(value_col).over(within))
+    within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = positioned.withColumn("__local", F.max(value_col).over(within))
     joined = local.join(F.broadcast(carried), "__part")
     return joined.select(*df.columns, F.greatest("__carry", "__local").alias(out_col))
 

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.latest import pick_per_key
-from touchline.plans.roster import RECORD_COLUMNS, current_roster, record_order, stream_positions, typed_roster
+from touchline.operators.watermark import windowed_counts_with_late
+from touchline.plans.roster import RECORD_COLUMNS, record_order, stream_positions, typed_roster
 from touchline.sinks import tables
+from touchline.sources import landing
 from touchline.streaming.sources import landing_stream
 from touchline.workspace import Workspace
 
@@ -95,14 +97,11 @@ def start_hourly_event_counts(ws: Workspace, root: str, max_files_per_trigger: i
 def hourly_events_exact(records: DataFrame) -> DataFrame:
     """Hourly enqueue-time windows with events kept and dropped behind a two-hour watermark
     that advances with every arrival (arrival order = processing time)."""
-    from touchline.operators.watermark import windowed_counts_with_late
-
     return windowed_counts_with_late(
         records, "event_enqueued_utc_time", "event_processed_utc_time", 2 * 3600, "1 hour"
     )
 
 
 def stream_roster_hourly_events(spark: SparkSession, root: str) -> DataFrame:
-    from touchline.sources import landing
-
+    """Hourly roster event counts with late drops, by the per-arrival watermark."""
     return hourly_events_exact(landing.player_info(spark, root))
