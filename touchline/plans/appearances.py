@@ -18,6 +18,7 @@ from touchline.plans.matches import (
     APPEARANCE_COUNTS_SQL,
     CURRENT_MATCHES_SQL,
     STARTERS_SQL,
+    PLACEHOLDER,
     current_matches,
     match_records,
 )
@@ -59,6 +60,27 @@ def entries_and_matches(starters: DataFrame) -> DataFrame:
     )
 
 
+def unusable_entries_by_folder(current: DataFrame) -> DataFrame:
+    """Per delivery folder (season) of the current match versions: matches, lineup
+    entries, placeholder and NULL entries, and the share of entries that name no player."""
+    folder = F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)
+
+    def count_of(cond) -> F.Column:
+        return sum(
+            (F.coalesce(F.array_size(F.filter(f, cond)), F.lit(0)) for f in lineups.LINEUP_FIELDS), F.lit(0)
+        )
+
+    entries = sum((F.coalesce(F.array_size(f), F.lit(0)) for f in lineups.LINEUP_FIELDS), F.lit(0))
+    per_folder = current.groupBy(folder.alias("folder")).agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum(entries).cast("bigint").alias("entries"),
+        F.sum(count_of(lambda x: x == PLACEHOLDER)).cast("bigint").alias("placeholder_entries"),
+        F.sum(count_of(lambda x: x.isNull())).cast("bigint").alias("null_entries"),
+    )
+    share = (F.col("placeholder_entries") + F.col("null_entries")) / F.col("entries")
+    return per_folder.withColumn("unusable_share", F.when(F.col("entries") > 0, share))
+
+
 def named_counts(counts: DataFrame) -> DataFrame:
     return counts.where(F.col("player_name").isNotNull())
 
@@ -136,6 +158,10 @@ def frequent_teammate_pairs(spark: SparkSession, root: str) -> DataFrame:
     return frequent_pairs(_starters(spark, root), 100)
 
 
+def unusable_entries_by_season(spark: SparkSession, root: str) -> DataFrame:
+    return unusable_entries_by_folder(current_matches(match_records(landing.match_files(spark, root))))
+
+
 def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     starters = _starters(spark, root)
     nodes, edges = lineup_star_edges(starters)
@@ -193,3 +219,21 @@ SELECT CAST(row_number() OVER (ORDER BY together DESC, player_a, player_b) AS IN
        player_a, player_b, together
 FROM p ORDER BY together DESC, player_a, player_b LIMIT 100
 """
+
+UNUSABLE_BY_FOLDER_SQL = f"""
+WITH cur AS ({CURRENT_MATCHES_SQL}),
+per AS (
+  SELECT regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
+         COALESCE(len(team1_startings), 0) + COALESCE(len(team2_startings), 0) AS entries,
+         COALESCE(len(list_filter(team1_startings, lambda x: x = 'Unknown')), 0)
+           + COALESCE(len(list_filter(team2_startings, lambda x: x = 'Unknown')), 0) AS placeholder_entries,
+         COALESCE(len(list_filter(team1_startings, lambda x: x IS NULL)), 0)
+           + COALESCE(len(list_filter(team2_startings, lambda x: x IS NULL)), 0) AS null_entries
+  FROM cur)
+SELECT folder, count(*) AS matches, CAST(sum(entries) AS BIGINT) AS entries,
+       CAST(sum(placeholder_entries) AS BIGINT) AS placeholder_entries,
+       CAST(sum(null_entries) AS BIGINT) AS null_entries,
+       CASE WHEN sum(entries) > 0
+            THEN CAST(sum(placeholder_entries) + sum(null_entries) AS DOUBLE) / sum(entries) END AS unusable_share
+FROM per GROUP BY folder
+"""

@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.functions.dates import parse_birthday, unreadable_birthday
+from touchline.functions.dates import BIRTHDAY_FORMATS, parse_birthday, strip_blanks, unreadable_birthday
 from touchline.functions.names import fold_name
 from touchline.operators.latest import newest_first, pick_per_key
 from touchline.operators.sequence import previous_within_key
@@ -143,6 +143,27 @@ def quarantine_records(records: DataFrame) -> DataFrame:
     return distinct.select(*RECORD_COLUMNS, F.explode(reasons).alias("reason"))
 
 
+def birthday_layouts(records: DataFrame) -> DataFrame:
+    """Distinct records per birthday text layout, with the number of player record ids.
+
+    Layouts: 'iso' (yyyy-MM-dd), 'day_month_year' (dd/MM/yyyy), 'iso_with_time'
+    (yyyy-MM-dd HH:mm:ss), 'blank', 'missing' (NULL) and 'unreadable'.
+    """
+    text = strip_blanks(F.col("birthday"))
+    layout = (
+        F.when(F.col("birthday").isNull(), "missing")
+        .when(F.length(text) == 0, "blank")
+        .when(F.try_to_date(text, BIRTHDAY_FORMATS[0]).isNotNull(), "iso")
+        .when(F.try_to_date(text, BIRTHDAY_FORMATS[1]).isNotNull(), "day_month_year")
+        .when(F.try_to_date(text, BIRTHDAY_FORMATS[2]).isNotNull(), "iso_with_time")
+        .otherwise("unreadable")
+    )
+    distinct = records.select(*RECORD_COLUMNS).distinct()
+    return distinct.groupBy(layout.alias("layout")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("_c0").alias("players")
+    )
+
+
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Records delivered more than once, identical in every column, with their copies."""
     return (
@@ -239,6 +260,10 @@ def roster_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_deliveries(landing.player_info(spark, root))
 
 
+def roster_birthday_layouts(spark: SparkSession, root: str) -> DataFrame:
+    return birthday_layouts(landing.player_info(spark, root))
+
+
 def late_roster_events(spark: SparkSession, root: str) -> DataFrame:
     return late_events(landing.player_info(spark, root))
 
@@ -346,3 +371,15 @@ SELECT partition_id, count(*) AS rows, max(event_enqueued_utc_time) AS max_enque
        max(event_processed_utc_time) AS max_processed
 FROM player_info GROUP BY partition_id
 """
+
+BIRTHDAY_LAYOUTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM player_info)
+SELECT CASE WHEN birthday IS NULL THEN 'missing'
+            WHEN LENGTH(TRIM(birthday)) = 0 THEN 'blank'
+            WHEN TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d') IS NOT NULL THEN 'iso'
+            WHEN TRY_STRPTIME(TRIM(birthday), '%d/%m/%Y') IS NOT NULL THEN 'day_month_year'
+            WHEN TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d %H:%M:%S') IS NOT NULL THEN 'iso_with_time'
+            ELSE 'unreadable' END AS layout,
+       count(*) AS records, count(DISTINCT _c0) AS players
+FROM d GROUP BY 1
+"""
