@@ -29,7 +29,8 @@ _LOCAL_BITS = 33
 MAX_BROADCAST_PARTITIONS = 200_000
 
 
-def _small(df: DataFrame, partitions: int) -> DataFrame:
+def small_per_partition(df: DataFrame, partitions: int) -> DataFrame:
+    """Broadcast a table with one row per partition, unless there are too many partitions."""
     return F.broadcast(df) if partitions <= MAX_BROADCAST_PARTITIONS else df
 
 
@@ -47,7 +48,7 @@ def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
     parts = tagged.rdd.getNumPartitions()
-    positioned = tagged.join(_small(offsets, parts), "__part")
+    positioned = tagged.join(small_per_partition(offsets, parts), "__part")
     return positioned.withColumn("__pos", F.col("__offset") + F.col("__local")).drop("__offset", "__local", "__id")
 
 
@@ -64,7 +65,7 @@ def previous_within_key(
     with_local = positioned.withColumn("__prev", F.lag(row).over(in_part))
     last_rows = positioned.groupBy("__part").agg(F.max_by(row, F.col("__pos")).alias("__last"))
     carry = last_rows.select("__part", F.lag("__last").over(Window.orderBy("__part")).alias("__carry"))
-    joined = with_local.join(_small(carry, parts), "__part")
+    joined = with_local.join(small_per_partition(carry, parts), "__part")
     prev = F.coalesce(F.col("__prev"), F.col("__carry"))
     same = prev["k"] == F.col(key)
     out = joined.select(
