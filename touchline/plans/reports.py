@@ -156,11 +156,18 @@ def roster_with_games_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top10_most_played(spark: SparkSession, root: str) -> DataFrame:
-    """Save the ten rostered players with most appearances as ``top10_most_played``."""
+    """Save the ten rostered players with most appearances as ``top10_most_played``.
+
+    The starters and counts it is computed from are saved as
+    ``all_starting_players`` and ``all_starting_players_agg_2``, and all three
+    tables are described.
+    """
     ws = Workspace.open(spark, source=root)
-    roster, _, counts = _inputs(spark, root)
+    roster = current_roster(landing.player_info(spark, root))
+    starters = tables.publish(ws, starters_from_files(landing.match_files(spark, root)), "all_starting_players")
+    counts = tables.publish(ws, lineups.appearance_counts(starters), "all_starting_players_agg_2")
     saved = tables.publish(ws, most_played(roster, counts, 10), "top10_most_played")
-    for name in ("top10_most_played",):
+    for name in ("top10_most_played", "all_starting_players_agg_2", "all_starting_players"):
         tables.describe_columns(spark, ws.table(name))
     return saved
 
