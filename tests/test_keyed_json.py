@@ -22,7 +22,7 @@ BODIES = {
 }
 
 
-def python_reference(body: str):
+def python_parse(body: str):
     text = body[1:] if body.startswith("\ufeff") else body
     try:
         doc = json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
@@ -49,7 +49,7 @@ def files_frame(spark):
 def test_validation_matches_python(spark):
     got = {r.file_path: r for r in validate_files(files_frame(spark)).collect()}
     for path, body in BODIES.items():
-        ref = python_reference(body)
+        ref = python_parse(body)
         row = got[path]
         assert row.has_bom == body.startswith("\ufeff"), path
         assert row.valid == (ref is not None), path
@@ -64,7 +64,7 @@ def test_records_match_python(spark):
     )
     want = []
     for path, body in BODIES.items():
-        ref = python_reference(body)
+        ref = python_parse(body)
         for key, value in (ref or {}).items():
             want.append((path, key, lineup(value, "team1_startings"), lineup(value, "team2_startings")))
     assert got == sorted(want)

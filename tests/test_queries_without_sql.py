@@ -1,4 +1,4 @@
-"""Queries with no reference SQL, checked against brute force, exact counts or round trips."""
+"""Queries with no expected-result SQL, checked against brute force, exact counts or round trips."""
 
 import datetime as dt
 import json
@@ -68,7 +68,7 @@ def test_validation_on_delivered_files(spark, data_dir, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_approximations_within_contract(spark, data_dir, scale):
+def test_approximations_within_bounds(spark, data_dir, scale):
     root = str(data_dir / scale)
     starters = [r for r in python_starters(data_dir, scale) if r[3] is not None]
     counts = Counter(r[3] for r in starters)
@@ -92,7 +92,7 @@ def test_approximations_within_contract(spark, data_dir, scale):
         assert ranks and min(abs(i - r.q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
 
 
-def test_birthday_quantiles_within_contract(spark, data_dir):
+def test_birthday_quantiles_within_bounds(spark, data_dir):
     root = str(data_dir / "sf0.01")
     days = sorted(r.birthday for r in roster.current_roster(
         spark.read.parquet(f"{root}/player_info.parquet")).collect() if r.birthday is not None)

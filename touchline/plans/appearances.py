@@ -168,7 +168,7 @@ def teammate_components(spark: SparkSession, root: str) -> DataFrame:
     return connected_components(nodes, edges)
 
 
-# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+# --- expected results as SQL (DuckDB dialect) over the landing tables; the tests compare -----
 
 LINEUP_SIZES_SQL = f"""
 WITH cur AS ({CURRENT_MATCHES_SQL}),

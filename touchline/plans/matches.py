@@ -197,7 +197,7 @@ def match_file_listing(spark: SparkSession, root: str) -> DataFrame:
     return file_listing(landing.match_files(spark, root))
 
 
-# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+# --- expected results as SQL (DuckDB dialect) over the landing tables; the tests compare -----
 
 MATCH_DOCUMENTS_SQL = """
 SELECT file_path, modified_at,

@@ -274,7 +274,7 @@ def approx_birthday_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_quantiles(roster, "birthday", [0.25, 0.5, 0.75])
 
 
-# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+# --- expected results as SQL (DuckDB dialect) over the landing tables; the tests compare -----
 
 _WITH_INPUTS = f"""
 WITH roster AS ({CURRENT_ROSTER_SQL}),

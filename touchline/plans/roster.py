@@ -294,7 +294,7 @@ def stream_partition_positions(spark: SparkSession, root: str) -> DataFrame:
     return stream_positions(landing.player_info(spark, root))
 
 
-# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+# --- expected results as SQL (DuckDB dialect) over the landing tables; the tests compare -----
 
 CURRENT_ROSTER_SQL = """
 SELECT _c0, player_name, team,

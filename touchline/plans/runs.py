@@ -217,7 +217,7 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     return increment
 
 
-# --- reference SQL (DuckDB dialect) over the landing tables, used by the tests -----
+# --- expected results as SQL (DuckDB dialect) over the landing tables; the tests compare -----
 
 HISTORY_SUMMARY_SQL = """
 SELECT job_name, count(*) AS runs,
