@@ -103,3 +103,25 @@ def test_schema_report_matches_python(spark, data_dir):
                     for t in {kind(x) for x in value}:
                         want[(field + "[]", t)] = want.get((field + "[]", t), 0) + 1
     assert got == want
+
+
+def test_storage_root_from_configuration(spark, data_dir):
+    spark.conf.set("spark.touchline.root.archive.uri", f"file://{data_dir / 'sf0.001'}")
+    spark.conf.set("spark.touchline.root.archive.option.recursiveFileLookup", "false")
+    try:
+        root = files.StorageRoot.from_conf(spark, "archive")
+        assert root.options == {"recursiveFileLookup": "false"}
+        assert root.read(spark, "match_files.parquet").count() > 0
+    finally:
+        spark.conf.unset("spark.touchline.root.archive.uri")
+        spark.conf.unset("spark.touchline.root.archive.option.recursiveFileLookup")
+
+
+def test_storage_root_reads_redact_credential_options(spark, data_dir):
+    import re
+
+    root = files.StorageRoot("vault", f"file://{data_dir / 'sf0.001'}", {})
+    root.read(spark, "player_info.parquet")
+    pattern = re.compile(spark.conf.get(files.REDACTION_SETTING).replace("(?i)", ""), re.IGNORECASE)
+    for option in ("fs.azure.account.key.example.blob.core.windows.net", "fs.azure.sas.container.account", "url"):
+        assert pattern.search(option), option

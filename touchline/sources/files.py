@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROOT_SETTING_PREFIX = "spark.touchline.root."
+# Reader option names whose values are secrets; Spark shows them redacted in plans and logs.
+CREDENTIAL_OPTIONS = r"(?i)key|secret|token|password|sas|signature|credential"
+REDACTION_SETTING = "spark.sql.redaction.options.regex"
+
+
+def redact_credentials(spark: SparkSession) -> None:
+    """Extend the session's option redaction so storage credentials never show in plans."""
+    current = spark.conf.get(REDACTION_SETTING, "(?i)url")
+    if CREDENTIAL_OPTIONS not in current:
+        spark.conf.set(REDACTION_SETTING, f"{current}|{CREDENTIAL_OPTIONS}")
 
 
 @dataclass(frozen=True)
@@ -42,6 +52,7 @@ class StorageRoot:
         return f"{self.uri.rstrip('/')}/{relative.lstrip('/')}"
 
     def read(self, spark: SparkSession, relative: str, fmt: str = "parquet", schema=None) -> DataFrame:
+        redact_credentials(spark)
         reader = spark.read.format(fmt).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
