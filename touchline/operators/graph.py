@@ -62,11 +62,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
-    multi_parent = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    if not multi_parent.isEmpty():
-        return False
-    chained = edges.select(F.col("v").alias("u")).distinct().join(edges.select("u"), "u")
-    return chained.isEmpty()
+    """True when every node has at most one smaller neighbour and that neighbour has none.
+
+    Both conditions are checked in one job.
+    """
+    multi_parent = edges.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("u")
+    chained = edges.select(F.col("v").alias("u")).distinct().join(edges.select("u").distinct(), "u")
+    return multi_parent.unionByName(chained).isEmpty()
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -76,9 +78,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct().checkpoint(eager=True)
     for _ in range(max_rounds):
+        # A round leaves a converged graph unchanged, so the first check comes after it.
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _is_star_forest(current):
             break
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labelled = nodes.join(current, nodes["player_name"] == current["u"], "left").select(
