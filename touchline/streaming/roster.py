@@ -13,27 +13,30 @@ from touchline.sources import landing
 from touchline.streaming.sources import landing_stream
 from touchline.workspace import Workspace
 
-STATE_TABLE = "players_only_records"
 
+def apply_latest_records(ws: Workspace, latest: DataFrame, batch_id: int) -> None:
+    """Replace the roster rows of the player record ids in ``latest``.
 
-def upsert_roster_batch(ws: Workspace, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch of records into the roster.
-
-    The latest raw record per ``_c0`` is kept in ``players_only_records`` (merge by
-    record order, so late or repeated records never undo newer ones and a replayed
-    batch changes nothing); ``players_only`` is then published from it.
+    ``latest`` holds, per ``_c0`` touched by the micro-batch, the latest record
+    seen so far (kept in the stream's state store), so late or repeated records
+    never undo newer ones and a replayed batch writes the same rows again.
     """
-    latest = pick_per_key(batch.select(*RECORD_COLUMNS), "_c0", record_order(), take="min")
-    tag = f"b{batch_id}"
-    state = tables.upsert(ws, latest, STATE_TABLE, "_c0", record_order(), take="min", tag=tag)
-    tables.publish(ws, typed_roster(state), "players_only", tag=tag)
+    rows = typed_roster(latest)
+    tables.replace_keys(ws, rows, "players_only", "_c0", latest.select("_c0"), tag=f"b{batch_id}")
 
 
 def start_roster_upsert(ws: Workspace, root: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the streaming roster upsert; returns the StreamingQuery."""
+    """Start the streaming roster upsert; returns the StreamingQuery.
+
+    A streaming aggregation keeps the latest record per ``_c0`` in the state
+    store (partial aggregation per task, then a merge into the state); in update
+    mode each micro-batch emits only the player record ids it changed.
+    """
     stream = landing_stream(ws.spark, root, "player_info", max_files_per_trigger)
+    latest = pick_per_key(stream.select(*RECORD_COLUMNS), "_c0", record_order(), take="min")
     writer = (
-        stream.writeStream.foreachBatch(lambda df, bid: upsert_roster_batch(ws, df, bid))
+        latest.writeStream.outputMode("update")
+        .foreachBatch(lambda df, bid: apply_latest_records(ws, df, bid))
         .option("checkpointLocation", ws.stream_checkpoint("roster_upsert"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
