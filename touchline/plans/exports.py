@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from touchline.plans.matches import current_matches, match_records
 from touchline.plans.roster import ROSTER_COLUMNS, current_roster
 from touchline.sources import files, landing
-from touchline.workspace import Workspace
+from touchline.workspace import Workspace, versioned_folder
 
 
 def export_json_lines(spark: SparkSession, current: DataFrame, path: str) -> DataFrame:
-    """Write current matches as JSON lines under ``path`` (replacing it) and read them back."""
-    files.write_json_lines(current.select("match_id", "team1_startings", "team2_startings"), path)
-    return files.read_json_lines(spark, path, files.LINEUP_LINE_SCHEMA)
+    """Write current matches as JSON lines into a new export under ``path`` and read it back."""
+    written = files.write_json_lines(current.select("match_id", "team1_startings", "team2_startings"), path)
+    return files.read_json_lines(spark, written, files.LINEUP_LINE_SCHEMA)
 
 
 def roster_position_folders(spark: SparkSession, roster: DataFrame, root: str) -> DataFrame:
-    """Write the roster in one folder per position under ``root``, list and read it back.
+    """Write the roster in one folder per position under a new export in ``root``,
+    list the data files and read them back.
 
     Returns per position the rows read back from its folder and the number of
     data files listed there.  Partition values are read back with the declared
     string type, so a position such as '10' stays text; NULL gets its own folder.
+    Earlier exports stay in their own folders.
     """
-    roster.select(*ROSTER_COLUMNS).write.mode("overwrite").partitionBy("position").parquet(root)
+    root = versioned_folder(root)
+    roster.select(*ROSTER_COLUMNS).write.mode("errorifexists").partitionBy("position").parquet(root)
     schema = roster.select(*ROSTER_COLUMNS).schema
     back = spark.read.schema(schema).parquet(root)
     per_file = back.select("position", F.col("_metadata.file_path").alias("path")).groupBy("path", "position").agg(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.operators.latest import pick_per_key
-from touchline.workspace import Workspace
+from touchline.workspace import Workspace, versioned_folder
 
 
 class TableExistsError(RuntimeError):
@@ -31,16 +31,27 @@ class EmptyInputError(RuntimeError):
     """Raised when a job's input has no rows and the job must not write anything."""
 
 
-def _create_or_repoint(ws: Workspace, name: str, schema: T.StructType, path: str, fmt: str) -> None:
-    spark = ws.spark
-    table = ws.table(name)
-    if ws.exists(name):
+def _point_table(spark: SparkSession, table: str, schema: T.StructType, path: str, fmt: str) -> None:
+    """Make ``table`` an external table over the files at ``path``.
+
+    An existing table with the same columns is repointed (one catalog update);
+    an external one with other columns is dropped first, which keeps its files.
+    A managed table with other columns is left alone: dropping it would delete
+    files this run did not write.
+    """
+    if spark.catalog.tableExists(table):
         if spark.table(table).schema == schema:
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
             return
+        if spark.catalog.getTable(table).tableType == "MANAGED":
+            raise TableExistsError(f"managed table {table} has other columns; not replaced")
         spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(f"{ws.database}.{name}", path=path, source=fmt, schema=schema)
+    spark.catalog.createTable(table, path=path, source=fmt, schema=schema)
+
+
+def _create_or_repoint(ws: Workspace, name: str, schema: T.StructType, path: str, fmt: str) -> None:
+    _point_table(ws.spark, ws.table(name), schema, path, fmt)
 
 
 def publish(ws: Workspace, df: DataFrame, name: str, fmt: str = "parquet", tag: str | None = None) -> DataFrame:
@@ -122,11 +133,14 @@ def location(ws: Workspace, name: str) -> str | None:
 
 
 def save_at_location(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Create or replace ``table`` as an external table whose files live at ``path``.
+    """Create or replace ``table`` as an external table whose files live under ``path``.
 
-    Dropping the table keeps the files.
+    Each run writes a new folder under ``path`` and points the table at it, so
+    replacing the rows never deletes files, and dropping the table keeps them.
     """
-    df.write.format(fmt).mode("overwrite").option("path", path).saveAsTable(table)
+    target = versioned_folder(path)
+    df.write.format(fmt).mode("errorifexists").save(target)
+    _point_table(df.sparkSession, table, df.schema, target, fmt)
     return df.sparkSession.table(table)
 
 

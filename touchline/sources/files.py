@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.workspace import versioned_folder
+
 ROOT_SETTING_PREFIX = "spark.touchline.root."
 # Reader option names whose values are secrets; Spark shows them redacted in plans and logs.
 CREDENTIAL_OPTIONS = r"(?i)key|secret|token|password|sas|signature|credential"
@@ -81,9 +83,15 @@ LINEUP_LINE_SCHEMA = T.StructType([
 ])
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    """One JSON object per line, UTF-8; NULL fields are left out and read back as NULL."""
-    df.write.mode("overwrite").json(path)
+def write_json_lines(df: DataFrame, path: str) -> str:
+    """Write one JSON object per line (UTF-8) into a new folder under ``path``; returns it.
+
+    NULL fields are left out and read back as NULL.  Earlier exports stay in
+    their own folders; the returned one is the current export.
+    """
+    target = versioned_folder(path)
+    df.write.mode("errorifexists").json(target)
+    return target
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

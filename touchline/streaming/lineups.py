@@ -30,7 +30,7 @@ from touchline.operators import lineups
 from touchline.plans.matches import MATCH_COLUMNS, current_matches, invalid_files, parse_files, records_of, validation_of
 from touchline.sinks import tables
 from touchline.streaming.sources import landing_stream
-from touchline.workspace import Workspace
+from touchline.workspace import Workspace, versioned_folder
 
 STARTERS = "all_starting_players"
 COUNTS = "all_starting_players_agg_2"
@@ -88,10 +88,10 @@ def process_batch(ws: Workspace, files: DataFrame, batch_id: int) -> None:
     tables.upsert(ws, invalid_files(validation_of(parsed)), QUARANTINE, "file_path", ["modified_at"])
     batch_current = current_matches(records_of(parsed))
     changed, replaced = _changes(ws, batch_current)
-    plan = ws.path("_stream_plans", "lineups", tag)
-    changed.write.mode("overwrite").parquet(plan + "/changed")
+    plan = versioned_folder(ws.path("_stream_plans", "lineups", tag))
+    changed.write.parquet(plan + "/changed")
     added = lineups.flatten_starters(spark.read.parquet(plan + "/changed"))
-    count_deltas(added, lineups.flatten_starters(replaced)).write.mode("overwrite").parquet(plan + "/deltas")
+    count_deltas(added, lineups.flatten_starters(replaced)).write.parquet(plan + "/deltas")
     parsed.unpersist()
     changed = spark.read.parquet(plan + "/changed")
     deltas = spark.read.parquet(plan + "/deltas")

@@ -26,6 +26,12 @@ def _clean(name: str) -> str:
     return re.sub(r"[^0-9A-Za-z_]", "_", name).lower()
 
 
+def versioned_folder(base: str) -> str:
+    """A new, unique folder under ``base`` for one write; earlier ones are left in place."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/v{stamp}_{uuid.uuid4().hex[:8]}"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -80,8 +86,7 @@ class Workspace:
 
     def new_version_path(self, name: str) -> str:
         """A fresh folder for the next version of a table's files."""
-        stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        return self.path("_versions", _clean(name), f"v{stamp}_{uuid.uuid4().hex[:8]}")
+        return versioned_folder(self.path("_versions", _clean(name)))
 
     def stream_checkpoint(self, stream: str) -> str:
         """Checkpoint folder of a streaming query; stable across restarts."""
