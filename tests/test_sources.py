@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from compare import rows_of_spark
@@ -125,3 +126,22 @@ def test_storage_root_reads_redact_credential_options(spark, data_dir):
     pattern = re.compile(spark.conf.get(files.REDACTION_SETTING).replace("(?i)", ""), re.IGNORECASE)
     for option in ("fs.azure.account.key.example.blob.core.windows.net", "fs.azure.sas.container.account", "url"):
         assert pattern.search(option), option
+
+
+def test_roster_csv_ingest_round_trip(spark, data_dir, scratch):
+    from touchline.plans.roster import current_roster, ingest_roster_csv
+    from touchline.workspace import Workspace
+
+    records = spark.read.parquet(str(data_dir / "odd" / "player_info.parquet"))
+    roster = current_roster(records)
+    path = str(scratch / "roster_export_csv")
+    roster.select(
+        "_c0", "player_name", "team", F.date_format("birthday", "dd/MM/yyyy").alias("birthday"), "position"
+    ).write.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false"
+    ).csv(path)
+    ws = Workspace.open(spark, scope="csv_ingest")
+    saved = ingest_roster_csv(ws, path)
+    want = roster.select("_c0", "player_name", "team", "birthday", "position")
+    assert rows_of_spark(saved.drop("enqueued_at")) == rows_of_spark(want)
+    assert spark.table("players_only_csv").count() == want.count()

@@ -14,13 +14,14 @@ from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.dates import BIRTHDAY_FORMATS, parse_birthday, strip_blanks, unreadable_birthday
 from touchline.functions.names import fold_name
 from touchline.operators.latest import newest_first, pick_per_key
 from touchline.operators.sequence import previous_within_key
 from touchline.sinks import tables
-from touchline.sources import landing
+from touchline.sources import files, landing
 from touchline.workspace import Workspace
 
 ROSTER_COLUMNS = ["_c0", "player_name", "team", "birthday", "position", "enqueued_at"]
@@ -226,6 +227,36 @@ def ingest(ws: Workspace, records: DataFrame) -> DataFrame:
     return tables.publish(ws, current_roster(records), "players_only")
 
 
+ROSTER_CSV_SCHEMA = T.StructType([
+    T.StructField("_c0", T.LongType()),
+    T.StructField("player_name", T.StringType()),
+    T.StructField("team", T.StringType()),
+    T.StructField("birthday", T.StringType()),
+    T.StructField("position", T.StringType()),
+])
+
+
+def ingest_roster_csv(ws: Workspace, path: str, view: str = "players_only_csv") -> DataFrame:
+    """Load a roster export delivered as CSV (header row, UTF-8) into ``players_only``.
+
+    The columns are declared, so no inference pass runs; birthdays are read with
+    the same layouts as the record stream.  The rows are bound to a session
+    view and published as the table.  An export has no enqueue time, so
+    ``enqueued_at`` is NULL.
+    """
+    raw = files.read_csv(ws.spark, path, ROSTER_CSV_SCHEMA)
+    typed = raw.select(
+        "_c0",
+        "player_name",
+        "team",
+        parse_birthday(F.col("birthday")).alias("birthday"),
+        "position",
+        F.lit(None).cast("timestamp").alias("enqueued_at"),
+    )
+    typed.createOrReplaceTempView(view)
+    return tables.publish(ws, typed, "players_only")
+
+
 def roster_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the roster records under ``root`` into ``players_only`` and return the saved table."""
     ws = Workspace.open(spark, source=root)

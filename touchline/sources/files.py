@@ -100,8 +100,17 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, encoding: str = "UTF-8") -> DataFrame:
-    """CSV with a header row; types declared (preferred) or inferred."""
-    reader = spark.read.option("header", "true").option("encoding", encoding).option("multiLine", "true")
+    """CSV with a header row; types declared (preferred) or inferred.
+
+    Values are kept exactly as written: no trimming of leading or trailing blanks.
+    """
+    reader = (
+        spark.read.option("header", "true")
+        .option("encoding", encoding)
+        .option("multiLine", "true")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+    )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
