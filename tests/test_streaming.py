@@ -47,3 +47,30 @@ def test_lineup_stream_equals_batch_and_replay_is_harmless(spark, data_dir, scra
     last = spark.read.parquet(str(folder / "match_files_004.parquet"))
     lineup_stream.process_batch(ws, last, 10_000)
     assert rows_of_spark(spark.table(ws.table("all_starting_players_agg_2"))) == rows_of_spark(counts)
+
+
+def test_hourly_counts_stream_emits_closed_windows(spark, data_dir, scratch):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    src = data_dir / "sf0.01"
+    folder = scratch / "hourly_stream_in"
+    folder.mkdir()
+    records = pq.read_table(src / "player_info.parquet").sort_by("event_processed_utc_time")
+    parts = 4
+    for i in range(parts):
+        lo, hi = records.num_rows * i // parts, records.num_rows * (i + 1) // parts
+        pq.write_table(records.slice(lo, hi - lo), f"{folder}/player_info_{i:03d}.parquet")
+    ws = Workspace.open(spark, scope="hourly_stream_test")
+    roster_stream.start_hourly_event_counts(ws, str(folder), max_files_per_trigger=1).awaitTermination()
+    emitted = spark.table(ws.table("roster_hourly_events")).collect()
+    assert emitted
+    all_rows = spark.read.parquet(str(src / "player_info.parquet"))
+    per_hour = {r.w: r.n for r in all_rows.groupBy(
+        F.date_trunc("hour", "event_enqueued_utc_time").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
+    latest = all_rows.agg(F.max("event_enqueued_utc_time")).first()[0]
+    for r in emitted:
+        assert r.window_end - r.window_start == dt.timedelta(hours=1)
+        assert 0 < r.events <= per_hour[r.window_start]
+        assert r.window_end <= latest - dt.timedelta(hours=2)
