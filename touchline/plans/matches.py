@@ -31,12 +31,8 @@ def validation_of(parsed: DataFrame) -> DataFrame:
 
 
 def records_of(parsed: DataFrame) -> DataFrame:
-    keyed = keyed_json.keyed_records(parsed.select("file_path", "modified_at", "valid", "_doc"), "match_id", "value")
-    return keyed.select(
-        "file_path",
-        "modified_at",
-        "match_id",
-        *[keyed_json.string_array_field(F.col("value"), f).alias(f) for f in lineups.LINEUP_FIELDS],
+    return keyed_json.typed_entries(
+        parsed.select("file_path", "modified_at", "valid", "_text", "_variant"), "match_id", lineups.LINEUP_FIELDS
     )
 
 
@@ -106,7 +102,7 @@ def schema_report(files: DataFrame) -> DataFrame:
     Array fields also report their element types as ``NAME[]``, counting the
     objects with at least one element of that type.
     """
-    objects = keyed_json.keyed_records(parse_files(files).select("file_path", "valid", "_doc"), "match_id", "value")
+    objects = keyed_json.keyed_records(parse_files(files).select("file_path", "valid", "_variant"), "match_id", "value")
     fields = objects.select(
         "file_path",
         "match_id",

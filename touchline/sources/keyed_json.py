@@ -15,6 +15,8 @@ value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,6 @@ BOM = "\ufeff"
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
-def _parsed_document(body: Column) -> tuple[Column, Column]:
-    has_bom = body.startswith(BOM)
-    text = F.when(has_bom, F.expr("substr(__body, 2)")).otherwise(body)
-    return has_bom, F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-
-
 def spread(files: DataFrame, key: str = "file_path") -> DataFrame:
     """Hash-distribute documents over the cluster when the scan gives too few partitions.
 
@@ -44,27 +40,36 @@ def spread(files: DataFrame, key: str = "file_path") -> DataFrame:
 
 
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``has_bom``, ``valid``, ``n_keys``, ``error`` and the map ``_doc`` to each file row."""
+    """Add ``has_bom``, ``valid``, ``n_keys``, ``error``, the text ``_text`` (without the
+    byte-order mark) and the parsed ``_variant`` to each file row.
+
+    :func:`document_map` gives a valid document's keys and values; it is an
+    expression, so it is only evaluated where it is used.
+    """
     files.sparkSession.conf.set(ALLOW_DUPLICATE_KEYS, "true")
-    staged = files.withColumn("__body", F.col(body))
-    has_bom, wrapped = _parsed_document(F.col("__body"))
-    staged = staged.withColumn("has_bom", has_bom).withColumn("__wrapped", wrapped)
-    w = F.col("__wrapped")
+    b = F.col(body)
+    has_bom = b.startswith(BOM)
+    staged = files.withColumn("has_bom", has_bom).withColumn(
+        "_text", F.when(has_bom, F.expr(f"substr(`{body}`, 2)")).otherwise(b)
+    )
+    staged = staged.withColumn("_variant", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
+    w = F.col("_variant")
     single = F.try_variant_get(w, "$[1]", "variant").isNull()
-    doc = F.try_variant_get(w, "$[0]", "map<string,variant>")
-    staged = staged.withColumn("_doc", F.when(single, doc))
-    valid = F.col("_doc").isNotNull()
+    # The one value is an object exactly when its first non-blank character opens one.
+    is_object = F.substring(F.ltrim(F.col("_text"), F.lit(" \t\r\n")), 1, 1) == "{"
+    valid = w.isNotNull() & single & is_object
     error = (
         F.when(w.isNull(), F.lit("malformed or truncated JSON text"))
         .when(~single, F.lit("text continues after the first JSON value"))
-        .when(~valid, F.lit("top-level JSON value is not an object"))
-    )
-    return (
-        staged.withColumn("valid", valid)
-        .withColumn("n_keys", F.when(valid, F.size("_doc").cast("bigint")))
-        .withColumn("error", error)
-        .drop("__body", "__wrapped")
+        .when(~is_object, F.lit("top-level JSON value is not an object"))
     )
+    staged = staged.withColumn("valid", F.coalesce(valid, F.lit(False))).withColumn("error", error)
+    return staged.withColumn("n_keys", F.size(document_map()).cast("bigint"))
+
+
+def document_map() -> Column:
+    """A valid document as ``MAP<STRING, VARIANT>`` (top-level key -> value); NULL otherwise."""
+    return F.when(F.col("valid"), F.try_variant_get(F.col("_variant"), "$[0]", "map<string,variant>"))
 
 
 def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
@@ -75,11 +80,39 @@ def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") ->
     infers for a plain ``explode``, would be pushed below the parse (and below a
     repartition) and parse every document a second time in the scan task.
     """
-    others = [c for c in parsed.columns if c not in ("_doc", "valid")]
-    exploded = parsed.select(*others, F.explode_outer("_doc").alias(key, value))
+    others = [c for c in parsed.columns if not c.startswith("_") and c not in ("valid", "has_bom", "error", "n_keys")]
+    exploded = parsed.select(*others, F.explode_outer(document_map()).alias(key, value))
     return exploded.where(F.col(key).isNotNull())
 
 
+def typed_entries(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """One row per top-level key of each valid document, with ``fields`` as ARRAY<STRING>.
+
+    Documents are read with a typed schema first (one streaming parse straight
+    into arrays).  A field that is not an array becomes NULL on its own; a
+    document holding any value that is not an object is read instead through its
+    VARIANT map, which gives the same rows; so is a document with a repeated key,
+    whose last value counts.
+    """
+    struct_type = ", ".join(f"`{f}`: array<string>" for f in fields)
+    typed = F.from_json(F.col("_text"), f"map<string, struct<{struct_type}>>")
+    others = [c for c in parsed.columns if not c.startswith("_") and c not in ("valid", "has_bom", "error", "n_keys")]
+    staged = parsed.select(*others, "valid", "_variant", F.when(F.col("valid"), typed).alias("__typed"))
+    fast = F.transform(
+        F.map_entries("__typed"),
+        lambda e: F.struct(e["key"].alias(key), *[e["value"][f].alias(f) for f in fields]),
+    )
+    slow = F.transform(
+        F.map_entries(document_map()),
+        lambda e: F.struct(e["key"].alias(key), *[string_array_field(e["value"], f).alias(f) for f in fields]),
+    )
+    keys = F.map_keys("__typed")
+    typed_ok = F.col("__typed").isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
+    entries = F.when(typed_ok, fast).otherwise(F.when(F.col("valid"), slow))
+    exploded = staged.select(*others, F.explode_outer(entries).alias("__e"))
+    return exploded.where(F.col("__e").isNotNull()).select(*others, *[F.col(f"__e.{c}").alias(c) for c in (key, *fields)])
+
+
 def string_array_field(value: Column, field: str) -> Column:
     """``value.field`` as ARRAY<STRING>; a missing field, JSON null or non-array gives NULL."""
     return F.try_variant_get(value, f"$.{field}", "array<string>")
