@@ -26,8 +26,13 @@ MAX_ROUNDS = 200
 
 
 def lineup_star_edges(starters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes (``player_name``) and star edges (``u`` > ``v``) from starters rows."""
-    named = starters.where(F.col("player_name").isNotNull())
+    """Nodes (``player_name``) and star edges (``u`` > ``v``) from starters rows.
+
+    The named entries are checkpointed once; nodes and edges are both read from them.
+    """
+    ensure_checkpoint_dir(starters.sparkSession)
+    named = starters.where(F.col("player_name").isNotNull()).select("match_id", "side", "player_name")
+    named = named.checkpoint(eager=True)
     nodes = named.select("player_name").distinct()
     hubs = named.groupBy("match_id", "side").agg(F.min("player_name").alias("hub"))
     edges = (
@@ -74,6 +79,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``player_name``, ``component`` (smallest name of its component), ``component_size``."""
     ensure_checkpoint_dir(nodes.sparkSession)
+    nodes = nodes.checkpoint(eager=True)
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct().checkpoint(eager=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.workspace import ensure_checkpoint_dir
+
 
 # Most frequent names whose pairs give the lower bound used for pruning.
 PROBE_NAMES = 64
@@ -81,7 +83,9 @@ def frequent_pairs(starters: DataFrame, k: int = 100) -> DataFrame:
     sides.  Names below that are dropped before any pair is formed, which keeps
     the pair expansion to the frequent names of each lineup.
     """
-    sides = _sides_of(starters)
+    ensure_checkpoint_dir(starters.sparkSession)
+    # Two passes read the distinct lineup entries: keep them once in the checkpoint folder.
+    sides = _sides_of(starters).checkpoint(eager=True)
     bound = pair_count_lower_bound(sides, k)
     frequent = sides.groupBy("player_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= bound)
     kept = sides.join(frequent.select("player_name"), "player_name", "left_semi")
