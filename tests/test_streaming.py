@@ -74,3 +74,27 @@ def test_hourly_counts_stream_emits_closed_windows(spark, data_dir, scratch):
         assert r.window_end - r.window_start == dt.timedelta(hours=1)
         assert 0 < r.events <= per_hour[r.window_start]
         assert r.window_end <= latest - dt.timedelta(hours=2)
+
+
+def test_streams_resume_with_new_files(spark, data_dir, scratch):
+    import shutil
+
+    src = data_dir / "sf0.01"
+    staged = scratch / "resume_staged"
+    staged.mkdir()
+    split_table(src / "player_info.parquet", staged, "player_info", 4)
+    split_table(src / "match_files.parquet", staged, "match_files", 4)
+    folder = scratch / "resume_in"
+    folder.mkdir()
+    ws = Workspace.open(spark, scope="resume_test")
+    for batch in (range(0, 2), range(2, 4)):
+        for i in batch:
+            for name in ("player_info", "match_files"):
+                shutil.copy(staged / f"{name}_{i:03d}.parquet", folder / f"{name}_{i:03d}.parquet")
+        roster_stream.start_roster_upsert(ws, str(folder)).awaitTermination()
+        lineup_stream.start_lineup_stream(ws, str(folder)).awaitTermination()
+    assert rows_of_spark(spark.table(ws.table("players_only"))) == rows_of_spark(
+        roster.current_roster(landing.player_info(spark, str(src)))
+    )
+    batch_starters = appearances.starters_from_files(landing.match_files(spark, str(src)))
+    assert rows_of_spark(spark.table(ws.table("all_starting_players"))) == rows_of_spark(batch_starters)
