@@ -68,3 +68,29 @@ def test_records_match_python(spark):
         for key, value in (ref or {}).items():
             want.append((path, key, lineup(value, "team1_startings"), lineup(value, "team2_startings")))
     assert got == sorted(want)
+
+
+def test_quarantine_resolution_odd_cases(spark):
+    from touchline.plans.matches import quarantine_resolution
+
+    t = dt.datetime(2024, 1, 1)
+    # Made-up deliveries: truncated files and their retries.
+    rows = [
+        ("s/a.json", t, '{"1": {'),
+        ("s/a_retry.json", t + dt.timedelta(days=2), '{"1": {}}'),
+        ("s/a_retry_retry.json", t + dt.timedelta(days=3), "{}"),
+        ("s/b.json", t + dt.timedelta(days=5), '{"2": ['),
+        ("s/b_retry.json", t + dt.timedelta(days=1), '{"2": {}}'),
+        ("s/c.json", t, '{"3": ['),
+        ("s/c_retry.json", t + dt.timedelta(days=1), '{"3": ['),
+        ("s/d.json", t, "oops"),
+    ]
+    df = spark.createDataFrame(rows, "file_path STRING, modified_at TIMESTAMP, body STRING")
+    got = {r.file_path: (r.retry_file, r.resolved) for r in quarantine_resolution(validate_files(df)).collect()}
+    assert got == {
+        "s/a.json": ("s/a_retry.json", True),
+        "s/b.json": (None, False),
+        "s/c.json": (None, False),
+        "s/c_retry.json": (None, False),
+        "s/d.json": (None, False),
+    }

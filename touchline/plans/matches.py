@@ -126,6 +126,34 @@ def schema_report(files: DataFrame) -> DataFrame:
     return top.unionByName(elements)
 
 
+def quarantine_resolution(validation: DataFrame) -> DataFrame:
+    """Every invalid file and the first later valid retry delivery that replaces it.
+
+    A retry is a valid file named like the invalid one with ``_retry`` before
+    ``.json`` in the same folder, modified after it.  ``resolved`` is false
+    while no such retry has arrived.
+    """
+    bad = validation.where(~F.col("valid")).select(
+        "file_path", "modified_at", F.regexp_replace("file_path", r"\.json$", "").alias("stem")
+    )
+    retries = validation.where(F.col("valid") & F.col("file_path").endswith("_retry.json")).select(
+        F.regexp_replace("file_path", r"_retry\.json$", "").alias("r_stem"),
+        F.col("file_path").alias("r_path"),
+        F.col("modified_at").alias("r_at"),
+    )
+    cond = (F.col("stem") == F.col("r_stem")) & (F.col("r_at") > F.col("modified_at"))
+    first = bad.join(retries, cond, "left").groupBy("file_path", "modified_at").agg(
+        F.min(F.struct("r_at", "r_path")).alias("r")
+    )
+    return first.select(
+        "file_path",
+        "modified_at",
+        F.col("r.r_path").alias("retry_file"),
+        F.col("r.r_at").alias("retried_at"),
+        F.col("r.r_path").isNotNull().alias("resolved"),
+    )
+
+
 def file_listing(files: DataFrame) -> DataFrame:
     """Delivered files as a table: path, folder, size in UTF-8 bytes and modification time."""
     return files.select(
@@ -189,6 +217,10 @@ def match_schema_report(spark: SparkSession, root: str) -> DataFrame:
     return schema_report(landing.match_files(spark, root))
 
 
+def quarantine_resolution_job(spark: SparkSession, root: str) -> DataFrame:
+    return quarantine_resolution(validate_files(landing.match_files(spark, root)))
+
+
 def match_file_listing(spark: SparkSession, root: str) -> DataFrame:
     return file_listing(landing.match_files(spark, root))
 
@@ -274,3 +306,16 @@ SELECT file_path, regexp_extract(file_path, '^(.*)/[^/]*$', 1) AS folder,
        CAST(octet_length(encode(body)) AS BIGINT) AS bytes, modified_at
 FROM match_files
 """
+
+QUARANTINE_RESOLUTION_SQL = f"""
+WITH d AS ({MATCH_DOCUMENTS_SQL}),
+v AS (SELECT *, COALESCE(json_valid(doc) AND json_type(CASE WHEN json_valid(doc) THEN doc END) = 'OBJECT', false) AS ok
+      FROM d),
+bad AS (SELECT file_path, modified_at, regexp_replace(file_path, '\\.json$', '') AS stem FROM v WHERE NOT ok),
+retry AS (SELECT regexp_replace(file_path, '_retry\\.json$', '') AS r_stem, file_path AS r_path, modified_at AS r_at
+          FROM v WHERE ok AND file_path LIKE '%\\_retry.json' ESCAPE '\\')
+SELECT b.file_path, b.modified_at, arg_min(r.r_path, (r.r_at, r.r_path)) AS retry_file,
+       min(r.r_at) AS retried_at, count(r.r_path) > 0 AS resolved
+FROM bad b LEFT JOIN retry r ON b.stem = r.r_stem AND r.r_at > b.modified_at
+GROUP BY b.file_path, b.modified_at
+"""
