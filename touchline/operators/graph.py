@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from touchline.workspace import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
+# Safety stop: the iteration needs O(log^2 n) rounds in the worst case, a few dozen in practice.
+MAX_ROUNDS = 1000
 
 
 def lineup_star_edges(starters: DataFrame) -> tuple[DataFrame, DataFrame]:
