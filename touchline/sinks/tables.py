@@ -8,7 +8,9 @@ version, a failed run leaves the previous version in place, and a merge can read
 the current version while writing the next.
 
 Tables given an explicit location by the caller (:func:`save_at_location`) are
-written in place at that location, as users of external tables expect.
+external tables whose versions are folders under that location; dropping the
+table keeps its files.  Nothing here deletes files: earlier versions stay until
+an operator removes them.
 """
 
 from __future__ import annotations
