@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.workspace import default_parallelism, partition_count
+
 BOM = "\ufeff"
 
 # Duplicate keys inside one object keep the last value instead of failing the parse.
@@ -33,8 +35,9 @@ def spread(files: DataFrame, key: str = "file_path") -> DataFrame:
     as one large row group would otherwise be parsed by a single task.  Large
     inputs already arrive in many partitions and are left as they are.
     """
-    target = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < target:
+    target = default_parallelism(files.sparkSession)
+    current = partition_count(files)
+    if target is not None and current is not None and current < target:
         return files.repartition(target, key)
     return files
 

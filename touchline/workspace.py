@@ -17,7 +17,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DATABASE_SETTING = "spark.touchline.database"
 
@@ -45,9 +45,31 @@ def checkpoint_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/_checkpoints"
 
 
+def partition_count(df: DataFrame) -> int | None:
+    """Number of partitions of ``df``'s plan, or None where the session cannot tell
+    (sessions without RDD access, such as Spark Connect clients)."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
+def default_parallelism(spark: SparkSession) -> int | None:
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: set the context's folder only if unset."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint`` usable: set the context's folder only if unset.
+
+    Sessions without a local SparkContext (Spark Connect) use the server's setting.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
