@@ -91,7 +91,7 @@ class Workspace:
         """
         database = spark.conf.get(DATABASE_SETTING, None)
         if not database:
-            app = _clean(spark.sparkContext.applicationId)
+            app = _clean(spark.conf.get("spark.app.id", None) or spark.sparkContext.applicationId)
             database = f"touchline_{app}" + (f"_{_clean(scope)}" if scope else "")
             if source:
                 database += "_" + hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
