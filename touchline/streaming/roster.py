@@ -78,7 +78,8 @@ def start_hourly_event_counts(ws: Workspace, root: str, max_files_per_trigger: i
 
     Spark advances the watermark once per micro-batch, so rows dropped as late
     depend on how arrivals are split into batches; windows are emitted to
-    ``roster_hourly_events`` once the watermark passes their end.  The
+    ``roster_hourly_events`` once the watermark passes their end, keyed by
+    window start so a replayed batch adds nothing twice.  The
     per-arrival definition is computed exactly by :func:`hourly_events_exact`.
     """
     stream = landing_stream(ws.spark, root, "player_info", max_files_per_trigger)
@@ -90,7 +91,9 @@ def start_hourly_event_counts(ws: Workspace, root: str, max_files_per_trigger: i
     )
     return (
         counts.writeStream.outputMode("append")
-        .foreachBatch(lambda df, bid: tables.append(ws, df, "roster_hourly_events"))
+        .foreachBatch(
+            lambda df, bid: tables.upsert(ws, df, "roster_hourly_events", "window_start", ["window_end"], tag=f"b{bid}")
+        )
         .option("checkpointLocation", ws.stream_checkpoint("hourly_events"))
         .trigger(availableNow=True)
         .start()
