@@ -116,7 +116,7 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
     same tables.  A failing run logs status 'failed' and re-raises.
     """
     try:
-        tables.require_rows({"player_info": player_info, "match_files": match_files})
+        tables.require_nonempty({"player_info": player_info, "match_files": match_files})
         roster = tables.publish(ws, current_roster(player_info), "players_only")
         current = match_plans.load_matches(ws, match_files)
         starters = tables.publish(ws, lineups.flatten_starters(current), "all_starting_players")

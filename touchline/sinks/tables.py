@@ -156,6 +156,13 @@ def describe_columns(spark: SparkSession, table: str) -> DataFrame:
     return spark.createDataFrame(rows, "ordinal INT, col_name STRING, data_type STRING, comment STRING")
 
 
+def require_nonempty(inputs: dict[str, DataFrame]) -> None:
+    """Raise :class:`EmptyInputError` naming every input with no rows (reads at most one row each)."""
+    empty = [name for name, df in inputs.items() if df.isEmpty()]
+    if empty:
+        raise EmptyInputError(f"input table(s) with no rows: {', '.join(empty)}; nothing was written")
+
+
 def require_rows(inputs: dict[str, DataFrame]) -> DataFrame:
     """Row counts of the inputs; raise :class:`EmptyInputError` naming any empty one.
 
