@@ -10,8 +10,8 @@ from touchline.operators.watermark import windowed_counts_with_late
 from touchline.plans.roster import RECORD_COLUMNS, record_order, stream_positions, typed_roster
 from touchline.sinks import tables
 from touchline.sources import landing
-from touchline.streaming.sources import landing_stream
-from touchline.workspace import Workspace
+from touchline.streaming.sources import landing_stream, start_with_state_partitions
+from touchline.workspace import Workspace, default_parallelism
 
 
 def apply_latest_records(ws: Workspace, latest: DataFrame, batch_id: int) -> None:
@@ -25,7 +25,13 @@ def apply_latest_records(ws: Workspace, latest: DataFrame, batch_id: int) -> Non
     tables.replace_keys(ws, rows, "players_only", "_c0", latest.select("_c0"), tag=f"b{batch_id}")
 
 
-def start_roster_upsert(ws: Workspace, root: str, max_files_per_trigger: int | None = None, available_now: bool = True):
+def start_roster_upsert(
+    ws: Workspace,
+    root: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+    state_partitions: int | None = None,
+):
     """Start the streaming roster upsert; returns the StreamingQuery.
 
     A streaming aggregation keeps the latest record per ``_c0`` in the state
@@ -40,10 +46,12 @@ def start_roster_upsert(ws: Workspace, root: str, max_files_per_trigger: int | N
         .option("checkpointLocation", ws.stream_checkpoint("roster_upsert"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, ws.spark, state_partitions or default_parallelism(ws.spark))
 
 
-def start_partition_high_water(ws: Workspace, root: str, max_files_per_trigger: int | None = None):
+def start_partition_high_water(
+    ws: Workspace, root: str, max_files_per_trigger: int | None = None, state_partitions: int | None = None
+):
     """Per stream partition rows read and latest times, kept in ``stream_partition_positions``.
 
     A streaming aggregation: counts and maxima are partial-aggregated per task and
@@ -51,13 +59,13 @@ def start_partition_high_water(ws: Workspace, root: str, max_files_per_trigger:
     """
     stream = landing_stream(ws.spark, root, "player_info", max_files_per_trigger)
     positions = stream_positions(stream)
-    return (
+    writer = (
         positions.writeStream.outputMode("complete")
         .foreachBatch(lambda df, bid: tables.publish(ws, df, "stream_partition_positions", tag=f"b{bid}"))
         .option("checkpointLocation", ws.stream_checkpoint("partition_high_water"))
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_state_partitions(writer, ws.spark, state_partitions or default_parallelism(ws.spark))
 
 
 def stream_roster_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -73,7 +81,9 @@ def stream_partition_high_water(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(ws.table("stream_partition_positions"))
 
 
-def start_hourly_event_counts(ws: Workspace, root: str, max_files_per_trigger: int | None = None):
+def start_hourly_event_counts(
+    ws: Workspace, root: str, max_files_per_trigger: int | None = None, state_partitions: int | None = None
+):
     """Streaming hourly counts of roster events with a two-hour watermark, append mode.
 
     Spark advances the watermark once per micro-batch, so rows dropped as late
@@ -89,15 +99,15 @@ def start_hourly_event_counts(ws: Workspace, root: str, max_files_per_trigger: i
         .agg(F.count(F.lit(1)).alias("events"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
     )
-    return (
+    writer = (
         counts.writeStream.outputMode("append")
         .foreachBatch(
             lambda df, bid: tables.upsert(ws, df, "roster_hourly_events", "window_start", ["window_end"], tag=f"b{bid}")
         )
         .option("checkpointLocation", ws.stream_checkpoint("hourly_events"))
         .trigger(availableNow=True)
-        .start()
     )
+    return start_with_state_partitions(writer, ws.spark, state_partitions or default_parallelism(ws.spark))
 
 
 def hourly_events_exact(records: DataFrame) -> DataFrame:

@@ -20,3 +20,21 @@ def landing_stream(spark: SparkSession, root: str, name: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
+
+
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a stateful streaming query with ``state_partitions`` state store partitions.
+
+    Spark fixes a stateful query's partition count from ``spark.sql.shuffle.partitions``
+    when the query first starts (later restarts keep it).  The query copies the
+    session settings at start, so the setting is changed only for the call.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
