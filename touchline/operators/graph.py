@@ -77,10 +77,14 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return multi_parent.unionByName(chained).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``player_name``, ``component`` (smallest name of its component), ``component_size``."""
-    ensure_checkpoint_dir(nodes.sparkSession)
-    nodes = nodes.checkpoint(eager=True)
+def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Link every node that has an edge straight to the smallest node of its component.
+
+    ``edges`` has columns ``u`` and ``v`` of any orderable type; their direction does
+    not matter and loops are ignored.  The result has one row (``u``, ``v``) for each
+    node that is not the smallest of its component.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
     current = edges.where(F.col("u") != F.col("v")).select(
         F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")
     ).distinct().checkpoint(eager=True)
@@ -88,9 +92,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         # A round leaves a converged graph unchanged, so the first check comes after it.
         current = _small_star(_large_star(current)).checkpoint(eager=True)
         if _is_star_forest(current):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+            return current
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """``player_name``, ``component`` (smallest name of its component), ``component_size``."""
+    current = star_forest(edges, max_rounds)
     labelled = nodes.join(current, nodes["player_name"] == current["u"], "left").select(
         "player_name", F.coalesce(F.col("v"), F.col("player_name")).alias("component")
     )
