@@ -99,14 +99,18 @@ def fit(documents: DataFrame, labels: DataFrame, label: Column, sample: int = SA
     return np.frombuffer(model[0], dtype=np.float32) if model else np.zeros((1 << FEATURE_BITS) + 1, np.float32)
 
 
+def _scores(rows: pa.RecordBatch, data: np.ndarray, bounds: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    numbers, owners = features(data, bounds)
+    counts = np.bincount(owners, minlength=rows.num_rows)
+    sums = np.bincount(owners, weights=weights[numbers], minlength=rows.num_rows)
+    logits = sums * SCALE / np.maximum(counts, 1) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
+
+
 def _score_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for rows, data, bounds in slices(batches, "text"):
-        numbers, owners = features(data, bounds)
-        counts = np.bincount(owners, minlength=rows.num_rows)
-        sums = np.bincount(owners, weights=weights[numbers], minlength=rows.num_rows)
-        logits = sums * SCALE / np.maximum(counts, 1) + weights[-1]
-        scores = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
-        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])
+        scores = pa.array(_scores(rows, data, bounds, weights))
+        yield pa.RecordBatch.from_arrays([rows.column("doc_id"), scores], names=["doc_id", "score"])
 
 
 def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -117,3 +121,15 @@ def score(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     rows = documents.select("doc_id", ended(F.col("text")).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(partial(_score_batches, weights=weights), f"doc_id {id_type}, score double")
+
+
+def _accept_batches(batches: Iterator[pa.RecordBatch], weights: np.ndarray, least: float) -> Iterator[pa.RecordBatch]:
+    for rows, data, bounds in slices(batches, "scored_text"):
+        accepted = rows.filter(pa.array(_scores(rows, data, bounds, weights) >= least))
+        yield accepted.select([name for name in rows.schema.names if name != "scored_text"])
+
+
+def accepted(documents: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """The documents whose texts score ``least`` or more, with all their columns."""
+    rows = documents.withColumn("scored_text", ended(F.col("text")))
+    return rows.mapInArrow(partial(_accept_batches, weights=weights, least=least), documents.schema)

@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import length_buckets, quality_classifier, rule_ledger, simhash, source_mix, token_counts
+from touchline.llm import (
+    length_buckets,
+    quality_classifier,
+    repeated_passages,
+    rule_ledger,
+    scaled_sketch,
+    simhash,
+    source_mix,
+    style_tree,
+    token_counts,
+)
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 GOOD_SCORE = 0.3
@@ -53,6 +63,27 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of every document repeats earlier passages, and a digest of what is left."""
+    return repeated_passages.without_repeats(_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return style_tree.main_text(_table(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, and how alike they are."""
+    return scaled_sketch.compare_with_edits(_table(spark, sf_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Batches of padded sequences made from all documents."""
     return length_buckets.pack(_table(spark, sf_dir, "documents"))
