@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm import (
     length_buckets,
+    near_passages,
     quality_classifier,
     repeated_passages,
     rule_ledger,
@@ -89,6 +90,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return length_buckets.pack(_table(spark, sf_dir, "documents"))
 
 
+def near_duplicate_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages that nearly repeat a passage of an earlier document."""
+    return near_passages.near_duplicate_passages(_table(spark, sf_dir, "documents"))
+
+
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of every document."""
     return rule_ledger.judge(_table(spark, sf_dir, "documents")).select(
