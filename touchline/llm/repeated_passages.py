@@ -25,7 +25,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +144,11 @@ _PIECES = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("start", p
 _PLACES = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("windows", pa.int32())])
 
 
+def _unpacked(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and number of windows, kept together in one number."""
+    return places >> 32, places & 0xFFFFFFFF
+
+
 def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The texts of the runs listed with each document."""
     for rows, data, bounds in slices(batches, "text"):
@@ -151,8 +156,8 @@ def _piece_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         out = []
         for doc, base, runs in zip(rows.column("doc_id").to_pylist(), bounds, rows.column("runs").to_pylist()):
             for run in runs:
-                start = run["start"]
-                piece = raw[base + start : base + start + run["windows"] + LENGTH - 1]
+                start, windows = _unpacked(run["place"])
+                piece = raw[base + start : base + start + windows + LENGTH - 1]
                 out.append((run["anchor"], doc, start, piece))
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), _PIECES)], schema=_PIECES)
 
@@ -163,8 +168,7 @@ def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         hashes = SpanHashes(data)
         runs = rows.column("runs")
         owner = np.repeat(np.arange(rows.num_rows), pc.list_value_length(runs).to_numpy(zero_copy_only=False))
-        listed = runs.flatten()
-        start, windows = (listed.field(n).to_numpy(zero_copy_only=False).astype(np.int64) for n in ("start", "windows"))
+        start, windows = _unpacked(runs.flatten().field("place").to_numpy(zero_copy_only=False))
         owner = np.repeat(owner, windows)
         start = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
         place = bounds[owner] + start
@@ -229,21 +233,23 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace ``text`` and ``found`` by what is left of the text and how it was cut."""
+    """Replace ``text`` and the repeated places by what is left of the text and how it was cut."""
     for rows, data, bounds in slices(batches, "text"):
         sizes, cuts, kept = [], [], []
-        for a, b, spans in zip(bounds[:-1], bounds[1:], rows.column("found").to_pylist()):
+        found = zip(rows.column("settled").to_pylist(), rows.column("sorted").to_pylist())
+        for a, b, (settled, by_suffix) in zip(bounds[:-1], bounds[1:], found):
             text = data[a:b]
             removed = np.zeros(len(text), dtype=bool)
-            if spans:
+            if settled or by_suffix:
+                start, windows = _unpacked(np.array((settled or []) + (by_suffix or []), dtype=np.int64))
                 change = np.zeros(len(text) + 1, dtype=np.int64)
-                np.add.at(change, [s["start"] for s in spans], 1)
-                np.add.at(change, [s["start"] + s["windows"] + LENGTH - 1 for s in spans], -1)
+                np.add.at(change, start, 1)
+                np.add.at(change, start + windows + LENGTH - 1, -1)
                 removed = np.cumsum(change[:-1]) > 0
             sizes.append(len(text))
             cuts.append(int(np.count_nonzero(np.diff(removed, prepend=False) & removed)))
             kept.append(text[~removed].tobytes())
-        others = [(name, rows.column(name)) for name in rows.schema.names if name not in ("text", "found")]
+        others = [(name, rows.column(name)) for name in rows.schema.names if name not in ("text", "settled", "sorted")]
         names = [name for name, _ in others] + ["n_bytes", "n_spans", "kept"]
         arrays = [array for _, array in others]
         arrays += [pa.array(sizes, pa.int64()), pa.array(cuts, pa.int64()), pa.array(kept, pa.binary())]
@@ -255,10 +261,8 @@ def _sifted(runs: DataFrame) -> DataFrame:
     return ordered.mapInArrow(_sift_batches, _RUN_TYPES)
 
 
-def _with_texts(texts: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each document that has any of ``runs``, with the list of them."""
-    listed = runs.groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
-    return texts.join(listed, "doc_id").select("doc_id", "text", "runs")
+def _packed_place() -> Column:
+    return F.shiftleft(F.col("start").cast("long"), 32).bitwiseOR(F.col("windows").cast("long"))
 
 
 def without_repeats(
@@ -271,29 +275,46 @@ def without_repeats(
     (maximal removed runs) and ``kept`` (the remaining bytes), after the columns named in
     ``others``.
 
-    Null texts are empty.  Ids must tell documents apart; repeated rows count as one document
+    Null texts are empty.  Ids are 64-bit integers that tell documents apart; repeated rows count as one document
     and come back each.  Rows without an id are neither searched nor cut.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    sifted = _sifted(texts.where("doc_id IS NOT NULL").mapInArrow(_run_batches, _RUN_TYPES)).checkpoint(eager=True)
-    unsettled = sifted.where("NOT repeated").select("anchor", "doc_id", "start", "windows")
-    sizes = unsettled.groupBy("anchor").count().where(F.col("count") > largest_group)
-    large = sizes.select("anchor").checkpoint(eager=True)
-    found = sifted.where("repeated")
+    whole = documents.select("doc_id", *others, F.coalesce("text", F.lit("")).alias("text"))
+    # Both joins below take the texts from this one frame, so Spark moves them once.
+    texts = whole.where("doc_id IS NOT NULL")
+    sifted = _sifted(texts.select("doc_id", "text").mapInArrow(_run_batches, _RUN_TYPES))
+    # One row for each document from here on; its lists are no longer than its text.
+    listed = sifted.groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("repeated"), _packed_place())).alias("settled"),
+        F.collect_list(F.when(~F.col("repeated"), F.struct("anchor", _packed_place().alias("place")))).alias("runs"),
+    ).checkpoint(eager=True)
+    unsettled = listed.where(F.size("runs") > 0).select("doc_id", "runs")
+    sizes = unsettled.select(F.explode("runs.anchor").alias("anchor")).groupBy("anchor").count()
+    large = sizes.where(F.col("count") > largest_group).select("anchor").checkpoint(eager=True)
+    from_windows = None
     if not large.isEmpty():
-        windows = _with_texts(texts, unsettled.join(large, "anchor", "left_semi")).mapInArrow(_window_batches, _RUN_TYPES)
-        found = found.unionByName(_sifted(windows).where("repeated"))
-        unsettled = unsettled.join(large, "anchor", "left_anti")
-    pieces = _with_texts(texts, unsettled).mapInArrow(
+        runs = unsettled.select("doc_id", F.inline("runs"))
+        one_by_one = runs.join(large, "anchor", "left_semi").groupBy("doc_id").agg(
+            F.collect_list(F.struct("anchor", "place")).alias("runs")
+        )
+        from_windows = _sifted(texts.join(one_by_one, "doc_id").mapInArrow(_window_batches, _RUN_TYPES)).where("repeated")
+        unsettled = runs.join(large, "anchor", "left_anti").groupBy("doc_id").agg(
+            F.collect_list(F.struct("anchor", "place")).alias("runs")
+        )
+    pieces = texts.join(unsettled, "doc_id").mapInArrow(
         _piece_batches, "anchor long, doc_id long, start int, piece binary"
     )
-    partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    found = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _suffix_batches, "doc_id long, start int, windows int"
     )
-    found = found.select("doc_id", "start", "windows").unionByName(partly)
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("found"))
-    whole = documents.select(F.col("doc_id").cast("long"), *others, F.coalesce("text", F.lit("")).alias("text"))
+    if from_windows is not None:
+        found = found.unionByName(from_windows.select("doc_id", "start", "windows"))
+    found = found.groupBy("doc_id").agg(F.collect_list(_packed_place()).alias("sorted"))
     schema = T.StructType([f for f in whole.schema if f.name != "text"])
     schema = schema.add("n_bytes", "long").add("n_spans", "long").add("kept", "binary")
-    return whole.join(spans, "doc_id", "left").mapInArrow(_cut_batches, schema)
+    searched = texts.join(listed.select("doc_id", "settled"), "doc_id", "left").join(found, "doc_id", "left")
+    places = "array<bigint>"
+    unsearched = whole.where("doc_id IS NULL").withColumns(
+        {"settled": F.lit(None).cast(places), "sorted": F.lit(None).cast(places)}
+    )
+    return searched.unionByName(unsearched).mapInArrow(_cut_batches, schema)
