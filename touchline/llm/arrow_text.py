@@ -106,7 +106,7 @@ def shingle_hashes(words: np.ndarray, owners: np.ndarray, width: int) -> tuple[n
     kept = place <= np.repeat(np.maximum(counts - width, 0), counts)
     total = np.zeros(len(words), dtype=np.uint64)
     for k in range(width):
-        reach = len(words) - k
+        reach = max(len(words) - k, 0)
         same = owners[k:] == owners[:reach]
         total[:reach] = total[:reach] * np.uint64(_BASE) + np.where(same, words[k:], np.uint64(0))
     return mixed(total[kept]), owners[kept]

@@ -22,13 +22,13 @@ SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 8
 
 # Bit positions follow this order.  Append new rules; never reorder, or stored ledgers change their meaning.
-RULES: dict[str, Column] = {
-    "few_words": F.expr("n_words < 20"),
-    "repeated_words": F.expr("100 * n_repeat_words > 30 * n_words"),
-    "symbols": F.expr("10 * n_symbols > 3 * n_words"),
-    "repeated_lines": F.expr("10 * n_dup_lines > 3 * n_lines"),
-    "word_length": F.expr("word_chars < 2 * n_words OR word_chars > 20 * n_words"),
-    "shouting": F.expr("10 * n_exclamations > 3 * n_words"),
+RULES: dict[str, str] = {
+    "few_words": "n_words < 20",
+    "repeated_words": "100 * n_repeat_words > 30 * n_words",
+    "symbols": "10 * n_symbols > 3 * n_words",
+    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "word_length": "word_chars < 2 * n_words OR word_chars > 20 * n_words",
+    "shouting": "10 * n_exclamations > 3 * n_words",
 }
 
 BASE_POLICY = ("few_words", "repeated_words")
@@ -117,7 +117,7 @@ def policy_mask(rules: Iterable[str]) -> int:
 
 def ledger(measured: DataFrame) -> DataFrame:
     """Add ``failures``: bit i is set where the document fails the i-th rule of ``RULES``."""
-    bits = [F.when(rule, F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
+    bits = [F.when(F.expr(rule), F.lit(1 << i)).otherwise(F.lit(0)) for i, rule in enumerate(RULES.values())]
     return measured.withColumn("failures", reduce(lambda a, b: a.bitwiseOR(b), bits).cast("long"))
 
 
