@@ -22,17 +22,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.workspace import ensure_checkpoint_dir, partition_count
+from touchline.workspace import ensure_checkpoint_dir
 
 _LOCAL_BITS = 33
-# Per-partition tables up to this many rows are broadcast; they have one row per partition.
-MAX_BROADCAST_PARTITIONS = 200_000
-
-
-def small_per_partition(df: DataFrame, partitions: int | None) -> DataFrame:
-    """Broadcast a table with one row per partition when the partition count is known
-    and small enough; otherwise leave the join strategy to adaptive execution."""
-    return F.broadcast(df) if partitions is not None and partitions <= MAX_BROADCAST_PARTITIONS else df
 
 
 def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -48,8 +40,7 @@ def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    parts = partition_count(tagged)
-    positioned = tagged.join(small_per_partition(offsets, parts), "__part")
+    positioned = tagged.join(offsets, "__part")
     return positioned.withColumn("__pos", F.col("__offset") + F.col("__local")).drop("__offset", "__local", "__id")
 
 
@@ -60,13 +51,12 @@ def previous_within_key(
     ``key`` in ``order``, NULL for a key's first row) and ``seq`` (1-based place of
     the row within its key), and ``has_prev``."""
     positioned = global_positions(df, [F.col(key).asc(), *order])
-    parts = partition_count(positioned)
     row = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in carried])
     in_part = Window.partitionBy("__part").orderBy("__pos")
     with_local = positioned.withColumn("__prev", F.lag(row).over(in_part))
     last_rows = positioned.groupBy("__part").agg(F.max_by(row, F.col("__pos")).alias("__last"))
     carry = last_rows.select("__part", F.lag("__last").over(Window.orderBy("__part")).alias("__carry"))
-    joined = with_local.join(small_per_partition(carry, parts), "__part")
+    joined = with_local.join(carry, "__part")
     prev = F.coalesce(F.col("__prev"), F.col("__carry"))
     same = prev["k"] == F.col(key)
     out = joined.select(

@@ -17,8 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.operators.sequence import global_positions, small_per_partition
-from touchline.workspace import partition_count
+from touchline.operators.sequence import global_positions
 
 
 def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col: str) -> DataFrame:
@@ -30,7 +29,7 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col
     carried = part_max.select("__part", F.max("__pmax").over(earlier_parts).alias("__carry"))
     within = Window.partitionBy("__part").orderBy("__pos").rowsBetween(Window.unboundedPreceding, -1)
     local = positioned.withColumn("__local", F.max(value_col).over(within))
-    joined = local.join(small_per_partition(carried, partition_count(positioned)), "__part")
+    joined = local.join(carried, "__part")
     return joined.select(*df.columns, F.greatest("__carry", "__local").alias(out_col))
 
 

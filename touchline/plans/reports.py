@@ -41,9 +41,9 @@ def roster_left_join_games(roster: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def players_never_started(roster: DataFrame, starters: DataFrame) -> DataFrame:
-    """Roster rows whose name is NULL or never appears in a lineup."""
-    started = starters.where(F.col("player_name").isNotNull()).select("player_name")
+def players_never_started(roster: DataFrame, counts: DataFrame) -> DataFrame:
+    """Roster rows whose name is NULL or never appears in a lineup; ``counts`` has one row a name."""
+    started = counts.where(F.col("player_name").isNotNull()).select("player_name")
     return roster.join(started, "player_name", "left_anti").select(*ROSTER_COLUMNS)
 
 
@@ -68,7 +68,7 @@ def most_played(roster: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
 def most_played_with_ties(roster: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
     """Rostered names whose competition rank is at most k (ties at the cut kept)."""
     rostered = counts.join(roster.select("player_name"), "player_name", "left_semi")
-    ranked = ranking.rank_at_most(rostered, [F.col("played_games").desc()], k, "play_rank")
+    ranked = ranking.competition_rank(rostered, "played_games", "play_rank").where(F.col("play_rank") <= k)
     return ranked.select("player_name", "played_games", F.col("play_rank").cast("int"))
 
 
@@ -183,8 +183,8 @@ def roster_left_join_games_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def players_never_started_job(spark: SparkSession, root: str) -> DataFrame:
-    roster, starters, _ = _inputs(spark, root)
-    return players_never_started(roster, starters)
+    roster, _, counts = _inputs(spark, root)
+    return players_never_started(roster, counts)
 
 
 def unrostered_starters_job(spark: SparkSession, root: str) -> DataFrame:
@@ -241,8 +241,8 @@ def team_roster_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def team_starter_ranking(spark: SparkSession, root: str) -> DataFrame:
     """Teams ranked by how many of their roster rows started at least once."""
-    roster, starters, _ = _inputs(spark, root)
-    started = starters.where(F.col("player_name").isNotNull()).select("player_name")
+    roster, _, counts = _inputs(spark, root)
+    started = counts.where(F.col("player_name").isNotNull()).select("player_name")
     return team_ranking(roster.join(started, "player_name", "left_semi"))
 
 

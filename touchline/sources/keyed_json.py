@@ -8,8 +8,8 @@ number of keys, and each file is parsed once.
 
 Validity is strict: after dropping one leading byte-order mark the whole text
 must be exactly one JSON object.  The parser accepts trailing text after the
-first value, so the text is wrapped in ``[ ... ]`` and the array must hold one
-element that is an object.  A key repeated inside one object keeps its last
+first value, so the text is wrapped in an array and followed by its own hash: only
+when the text is a single value does the hash come back as the second element.  A key repeated inside one object keeps its last
 value.
 """
 
@@ -20,26 +20,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.workspace import default_parallelism, partition_count
-
 BOM = "\ufeff"
 
+PARSE_PARTITIONS = "spark.touchline.parse.partitions"
+
 # Duplicate keys inside one object keep the last value instead of failing the parse.
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def spread(files: DataFrame, key: str = "file_path") -> DataFrame:
-    """Hash-distribute documents over the cluster when the scan gives too few partitions.
+    """Deal documents over as many partitions as the ``spark.touchline.parse.partitions`` setting says.
 
-    Parsing is CPU-bound and done one document per row; a landing table written
-    as one large row group would otherwise be parsed by a single task.  Large
-    inputs already arrive in many partitions and are left as they are.
+    Parsing is CPU-bound and done one document per row.  A landing table written as one large
+    row group is parsed by a single task unless this is set; tables with many row groups need
+    no such shuffle, and without the setting there is none.
     """
-    target = default_parallelism(files.sparkSession)
-    current = partition_count(files)
-    if target is not None and current is not None and current < target:
-        return files.repartition(target, key)
-    return files
+    partitions = files.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return files.repartition(int(partitions), key) if partitions else files
 
 
 def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
@@ -55,9 +52,10 @@ def parse_documents(files: DataFrame, body: str = "body") -> DataFrame:
     staged = files.withColumn("has_bom", has_bom).withColumn(
         "_text", F.when(has_bom, F.expr(f"substr(`{body}`, 2)")).otherwise(b)
     )
-    staged = staged.withColumn("_variant", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit("]"))))
+    own_hash = F.sha2(F.col("_text"), 256)
+    staged = staged.withColumn("_variant", F.try_parse_json(F.concat(F.lit("["), F.col("_text"), F.lit(',"'), own_hash, F.lit('"]'))))
     w = F.col("_variant")
-    single = F.try_variant_get(w, "$[1]", "variant").isNull()
+    single = F.coalesce(F.try_variant_get(w, "$[1]", "string") == own_hash, F.lit(False))
     # The one value is an object exactly when its first non-blank character opens one.
     is_object = F.substring(F.ltrim(F.col("_text"), F.lit(" \t\r\n")), 1, 1) == "{"
     valid = w.isNotNull() & single & is_object
@@ -93,22 +91,28 @@ def typed_entries(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFra
 
     Documents are read with a typed schema first (one streaming parse straight
     into arrays).  A field that is not an array becomes NULL on its own; a
-    document holding any value that is not an object is read instead through its
-    VARIANT map, which gives the same rows; so is a document with a repeated key,
-    whose last value counts.
+    document holding any value that is not an object, or a repeated key (whose last
+    value counts), is read value by value with the same reader, so an element's text
+    never depends on what else the file holds.
     """
     struct_type = ", ".join(f"`{f}`: array<string>" for f in fields)
     typed = F.from_json(F.col("_text"), f"map<string, struct<{struct_type}>>")
     others = [c for c in parsed.columns if not c.startswith("_") and c not in ("valid", "has_bom", "error", "n_keys")]
-    staged = parsed.select(*others, "valid", "_variant", F.when(F.col("valid"), typed).alias("__typed"))
+    staged = parsed.select(*others, "valid", "_text", F.when(F.col("valid"), typed).alias("__typed"))
     fast = F.transform(
         F.map_entries("__typed"),
         lambda e: F.struct(e["key"].alias(key), *[e["value"][f].alias(f) for f in fields]),
     )
-    slow = F.transform(
-        F.map_entries(document_map()),
-        lambda e: F.struct(e["key"].alias(key), *[string_array_field(e["value"], f).alias(f) for f in fields]),
+    texts = F.map_entries(F.from_json(F.col("_text"), "map<string, string>"))
+    last_of_key = F.filter(
+        texts, lambda e, i: ~F.exists(F.slice(texts, i + 2, F.size(texts)), lambda later: later["key"] == e["key"])
     )
+
+    def one_by_one(e: Column) -> Column:
+        value = F.when(F.ltrim(e["value"]).startswith("{"), F.from_json(e["value"], f"struct<{struct_type}>"))
+        return F.struct(e["key"].alias(key), *[value[f].alias(f) for f in fields])
+
+    slow = F.transform(last_of_key, one_by_one)
     keys = F.map_keys("__typed")
     typed_ok = F.col("__typed").isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
     entries = F.when(typed_ok, fast).otherwise(F.when(F.col("valid"), slow))

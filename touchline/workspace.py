@@ -45,15 +45,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return warehouse.rstrip("/") + "/_checkpoints"
 
 
-def partition_count(df: DataFrame) -> int | None:
-    """Number of partitions of ``df``'s plan, or None where the session cannot tell
-    (sessions without RDD access, such as Spark Connect clients)."""
-    try:
-        return df.rdd.getNumPartitions()
-    except Exception:
-        return None
-
-
 def default_parallelism(spark: SparkSession) -> int | None:
     try:
         return spark.sparkContext.defaultParallelism
