@@ -52,3 +52,10 @@ def test_sketch_bounds(spark):
     assert abs(top["hot"] - 3000) <= 0.001 * 12000
     qs = {r.q: r.v for r in approx_quantiles(df.select(F.length("player_name").alias("v")), "v", [0.5]).collect()}
     assert qs[0.5] in (3, 4, 5)
+
+
+def test_top_items_are_complete_when_counts_are_flat(spark):
+    names = spark.range(240_000).select(F.concat(F.lit("n"), F.col("id") % 80_000).alias("player_name"))
+    top = approx_top_items(names, "player_name", 20, "est").collect()
+    assert len({r.player_name for r in top}) == 20
+    assert all(abs(r.est - 3) <= 0.001 * 240_000 for r in top)

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 from touchline.plans.matches import match_records, validate_files
+from touchline.sources import keyed_json
 
 # Made-up match files for the test: BOM, CRLF, truncation, trailing text,
 # duplicate keys, dotted keys, non-array lineups, NULL elements and {}.
@@ -94,3 +95,19 @@ def test_quarantine_resolution_odd_cases(spark):
         "s/c_retry.json": (None, False),
         "s/d.json": (None, False),
     }
+
+
+def test_text_after_the_object_is_invalid(spark):
+    # Made-up damaged files.
+    bodies = ['{"1": {}}]', '{"1": {}}] junk', '{"1": {}},', '{"1": {}} {"2": {}}', '{"1": {}}, "x"', ' {"1": {}} ']
+    files = spark.createDataFrame(list(enumerate(bodies)), "n int, body string")
+    valid = {r.n: r.valid for r in keyed_json.parse_documents(files).collect()}
+    assert valid == {0: False, 1: False, 2: False, 3: False, 4: False, 5: True}
+
+
+def test_element_text_does_not_depend_on_neighbours(spark):
+    match = '"1": {"a": [1.0, "x", null, true]}'
+    files = spark.createDataFrame([(0, "{" + match + "}"), (1, "{" + match + ', "2": 5}')], "n int, body string")
+    entries = keyed_json.typed_entries(keyed_json.parse_documents(files).drop("body"), "key", ["a"])
+    rows = [r.a for r in entries.where("key = '1'").collect()]
+    assert len(rows) == 2 and rows[0] == rows[1]

@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 
 from compare import rows_of_spark
-from touchline.plans import appearances, roster
+from touchline.plans import appearances, matches, roster
 from touchline.sources import landing
 from touchline.streaming import lineups as lineup_stream
 from touchline.streaming import roster as roster_stream
@@ -48,6 +48,13 @@ def test_lineup_stream_equals_batch_and_replay_is_harmless(spark, data_dir, scra
     lineup_stream.process_batch(ws, last, 10_000)
     assert rows_of_spark(spark.table(ws.table("all_starting_players_agg_2"))) == rows_of_spark(counts)
 
+    # Batch jobs have filled the tables before, and a stream with a new checkpoint counts from 0.
+    shared = Workspace.open(spark, scope="lineup_shared_test")
+    matches.load_matches(shared, landing.match_files(spark, str(src)))
+    for batch_id in (0, 0):
+        lineup_stream.process_batch(shared, last, batch_id)
+        assert rows_of_spark(spark.table(shared.table("all_starting_players_agg_2"))) == rows_of_spark(counts)
+
 
 def test_hourly_counts_stream_emits_closed_windows(spark, data_dir, scratch):
     import datetime as dt

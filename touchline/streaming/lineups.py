@@ -1,110 +1,31 @@
 """Keeping matches, starters and appearance counts current as match files stream in.
 
-Per micro-batch:
-
-1. invalid files of the batch are recorded in ``match_files_quarantine``;
-2. the batch's newest version of each match is compared with ``matches``; the
-   versions that win (newer file, or a match not seen before) are the batch's
-   *changes*;
-3. the change plan -- changed versions, the starters they add and the count
-   deltas (entries added minus entries of the replaced versions) -- is written
-   to a folder named after the batch id;
-4. the plan is applied to ``all_starting_players`` and
-   ``all_starting_players_agg_2`` unless their current version already carries
-   this batch id, and to ``matches`` last.
-
-Because ``matches`` changes last, a batch run again after a failure finds the
-same changes (or none, when it had finished), and the batch tag keeps the
-starters and counts from being updated twice.
+Per micro-batch the newest version of each match is merged into ``matches`` and invalid files
+are recorded in ``match_files_quarantine``.  The starters and the counts are then derived from
+``matches`` as a whole.  Nothing depends on what earlier batches did or on their numbers, so
+the tables come out the same when batch jobs write them too, when the stream starts over with
+a new checkpoint, and when a batch runs again after a stop between any two writes.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from touchline.operators import lineups
-from touchline.plans.matches import MATCH_COLUMNS, current_matches, invalid_files, parse_files, records_of, validation_of
+from touchline.plans.matches import load_matches
 from touchline.sinks import tables
 from touchline.streaming.sources import landing_stream
-from touchline.workspace import Workspace, versioned_folder
+from touchline.workspace import Workspace
 
 STARTERS = "all_starting_players"
 COUNTS = "all_starting_players_agg_2"
-MATCHES = "matches"
-QUARANTINE = "match_files_quarantine"
-
-
-def _applied_batch(ws: Workspace, name: str) -> int:
-    loc = tables.location(ws, name)
-    found = re.search(r"_b(\d+)/?$", loc or "")
-    return int(found.group(1)) if found else -1
-
-
-def _changes(ws: Workspace, batch_current: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Winning versions of the batch and the stored versions they replace."""
-    if not ws.exists(MATCHES):
-        empty = batch_current.limit(0)
-        return batch_current, empty
-    stored = ws.spark.table(ws.table(MATCHES)).select(*MATCH_COLUMNS)
-    s = stored.select(*[F.col(c).alias(f"s_{c}") for c in MATCH_COLUMNS])
-    joined = batch_current.join(s, batch_current["match_id"] == s["s_match_id"], "left")
-    newer = F.struct("modified_at", "file_path") > F.struct("s_modified_at", "s_file_path")
-    wins = joined.where(F.col("s_match_id").isNull() | newer)
-    changed = wins.select(*MATCH_COLUMNS)
-    replaced = wins.where(F.col("s_match_id").isNotNull()).select(
-        *[F.col(f"s_{c}").alias(c) for c in MATCH_COLUMNS]
-    )
-    return changed, replaced
-
-
-def count_deltas(added: DataFrame, removed: DataFrame) -> DataFrame:
-    """Per name: entries added minus entries removed (NULL name is one group)."""
-    plus = added.select("player_name", F.lit(1).alias("d"))
-    minus = removed.select("player_name", F.lit(-1).alias("d"))
-    return plus.unionByName(minus).groupBy("player_name").agg(F.sum("d").cast("bigint").alias("delta"))
-
-
-def apply_count_deltas(counts: DataFrame, deltas: DataFrame) -> DataFrame:
-    """New counts: stored counts plus deltas; names at 0 disappear (NULL-safe on the name)."""
-    c = counts.select(F.col("player_name").alias("c_name"), "played_games")
-    joined = c.join(deltas, c["c_name"].eqNullSafe(deltas["player_name"]), "full_outer")
-    total = F.coalesce(F.col("played_games"), F.lit(0)) + F.coalesce(F.col("delta"), F.lit(0))
-    return joined.select(
-        F.when(F.col("c_name").isNotNull() | F.col("played_games").isNotNull(), F.col("c_name"))
-        .otherwise(F.col("player_name"))
-        .alias("player_name"),
-        total.cast("bigint").alias("played_games"),
-    ).where(F.col("played_games") > 0)
 
 
 def process_batch(ws: Workspace, files: DataFrame, batch_id: int) -> None:
-    spark = ws.spark
-    tag = f"b{batch_id}"
-    parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    tables.upsert(ws, invalid_files(validation_of(parsed)), QUARANTINE, "file_path", ["modified_at"])
-    batch_current = current_matches(records_of(parsed))
-    changed, replaced = _changes(ws, batch_current)
-    plan = versioned_folder(ws.path("_stream_plans", "lineups", tag))
-    changed.write.parquet(plan + "/changed")
-    added = lineups.flatten_starters(spark.read.parquet(plan + "/changed"))
-    count_deltas(added, lineups.flatten_starters(replaced)).write.parquet(plan + "/deltas")
-    parsed.unpersist()
-    changed = spark.read.parquet(plan + "/changed")
-    deltas = spark.read.parquet(plan + "/deltas")
-    if _applied_batch(ws, STARTERS) < batch_id:
-        tables.replace_keys(ws, lineups.flatten_starters(changed), STARTERS, "match_id", changed, tag=tag)
-    if _applied_batch(ws, COUNTS) < batch_id:
-        base = (
-            spark.table(ws.table(COUNTS))
-            if ws.exists(COUNTS)
-            else spark.createDataFrame([], "player_name STRING, played_games BIGINT")
-        )
-        tables.publish(ws, apply_count_deltas(base, deltas), COUNTS, tag=tag)
-    tables.upsert(ws, changed, MATCHES, "match_id", ["modified_at", "file_path"], tag=tag)
+    """Merge one batch of files; ``batch_id`` has no influence on the result."""
+    matches = load_matches(ws, files, quarantine="append")
+    starters = tables.publish(ws, lineups.flatten_starters(matches), STARTERS)
+    tables.publish(ws, lineups.appearance_counts(starters), COUNTS)
 
 
 def start_lineup_stream(ws: Workspace, root: str, max_files_per_trigger: int | None = None, available_now: bool = True):
