@@ -28,6 +28,7 @@ from touchline.llm.arrow_text import slices
 LEAST_PAGES = 4
 LEAST_IMPORTANCE = 0.2
 DECAY = 0.9
+SITE_SHARES = 64
 
 UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video"}
 FRAME = {"nav", "footer", "aside", "form", "menu", "button", "select", "textarea", "dialog"}
@@ -163,11 +164,13 @@ def branch_importance(nodes: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_layouts"),
         F.sum(F.col("count") * F.log("count")).alias("spread"),
     )
-    merged = contents.join(layouts, ["host", "branch"]).where(F.col("pages") >= LEAST_PAGES)
+    # Sums need no page count yet, so the contents of a large site are added up where they are.
     weight = F.col("chars") * F.col("n")
-    kept = F.greatest(F.lit(0.0), 1 - F.log("n") / pages)
-    scored = merged.groupBy("host", "branch", "pages", "n_layouts", "spread").agg(
-        (F.sum(weight * kept) / F.sum(weight)).alias("content")
+    sums = contents.groupBy("host", "branch").agg(
+        F.sum(weight).alias("weight"), F.sum(weight * F.log("n")).alias("entropy")
+    )
+    scored = layouts.where(F.col("pages") >= LEAST_PAGES).join(sums, ["host", "branch"]).withColumn(
+        "content", 1 - F.col("entropy") / F.col("weight") / pages
     )
     layout = (pages - F.col("spread") / F.col("pages")) / pages
     share = F.pow(F.lit(DECAY), F.col("n_layouts"))
@@ -201,7 +204,10 @@ def main_text(pages: DataFrame) -> DataFrame:
     frames = (
         branch_importance(nodes).where(F.col("importance") < LEAST_IMPORTANCE)
         .groupBy("host").agg(F.collect_list("branch").alias("frame"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SITE_SHARES - 1))))
     )
-    return rows.join(frames, "host", "left").select("page_id", "url", "html", "frame").mapInArrow(
+    # The pages of a site are dealt into shares, so that a large one is not a single task's work.
+    rows = rows.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SITE_SHARES)).cast("int"))
+    return rows.join(frames, ["host", "share"], "left").select("page_id", "url", "html", "frame").mapInArrow(
         _text_batches, "page_id long, url string, text string"
     )
