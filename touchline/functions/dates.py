@@ -29,3 +29,13 @@ def unreadable_birthday(col: Column, formats: tuple[str, ...] = BIRTHDAY_FORMATS
     """True when the text is present and non-blank but no layout reads it."""
     text = strip_blanks(col)
     return (F.length(text) > 0) & parse_birthday(col, formats).isNull()
+
+
+def iso_date(col: Column) -> Column:
+    """Text of exactly four, two and two digits (yyyy-MM-dd) to DATE; anything else gives NULL."""
+    return F.when(col.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), col.try_cast("date"))
+
+
+def utc_midnight(col: Column) -> Column:
+    """The instant at which a DATE begins in UTC, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(col) * F.lit(86400))

@@ -132,6 +132,29 @@ def team_changes(records: DataFrame) -> DataFrame:
     )
 
 
+HELD_COLUMNS = ["player_name", "team", "birthday", "position"]
+
+
+def roster_history(records: DataFrame) -> DataFrame:
+    """Each player's name, team, birthday and position with the period ``[valid_from, valid_to)`` they held.
+
+    Records take their place by enqueue time, however late they were processed.  A record that
+    restates the values in force opens no new period; the last period has no ``valid_to``.
+    """
+    instants = pick_per_key(
+        records.select(*RECORD_COLUMNS), ["_c0", "event_enqueued_utc_time"], record_order(), take="min"
+    )
+    rows = typed_roster(instants).withColumnRenamed("enqueued_at", "valid_from")
+    seen = previous_within_key(rows, "_c0", [F.col("valid_from").asc()], HELD_COLUMNS)
+    same = F.col("has_prev")
+    for c in HELD_COLUMNS:
+        same = same & F.col(f"prev_{c}").eqNullSafe(F.col(c))
+    starts = seen.where(~same).select("_c0", "valid_from", *HELD_COLUMNS)
+    # Read from the newest period back, the preceding row is the one that follows in time.
+    ends = previous_within_key(starts, "_c0", [F.col("valid_from").desc()], ["valid_from"])
+    return ends.select("_c0", "valid_from", F.col("prev_valid_from").alias("valid_to"), *HELD_COLUMNS)
+
+
 def quarantine_records(records: DataFrame) -> DataFrame:
     """Distinct records with no name or an unreadable birthday, one row per reason."""
     distinct = records.select(*RECORD_COLUMNS).distinct()
@@ -321,6 +344,10 @@ def roster_team_changes(spark: SparkSession, root: str) -> DataFrame:
     return team_changes(landing.player_info(spark, root))
 
 
+def roster_history_job(spark: SparkSession, root: str) -> DataFrame:
+    return roster_history(landing.player_info(spark, root))
+
+
 def stream_partition_positions(spark: SparkSession, root: str) -> DataFrame:
     return stream_positions(landing.player_info(spark, root))
 
@@ -370,6 +397,29 @@ SELECT _c0, CAST(seq AS INT) AS seq, player_name, old_team, team AS new_team, ev
 FROM s WHERE seq > 1 AND old_team IS DISTINCT FROM team
 """
 
+ROSTER_HISTORY_SQL = """
+WITH typed AS (
+  SELECT _c0, event_enqueued_utc_time AS valid_from, player_name, team,
+         CAST(COALESCE(TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d'),
+                       TRY_STRPTIME(TRIM(birthday), '%d/%m/%Y'),
+                       TRY_STRPTIME(TRIM(birthday), '%Y-%m-%d %H:%M:%S')) AS DATE) AS birthday,
+         position
+  FROM player_info
+  QUALIFY row_number() OVER (
+            PARTITION BY _c0, event_enqueued_utc_time
+            ORDER BY event_processed_utc_time DESC, player_name NULLS FIRST, team NULLS FIRST,
+                     birthday NULLS FIRST, position NULLS FIRST, partition_id NULLS FIRST) = 1),
+starts AS (
+  SELECT * FROM typed
+  WINDOW w AS (PARTITION BY _c0 ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1
+       OR lag(player_name) OVER w IS DISTINCT FROM player_name OR lag(team) OVER w IS DISTINCT FROM team
+       OR lag(birthday) OVER w IS DISTINCT FROM birthday OR lag(position) OVER w IS DISTINCT FROM position)
+SELECT _c0, valid_from, lead(valid_from) OVER (PARTITION BY _c0 ORDER BY valid_from) AS valid_to,
+       player_name, team, birthday, position
+FROM starts
+"""
+
 QUARANTINE_SQL = """
 WITH d AS (SELECT DISTINCT * FROM player_info)
 SELECT *, 'null_name' AS reason FROM d WHERE player_name IS NULL

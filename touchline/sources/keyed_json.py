@@ -15,7 +15,7 @@ value.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,7 +86,9 @@ def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") ->
     return exploded.where(F.col(key).isNotNull())
 
 
-def typed_entries(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+def typed_entries(
+    parsed: DataFrame, key: str, fields: Sequence[str], details: Callable[[Column], dict[str, Column]] | None = None
+) -> DataFrame:
     """One row per top-level key of each valid document, with ``fields`` as ARRAY<STRING>.
 
     Documents are read with a typed schema first (one streaming parse straight
@@ -94,11 +96,14 @@ def typed_entries(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFra
     document holding any value that is not an object, or a repeated key (whose last
     value counts), is read value by value with the same reader, so an element's text
     never depends on what else the file holds.
+
+    ``details`` adds columns made from each entry's VARIANT value.  Both readings of a document
+    are put in key order and paired, so the file is scanned once.
     """
     struct_type = ", ".join(f"`{f}`: array<string>" for f in fields)
     typed = F.from_json(F.col("_text"), f"map<string, struct<{struct_type}>>")
     others = [c for c in parsed.columns if not c.startswith("_") and c not in ("valid", "has_bom", "error", "n_keys")]
-    staged = parsed.select(*others, "valid", "_text", F.when(F.col("valid"), typed).alias("__typed"))
+    staged = parsed.select(*others, "valid", "_text", "_variant", F.when(F.col("valid"), typed).alias("__typed"))
     fast = F.transform(
         F.map_entries("__typed"),
         lambda e: F.struct(e["key"].alias(key), *[e["value"][f].alias(f) for f in fields]),
@@ -116,8 +121,35 @@ def typed_entries(parsed: DataFrame, key: str, fields: Sequence[str]) -> DataFra
     keys = F.map_keys("__typed")
     typed_ok = F.col("__typed").isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
     entries = F.when(typed_ok, fast).otherwise(F.when(F.col("valid"), slow))
+    columns = [key, *fields]
+    if details is not None:
+        added = list(details(F.col("_variant")))
+        columns += added
+        values = F.transform(
+            F.map_entries(document_map()),
+            lambda e: F.struct(e["key"].alias(key), *[c.alias(name) for name, c in details(e["value"]).items()]),
+        )
+        entries = F.zip_with(
+            F.array_sort(entries),
+            F.array_sort(values),
+            lambda e, v: F.struct(
+                *[e[c].alias(c) for c in (key, *fields)], *[F.when(e[key] == v[key], v[c]).alias(c) for c in added]
+            ),
+        )
     exploded = staged.select(*others, F.explode_outer(entries).alias("__e"))
-    return exploded.where(F.col("__e").isNotNull()).select(*others, *[F.col(f"__e.{c}").alias(c) for c in (key, *fields)])
+    return exploded.where(F.col("__e").isNotNull()).select(*others, *[F.col(f"__e.{c}").alias(c) for c in columns])
+
+
+def text_field(value: Column, field: str) -> Column:
+    """``value.field`` when it is a JSON string; anything else gives NULL."""
+    is_text = F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant")) == "STRING"
+    return F.when(is_text, F.try_variant_get(value, f"$.{field}", "string"))
+
+
+def integer_field(value: Column, field: str) -> Column:
+    """``value.field`` when it is a JSON number without fraction or exponent that fits 64 bits, else NULL."""
+    is_integer = F.schema_of_variant(F.try_variant_get(value, f"$.{field}", "variant")) == "BIGINT"
+    return F.when(is_integer, F.try_variant_get(value, f"$.{field}", "bigint"))
 
 
 def string_array_field(value: Column, field: str) -> Column:
