@@ -8,6 +8,8 @@ before it meets the roster.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -172,6 +174,33 @@ def top10_most_played(spark: SparkSession, root: str) -> DataFrame:
     return saved
 
 
+def lineup_tables_in_format(spark: SparkSession, root: str, fmt: str = "orc") -> DataFrame:
+    """Save the roster, starters, counts and top 10 tables in format ``fmt``; report format and rows of each.
+
+    A table that an earlier run saved in another format is replaced.
+    """
+    ws = Workspace.open(spark, scope="tables_in_format", source=root)
+    roster = tables.publish(ws, current_roster(landing.player_info(spark, root)), "players_only", fmt)
+    starters = tables.publish(ws, starters_from_files(landing.match_files(spark, root)), "all_starting_players", fmt)
+    counts = tables.publish(ws, lineups.appearance_counts(starters), "all_starting_players_agg_2", fmt)
+    top = tables.publish(ws, most_played(roster, counts, 10), "top10_most_played", fmt)
+    saved = {
+        "players_only": roster,
+        "all_starting_players": starters,
+        "all_starting_players_agg_2": counts,
+        "top10_most_played": top,
+    }
+    reports = [
+        rows.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(name).alias("table_name"),
+            F.lit(tables.table_format(spark, ws.table(name))).alias("table_format"),
+            "row_count",
+        )
+        for name, rows in saved.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def top10_with_ties(spark: SparkSession, root: str) -> DataFrame:
     roster, _, counts = _inputs(spark, root)
     return most_played_with_ties(roster, counts, 10)

@@ -33,21 +33,32 @@ class EmptyInputError(RuntimeError):
     """Raised when a job's input has no rows and the job must not write anything."""
 
 
+def table_format(spark: SparkSession, table: str) -> str:
+    """The format the catalog records for a table, in lower case."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Provider'")
+    return facts.first()["data_type"].lower()
+
+
+def _columns(schema: T.StructType) -> list[tuple[str, str]]:
+    """Names and types; stored columns are always nullable, so nullability says nothing."""
+    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+
+
 def _point_table(spark: SparkSession, table: str, schema: T.StructType, path: str, fmt: str) -> None:
     """Make ``table`` an external table over the files at ``path``.
 
-    An existing table with the same columns is repointed (one catalog update);
-    an external one with other columns is dropped first, which keeps its files.
-    A managed table with other columns is left alone: dropping it would delete
+    An existing table with the same columns and format is repointed (one catalog update);
+    another external one is dropped first, which keeps its files.
+    A managed table that differs is left alone: dropping it would delete
     files this run did not write.
     """
     if spark.catalog.tableExists(table):
-        if spark.table(table).schema == schema:
+        if _columns(spark.table(table).schema) == _columns(schema) and table_format(spark, table) == fmt.lower():
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             spark.catalog.refreshTable(table)
             return
         if spark.catalog.getTable(table).tableType == "MANAGED":
-            raise TableExistsError(f"managed table {table} has other columns; not replaced")
+            raise TableExistsError(f"managed table {table} has other columns or another format; not replaced")
         spark.sql(f"DROP TABLE {table}")
     spark.catalog.createTable(table, path=path, source=fmt, schema=schema)
 

@@ -115,6 +115,27 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """CSV with a header line in every file, all columns as exact text, named by the header.
+
+    Quotes inside a quoted value are doubled; an empty value is NULL without quotes and empty
+    text with them.  Files can be split among tasks unless values hold line breaks, which
+    need ``multi_line``.
+    """
+    return (
+        spark.read.option("header", "true")
+        .option("encoding", "UTF-8")
+        # Stands for a value left out; with the default, an empty string, empty text would be NULL too.
+        .option("nullValue", "\u0000")
+        .option("escape", '"')
+        .option("lineSep", "\n")
+        .option("multiLine", multi_line)
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
+
+
 def read_keyed_json_files(spark: SparkSession, path: str) -> DataFrame:
     """Keyed JSON files as (file_path, modified_at, body) rows, one row per file."""
     raw = spark.read.text(path, wholetext=True)
