@@ -8,14 +8,13 @@ greatest ``modified_at`` (then the greatest path) holds the current version.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import lineups
 from touchline.sinks import tables
 from touchline.sources import keyed_json, landing
-from touchline.workspace import Workspace
+from touchline.workspace import Workspace, stored_once
 
 MATCH_COLUMNS = ["match_id", "file_path", "modified_at", "team1_startings", "team2_startings"]
 PLACEHOLDER = "Unknown"
@@ -36,6 +35,12 @@ def records_of(parsed: DataFrame) -> DataFrame:
     )
 
 
+def stored_documents(files: DataFrame) -> DataFrame:
+    """Every file's validity and ``entries`` (its matches' lineups), parsed once and stored without the text."""
+    parsed = parse_files(files).drop("body")
+    return stored_once(keyed_json.with_entries(parsed, "match_id", lineups.LINEUP_FIELDS), "match_documents")
+
+
 def validate_files(files: DataFrame) -> DataFrame:
     """One row per file: has_bom, valid, n_matches and an error message for invalid text."""
     return validation_of(parse_files(files))
@@ -100,30 +105,23 @@ def schema_report(files: DataFrame) -> DataFrame:
     """Fields of the match objects with their JSON types and how many objects carry them.
 
     Array fields also report their element types as ``NAME[]``, counting the
-    objects with at least one element of that type.
+    objects with at least one element of that type.  Each object lists its own findings, so
+    one count over them is all that is shuffled.
     """
-    objects = keyed_json.keyed_records(parse_files(files).select("file_path", "valid", "_variant"), "match_id", "value")
-    fields = objects.select(
-        "file_path",
-        "match_id",
-        F.explode_outer(F.try_variant_get("value", "$", "map<string,variant>")).alias("field", "fvalue"),
-    ).where(F.col("field").isNotNull())
-    typed = fields.select("file_path", "match_id", "field", "fvalue", keyed_json.json_type(F.col("fvalue")).alias("json_type"))
-    top = typed.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("matches"))
-    elements = (
-        typed.where(F.col("json_type") == "array")
-        .select(
-            "file_path",
-            "match_id",
-            F.concat(F.col("field"), F.lit("[]")).alias("field"),
-            F.explode(F.try_variant_get("fvalue", "$", "array<variant>")).alias("element"),
+
+    def findings(field: F.Column) -> F.Column:
+        own = F.array(F.struct(field["key"].alias("field"), keyed_json.json_type(field["value"]).alias("json_type")))
+        elements = F.try_variant_get(field["value"], "$", "array<variant>")
+        within = F.transform(
+            F.array_distinct(F.transform(elements, keyed_json.json_type)),
+            lambda kind: F.struct(F.concat(field["key"], F.lit("[]")).alias("field"), kind.alias("json_type")),
         )
-        .select("file_path", "match_id", "field", keyed_json.json_type(F.col("element")).alias("json_type"))
-        .distinct()
-        .groupBy("field", "json_type")
-        .agg(F.count(F.lit(1)).alias("matches"))
-    )
-    return top.unionByName(elements)
+        return F.when(within.isNull(), own).otherwise(F.concat(own, within))
+
+    objects = keyed_json.keyed_records(parse_files(files).select("file_path", "valid", "_variant"), "match_id", "value")
+    fields = F.map_entries(F.try_variant_get("value", "$", "map<string,variant>"))
+    found = objects.select(F.inline(F.flatten(F.transform(fields, findings))))
+    return found.groupBy("field", "json_type").agg(F.count(F.lit(1)).alias("matches"))
 
 
 def quarantine_resolution(validation: DataFrame) -> DataFrame:
@@ -170,27 +168,23 @@ def file_listing(files: DataFrame) -> DataFrame:
 def load_matches(ws: Workspace, files: DataFrame, quarantine: str = "replace") -> DataFrame:
     """Quarantine invalid files and upsert the current version of every match into ``matches``.
 
-    Files are parsed once: the parsed documents are kept (memory, then disk) for
-    both the quarantine and the match rows, and released afterwards.  With
+    Files are parsed once, for both the quarantine and the match rows.  With
     ``quarantine='append'`` earlier quarantine rows are kept.
     """
-    parsed = parse_files(files).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        bad = invalid_files(validation_of(parsed))
-        if quarantine == "append":
-            tables.upsert(ws, bad, "match_files_quarantine", "file_path", ["modified_at"])
-        else:
-            tables.publish(ws, bad, "match_files_quarantine")
-        current = current_matches(records_of(parsed))
-        return tables.upsert(ws, current, "matches", "match_id", ["modified_at", "file_path"])
-    finally:
-        parsed.unpersist()
+    documents = stored_documents(files)
+    bad = invalid_files(documents)
+    if quarantine == "append":
+        tables.upsert(ws, bad, "match_files_quarantine", "file_path", ["modified_at"])
+    else:
+        tables.publish(ws, bad, "match_files_quarantine")
+    current = current_matches(keyed_json.entry_rows(documents))
+    return tables.upsert(ws, current, "matches", "match_id", ["modified_at", "file_path"])
 
 
 def match_files_validate(spark: SparkSession, root: str) -> DataFrame:
     """Validate every delivered file; the invalid ones go to ``match_files_quarantine``."""
     ws = Workspace.open(spark, source=root)
-    validation = validate_files(landing.match_files(spark, root))
+    validation = stored_once(validate_files(landing.match_files(spark, root)), "match_file_validity")
     tables.publish(ws, invalid_files(validation), "match_files_quarantine")
     return validation
 
@@ -218,7 +212,7 @@ def match_schema_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_resolution_job(spark: SparkSession, root: str) -> DataFrame:
-    return quarantine_resolution(validate_files(landing.match_files(spark, root)))
+    return quarantine_resolution(stored_once(validate_files(landing.match_files(spark, root)), "match_file_validity"))
 
 
 def match_file_listing(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from touchline.plans.matches import CURRENT_MATCHES_SQL
 from touchline.plans.roster import CURRENT_ROSTER_SQL, current_roster
 from touchline.sinks import tables
 from touchline.sources import landing
+from touchline.sources.keyed_json import entry_rows
 from touchline.workspace import Workspace
 
 LOG_COLUMNS = [f.name for f in landing.EXECUTION_LOGS_SCHEMA.fields]
@@ -207,11 +207,9 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
         old = files.where(F.col("modified_at") <= F.lit(mark))
         tables.publish(ws, match_plans.current_matches(match_plans.match_records(old)), "matches")
     new = files if mark is None else files.where(F.col("modified_at") > F.lit(mark))
-    parsed = match_plans.parse_files(new).persist(StorageLevel.MEMORY_AND_DISK)
-    bad = match_plans.invalid_files(match_plans.validation_of(parsed))
-    tables.upsert(ws, bad, "match_files_quarantine", "file_path", ["modified_at"])
-    increment = tables.publish(ws, match_plans.current_matches(match_plans.records_of(parsed)), "matches_increment")
-    parsed.unpersist()
+    documents = match_plans.stored_documents(new)
+    tables.upsert(ws, match_plans.invalid_files(documents), "match_files_quarantine", "file_path", ["modified_at"])
+    increment = tables.publish(ws, match_plans.current_matches(entry_rows(documents)), "matches_increment")
     tables.upsert(ws, increment, "matches", "match_id", ["modified_at", "file_path"])
     record_run(ws, LINEUP_JOB, started, "succeeded", landing.player_info(spark, root).select("event_enqueued_utc_time"))
     return increment

@@ -9,8 +9,8 @@ number of keys, and each file is parsed once.
 Validity is strict: after dropping one leading byte-order mark the whole text
 must be exactly one JSON object.  The parser accepts trailing text after the
 first value, so the text is wrapped in an array and followed by its own hash: only
-when the text is a single value does the hash come back as the second element.  A key repeated inside one object keeps its last
-value.
+when the text is a single value does the hash come back as the second element.  A key
+repeated inside one object keeps its last value.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ PARSE_PARTITIONS = "spark.touchline.parse.partitions"
 # Duplicate keys inside one object keep the last value instead of failing the parse.
 ALLOW_DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
+STATUS_COLUMNS = ("valid", "has_bom", "error", "n_keys")
+
 
 def spread(files: DataFrame, key: str = "file_path") -> DataFrame:
     """Deal documents over as many partitions as the ``spark.touchline.parse.partitions`` setting says.
@@ -73,6 +75,10 @@ def document_map() -> Column:
     return F.when(F.col("valid"), F.try_variant_get(F.col("_variant"), "$[0]", "map<string,variant>"))
 
 
+def _file_columns(parsed: DataFrame) -> list[str]:
+    return [c for c in parsed.columns if not c.startswith("_") and c not in (*STATUS_COLUMNS, "entries")]
+
+
 def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") -> DataFrame:
     """One row per top-level key of each valid document: ``key`` and its VARIANT ``value``.
 
@@ -81,15 +87,29 @@ def keyed_records(parsed: DataFrame, key: str = "key", value: str = "value") ->
     infers for a plain ``explode``, would be pushed below the parse (and below a
     repartition) and parse every document a second time in the scan task.
     """
-    others = [c for c in parsed.columns if not c.startswith("_") and c not in ("valid", "has_bom", "error", "n_keys")]
-    exploded = parsed.select(*others, F.explode_outer(document_map()).alias(key, value))
+    exploded = parsed.select(*_file_columns(parsed), F.explode_outer(document_map()).alias(key, value))
     return exploded.where(F.col(key).isNotNull())
 
 
 def typed_entries(
     parsed: DataFrame, key: str, fields: Sequence[str], details: Callable[[Column], dict[str, Column]] | None = None
 ) -> DataFrame:
-    """One row per top-level key of each valid document, with ``fields`` as ARRAY<STRING>.
+    """One row per top-level key of each valid document, with the columns of :func:`with_entries`."""
+    return entry_rows(with_entries(parsed, key, fields, details))
+
+
+def entry_rows(documents: DataFrame) -> DataFrame:
+    """One row per element of ``entries``; documents without any give none."""
+    exploded = documents.select(*_file_columns(documents), F.explode_outer("entries").alias("__e"))
+    return exploded.where(F.col("__e").isNotNull()).select(*_file_columns(documents), "__e.*")
+
+
+def with_entries(
+    parsed: DataFrame, key: str, fields: Sequence[str], details: Callable[[Column], dict[str, Column]] | None = None
+) -> DataFrame:
+    """Replace each document's text by ``entries``: its top-level keys, with ``fields`` as ARRAY<STRING>.
+
+    Invalid documents have NULL entries.
 
     Documents are read with a typed schema first (one streaming parse straight
     into arrays).  A field that is not an array becomes NULL on its own; a
@@ -102,8 +122,7 @@ def typed_entries(
     """
     struct_type = ", ".join(f"`{f}`: array<string>" for f in fields)
     typed = F.from_json(F.col("_text"), f"map<string, struct<{struct_type}>>")
-    others = [c for c in parsed.columns if not c.startswith("_") and c not in ("valid", "has_bom", "error", "n_keys")]
-    staged = parsed.select(*others, "valid", "_text", "_variant", F.when(F.col("valid"), typed).alias("__typed"))
+    staged = parsed.withColumn("__typed", F.when(F.col("valid"), typed))
     fast = F.transform(
         F.map_entries("__typed"),
         lambda e: F.struct(e["key"].alias(key), *[e["value"][f].alias(f) for f in fields]),
@@ -121,10 +140,8 @@ def typed_entries(
     keys = F.map_keys("__typed")
     typed_ok = F.col("__typed").isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
     entries = F.when(typed_ok, fast).otherwise(F.when(F.col("valid"), slow))
-    columns = [key, *fields]
     if details is not None:
         added = list(details(F.col("_variant")))
-        columns += added
         values = F.transform(
             F.map_entries(document_map()),
             lambda e: F.struct(e["key"].alias(key), *[c.alias(name) for name, c in details(e["value"]).items()]),
@@ -136,8 +153,7 @@ def typed_entries(
                 *[e[c].alias(c) for c in (key, *fields)], *[F.when(e[key] == v[key], v[c]).alias(c) for c in added]
             ),
         )
-    exploded = staged.select(*others, F.explode_outer(entries).alias("__e"))
-    return exploded.where(F.col("__e").isNotNull()).select(*others, *[F.col(f"__e.{c}").alias(c) for c in columns])
+    return staged.select(*[c for c in parsed.columns if not c.startswith("_")], entries.alias("entries"))
 
 
 def text_field(value: Column, field: str) -> Column:

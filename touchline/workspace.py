@@ -65,6 +65,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark) + "/rdd")
 
 
+def stored_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Several uses of the result then compute ``df`` once, read only the columns they need, and
+    survive the loss of executors.
+    """
+    path = versioned_folder(f"{checkpoint_root(df.sparkSession)}/{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Workspace:
     spark: SparkSession
