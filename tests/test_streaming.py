@@ -1,5 +1,9 @@
 """Streaming jobs over a landing folder split into several files, in several batches."""
 
+import datetime as dt
+import os
+from itertools import groupby, pairwise
+
 import pyarrow.parquet as pq
 
 from compare import rows_of_spark
@@ -56,31 +60,56 @@ def test_lineup_stream_equals_batch_and_replay_is_harmless(spark, data_dir, scra
         assert rows_of_spark(spark.table(shared.table("all_starting_players_agg_2"))) == rows_of_spark(counts)
 
 
-def test_hourly_counts_stream_emits_closed_windows(spark, data_dir, scratch):
-    import datetime as dt
+def expected_hours(records):
+    """Events and late rows per hour, row by row in order of processing time."""
+    hours, seen = {}, None
+    for _, together in groupby(sorted(records, key=lambda r: r[1]), key=lambda r: r[1]):
+        together = [event for event, _ in together]
+        for event in together:
+            late = seen is not None and event < seen - dt.timedelta(hours=2)
+            counts = hours.setdefault(event.replace(minute=0, second=0, microsecond=0), [0, 0])
+            counts[late] += 1
+        seen = max([*together, *([seen] if seen else [])])
+    return {hour: tuple(counts) for hour, counts in hours.items()}
 
-    from pyspark.sql import functions as F
 
-    src = data_dir / "sf0.01"
+def hours_of(df):
+    return {r.window_start: (r.events, r.late_dropped) for r in df.collect()}
+
+
+def test_hourly_stream_counts_alike_however_it_is_cut(spark, data_dir, scratch):
+    records = pq.read_table(data_dir / "sf0.001" / "player_info.parquet").sort_by("event_processed_utc_time")
     folder = scratch / "hourly_stream_in"
     folder.mkdir()
-    records = pq.read_table(src / "player_info.parquet").sort_by("event_processed_utc_time")
-    parts = 4
-    for i in range(parts):
-        lo, hi = records.num_rows * i // parts, records.num_rows * (i + 1) // parts
-        pq.write_table(records.slice(lo, hi - lo), f"{folder}/player_info_{i:03d}.parquet")
+    bounds = [0, 1, records.num_rows // 3, records.num_rows // 2, records.num_rows]
+    for i, (lo, hi) in enumerate(pairwise(bounds)):
+        path = f"{folder}/player_info_{i:03d}.parquet"
+        pq.write_table(records.slice(lo, hi - lo), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     ws = Workspace.open(spark, scope="hourly_stream_test")
     roster_stream.start_hourly_event_counts(ws, str(folder), max_files_per_trigger=1).awaitTermination()
-    emitted = spark.table(ws.table("roster_hourly_events")).collect()
-    assert emitted
-    all_rows = spark.read.parquet(str(src / "player_info.parquet"))
-    per_hour = {r.w: r.n for r in all_rows.groupBy(
-        F.date_trunc("hour", "event_enqueued_utc_time").alias("w")).agg(F.count(F.lit(1)).alias("n")).collect()}
-    latest = all_rows.agg(F.max("event_enqueued_utc_time")).first()[0]
-    for r in emitted:
-        assert r.window_end - r.window_start == dt.timedelta(hours=1)
-        assert 0 < r.events <= per_hour[r.window_start]
-        assert r.window_end <= latest - dt.timedelta(hours=2)
+    rows = spark.read.parquet(str(folder)).select(roster_stream.EVENT, roster_stream.ARRIVAL).collect()
+    want = expected_hours([tuple(r) for r in rows])
+    assert hours_of(roster_stream.hourly_counts(spark.table(ws.table(roster_stream.PROGRESS)))) == want
+
+    watermark = max(r[0] for r in rows) - dt.timedelta(hours=2)
+    closed = {hour: counts for hour, counts in want.items() if hour + dt.timedelta(hours=1) <= watermark}
+    assert hours_of(spark.table(ws.table("roster_hourly_events"))) == closed != want
+
+
+def test_hourly_batches_may_split_equal_times_and_run_twice(spark):
+    start = dt.datetime(2024, 1, 1, 12)
+    # Hours of the event and minutes of the arrival; made up for the test.
+    times = [(0, 0), (5, 1), (2, 1), (4, 1), (2, 2), (3, 2), (9, 2), (6, 3), (7, 3)]
+    rows = [(start + dt.timedelta(hours=h), start + dt.timedelta(minutes=m)) for h, m in times]
+    schema = f"{roster_stream.EVENT} TIMESTAMP, {roster_stream.ARRIVAL} TIMESTAMP"
+    for cuts in ([0, 9], [0, 2, 3, 6, 9]):
+        ws = Workspace.open(spark, scope=f"hourly_cuts_{len(cuts)}")
+        for batch_id, (lo, hi) in enumerate(pairwise(cuts)):
+            for _ in range(2):
+                roster_stream.count_hourly_batch(ws, spark.createDataFrame(rows[lo:hi], schema), batch_id)
+        got = hours_of(roster_stream.hourly_counts(spark.table(ws.table(roster_stream.PROGRESS))))
+        assert got == expected_hours(rows)
 
 
 def test_streams_resume_with_new_files(spark, data_dir, scratch):

@@ -33,9 +33,22 @@ def exclusive_running_max(df: DataFrame, order_col: str, value_col: str, out_col
     return joined.select(*df.columns, F.greatest("__carry", "__local").alias(out_col))
 
 
-def flag_late(df: DataFrame, event_col: str, arrival_col: str, delay_seconds: int, late_col: str = "late") -> DataFrame:
-    """Add ``late_col``: event time below (max earlier event time - delay)."""
-    per_arrival = df.groupBy(arrival_col).agg(F.max(event_col).alias("__emax"))
+def flag_late(
+    df: DataFrame,
+    event_col: str,
+    arrival_col: str,
+    delay_seconds: int,
+    late_col: str = "late",
+    earlier: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``late_col``: event time below (max earlier event time - delay).
+
+    ``earlier`` holds arrival and event times of rows that count as arrived but are not returned.
+    """
+    arrivals = df.select(arrival_col, event_col)
+    if earlier is not None:
+        arrivals = arrivals.unionByName(earlier)
+    per_arrival = arrivals.groupBy(arrival_col).agg(F.max(event_col).alias("__emax"))
     marks = exclusive_running_max(per_arrival, arrival_col, "__emax", "__seen").select(
         arrival_col, (F.col("__seen") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("__wm")
     )
@@ -45,10 +58,15 @@ def flag_late(df: DataFrame, event_col: str, arrival_col: str, delay_seconds: in
 
 
 def windowed_counts_with_late(
-    df: DataFrame, event_col: str, arrival_col: str, delay_seconds: int, window: str = "1 hour"
+    df: DataFrame,
+    event_col: str,
+    arrival_col: str,
+    delay_seconds: int,
+    window: str = "1 hour",
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Per tumbling event-time window: rows kept and rows dropped as late."""
-    flagged = flag_late(df, event_col, arrival_col, delay_seconds)
+    flagged = flag_late(df, event_col, arrival_col, delay_seconds, earlier=earlier)
     return (
         flagged.groupBy(F.window(event_col, window).alias("w"))
         .agg(

@@ -280,14 +280,18 @@ def ingest_roster_csv(ws: Workspace, path: str, view: str = "players_only_csv")
     return tables.publish(ws, typed, "players_only")
 
 
-def ingest_record_csv(ws: Workspace, path: str, multi_line: bool = False) -> DataFrame:
-    """Load roster records delivered as CSV into ``players_only``, like those of the stream.
+def read_record_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Roster records delivered as CSV, typed like those of the stream.
 
     Columns are found by their header names, in any order; instants are ISO text with an offset.
     """
-    raw = files.read_csv_text(ws.spark, path, multi_line)
-    records = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in landing.PLAYER_INFO_SCHEMA.fields])
-    saved = ingest(ws, records)
+    raw = files.read_csv_text(spark, path, multi_line)
+    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in landing.PLAYER_INFO_SCHEMA.fields])
+
+
+def ingest_record_csv(ws: Workspace, path: str, multi_line: bool = False) -> DataFrame:
+    """Load roster records delivered as CSV into ``players_only``."""
+    saved = ingest(ws, read_record_csv(ws.spark, path, multi_line))
     tables.describe_columns(ws.spark, ws.table("players_only"))
     return saved
 

@@ -18,9 +18,9 @@ from touchline.operators import lineups
 from touchline.plans import matches as match_plans
 from touchline.plans import reports
 from touchline.plans.matches import CURRENT_MATCHES_SQL
-from touchline.plans.roster import CURRENT_ROSTER_SQL, current_roster
+from touchline.plans.roster import CURRENT_ROSTER_SQL, current_roster, read_record_csv
 from touchline.sinks import tables
-from touchline.sources import landing
+from touchline.sources import files, landing
 from touchline.sources.keyed_json import entry_rows
 from touchline.workspace import Workspace
 
@@ -134,6 +134,20 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
     return top
 
 
+def run_lineup_from_files(ws: Workspace, roster_csv: str, match_folder: str, multi_line: bool = False) -> DataFrame:
+    """The lineup run over plain files: roster records as CSV and a folder of JSON match files.
+
+    Writes the tables of :func:`run_lineup` and returns the roster rows of players who started,
+    with their games.  ``multi_line`` is needed when roster values hold line breaks.
+    """
+    started = now_utc()
+    seed_log(ws, ws.spark.createDataFrame([], landing.EXECUTION_LOGS_SCHEMA))
+    records = read_record_csv(ws.spark, roster_csv, multi_line)
+    run_lineup(ws, records, files.read_keyed_json_files(ws.spark, match_folder), started)
+    saved = [ws.spark.table(ws.table(name)) for name in ("players_only", "all_starting_players_agg_2")]
+    return reports.roster_with_games(*saved)
+
+
 # --- jobs over the landing tables -------------------------------------------------
 
 
@@ -202,11 +216,11 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     seed_log(ws, landing.execution_logs(spark, root))
     logs = spark.table(ws.table("execution_logs"))
     mark = resume_mark(logs, LINEUP_JOB, "exec_started_timestamp").first()["mark"]
-    files = landing.match_files(spark, root)
+    delivered = landing.match_files(spark, root)
     if not ws.exists("matches") and mark is not None:
-        old = files.where(F.col("modified_at") <= F.lit(mark))
+        old = delivered.where(F.col("modified_at") <= F.lit(mark))
         tables.publish(ws, match_plans.current_matches(match_plans.match_records(old)), "matches")
-    new = files if mark is None else files.where(F.col("modified_at") > F.lit(mark))
+    new = delivered if mark is None else delivered.where(F.col("modified_at") > F.lit(mark))
     documents = match_plans.stored_documents(new)
     tables.upsert(ws, match_plans.invalid_files(documents), "match_files_quarantine", "file_path", ["modified_at"])
     increment = tables.publish(ws, match_plans.current_matches(entry_rows(documents)), "matches_increment")

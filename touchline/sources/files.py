@@ -136,11 +136,34 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
     )
 
 
-def read_keyed_json_files(spark: SparkSession, path: str) -> DataFrame:
-    """Keyed JSON files as (file_path, modified_at, body) rows, one row per file."""
-    raw = spark.read.text(path, wholetext=True)
+# A delivered file may carry its instant and its original path (percent-encoded) in its name, such as
+# 20260630T111250.556626Z_season%2Fround_1.json
+STAMPED_NAME = r"^(\d{8}T\d{6}\.\d{6}Z)_(.+)$"
+
+
+def _documents(raw: DataFrame) -> DataFrame:
+    name = F.col("_metadata.file_name")
+    stamp = F.try_to_timestamp(F.regexp_extract(name, STAMPED_NAME, 1), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
+    original = F.try_url_decode(F.regexp_extract(name, STAMPED_NAME, 2))
     return raw.select(
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.when(stamp.isNotNull(), original).otherwise(F.col("_metadata.file_path")).alias("file_path"),
+        F.coalesce(stamp, F.col("_metadata.file_modification_time")).alias("modified_at"),
         F.col("value").alias("body"),
     )
+
+
+def read_keyed_json_files(spark: SparkSession, path: str) -> DataFrame:
+    """Keyed JSON files in a folder and all folders below it: one (file_path, modified_at, body) row per file.
+
+    A file whose name starts with an instant, as in ``STAMPED_NAME``, keeps that instant and its
+    original path wherever it is moved or copied; for others the storage's own facts are used.
+    """
+    return _documents(spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True))
+
+
+def stream_keyed_json_files(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The rows of :func:`read_keyed_json_files` as a stream that picks up files as they arrive."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _documents(reader.text(path, wholetext=True))

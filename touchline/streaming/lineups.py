@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.operators import lineups
 from touchline.plans.matches import load_matches
 from touchline.sinks import tables
+from touchline.sources.files import stream_keyed_json_files
 from touchline.streaming.sources import landing_stream
 from touchline.workspace import Workspace
 
@@ -29,10 +30,21 @@ def process_batch(ws: Workspace, files: DataFrame, batch_id: int) -> None:
 
 
 def start_lineup_stream(ws: Workspace, root: str, max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the match file stream; returns the StreamingQuery."""
-    stream = landing_stream(ws.spark, root, "match_files", max_files_per_trigger)
+    """Start the stream over landing table ``match_files``; returns the StreamingQuery."""
+    return _start(ws, landing_stream(ws.spark, root, "match_files", max_files_per_trigger), "lineups", available_now)
+
+
+def start_lineup_file_stream(
+    ws: Workspace, folder: str, max_files_per_trigger: int | None = None, available_now: bool = True
+):
+    """Start the stream over a folder of JSON match files; returns the StreamingQuery."""
+    stream = stream_keyed_json_files(ws.spark, folder, max_files_per_trigger)
+    return _start(ws, stream, "lineup_files", available_now)
+
+
+def _start(ws: Workspace, stream: DataFrame, name: str, available_now: bool):
     writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(ws, df, bid)).option(
-        "checkpointLocation", ws.stream_checkpoint("lineups")
+        "checkpointLocation", ws.stream_checkpoint(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

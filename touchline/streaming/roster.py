@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.operators.latest import pick_per_key
 from touchline.operators.watermark import windowed_counts_with_late
@@ -13,6 +16,19 @@ from touchline.sources import landing
 from touchline.streaming.sources import landing_stream, start_with_state_partitions
 from touchline.workspace import Workspace, default_parallelism
 
+EVENT, ARRIVAL = "event_enqueued_utc_time", "event_processed_utc_time"
+WATERMARK_SECONDS = 2 * 3600
+PROGRESS = "roster_hourly_progress"
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("batch_id", T.LongType()),
+    T.StructField("window_start", T.TimestampType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("late_dropped", T.LongType()),
+    T.StructField("last_arrival", T.TimestampType()),
+    T.StructField("seen_before", T.TimestampType()),
+    T.StructField("seen_at_last", T.TimestampType()),
+])
+
 
 def apply_latest_records(ws: Workspace, latest: DataFrame, batch_id: int) -> None:
     """Replace the roster rows of the player record ids in ``latest``.
@@ -81,43 +97,83 @@ def stream_partition_high_water(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(ws.table("stream_partition_positions"))
 
 
-def start_hourly_event_counts(
-    ws: Workspace, root: str, max_files_per_trigger: int | None = None, state_partitions: int | None = None
-):
-    """Streaming hourly counts of roster events with a two-hour watermark, append mode.
+def count_hourly_batch(ws: Workspace, batch: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch to the hourly counts and publish the windows that are closed.
 
-    Spark advances the watermark once per micro-batch, so rows dropped as late
-    depend on how arrivals are split into batches; windows are emitted to
-    ``roster_hourly_events`` once the watermark passes their end, keyed by
-    window start so a replayed batch adds nothing twice.  The
-    per-arrival definition is computed exactly by :func:`hourly_events_exact`.
+    A row is late when it lies more than two hours behind the latest enqueue time of all rows
+    processed before it.  For that, ``roster_hourly_progress`` keeps, besides the counts, a row
+    without a window: the last processing time and the latest enqueue times before and at it.
+    Batches may thus be cut anywhere, even between rows of equal processing time.  What this and
+    later batches left there is set aside first, so a batch that runs again counts once.
     """
-    stream = landing_stream(ws.spark, root, "player_info", max_files_per_trigger)
-    counts = (
-        stream.withWatermark("event_enqueued_utc_time", "2 hours")
-        .groupBy(F.window("event_enqueued_utc_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
-    )
-    writer = (
-        counts.writeStream.outputMode("append")
-        .foreachBatch(
-            lambda df, bid: tables.upsert(ws, df, "roster_hourly_events", "window_start", ["window_end"], tag=f"b{bid}")
+    if ws.exists(PROGRESS):
+        stored = ws.spark.table(ws.table(PROGRESS)).where(F.col("batch_id") < batch_id)
+    else:
+        stored = ws.spark.createDataFrame([], PROGRESS_SCHEMA)
+    marks = stored.where(F.col("window_start").isNull()).orderBy(F.col("batch_id").desc()).limit(1)
+    just_before = F.col("last_arrival") - F.expr("INTERVAL 0.000001 SECOND")
+    earlier = marks.select(
+        F.inline(
+            F.array(
+                F.struct(just_before.alias(ARRIVAL), F.col("seen_before").alias(EVENT)),
+                F.struct(F.col("last_arrival").alias(ARRIVAL), F.col("seen_at_last").alias(EVENT)),
+            )
         )
-        .option("checkpointLocation", ws.stream_checkpoint("hourly_events"))
-        .trigger(availableNow=True)
     )
-    return start_with_state_partitions(writer, ws.spark, state_partitions or default_parallelism(ws.spark))
+    counted = windowed_counts_with_late(batch, EVENT, ARRIVAL, WATERMARK_SECONDS, "1 hour", earlier)
+    arrived = batch.select(ARRIVAL, EVENT).unionByName(earlier)
+    last = arrived.agg(F.max(F.unix_micros(ARRIVAL))).first()[0]
+    if last is None:
+        return
+    at_last = F.unix_micros(ARRIVAL) == last
+    new_marks = arrived.agg(
+        F.max(ARRIVAL).alias("last_arrival"),
+        F.max(F.when(~at_last, F.col(EVENT))).alias("seen_before"),
+        F.max(F.when(at_last, F.col(EVENT))).alias("seen_at_last"),
+    )
+    parts = [
+        _window_totals(stored).withColumn("batch_id", F.lit(batch_id - 1).cast("long")),
+        counted.drop("window_end").withColumn("batch_id", F.lit(batch_id).cast("long")),
+        marks,
+        new_marks.withColumn("batch_id", F.lit(batch_id).cast("long")),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*PROGRESS_SCHEMA.names)
+    progress = tables.publish(ws, rows, PROGRESS)
+    seen = progress.agg(F.max(F.unix_micros(F.greatest("seen_before", "seen_at_last")))).first()[0]
+    closed = F.unix_micros("window_end") <= seen - WATERMARK_SECONDS * 1_000_000
+    tables.publish(ws, hourly_counts(progress).where(closed), "roster_hourly_events")
+
+
+def _window_totals(progress: DataFrame) -> DataFrame:
+    windows = progress.where(F.col("window_start").isNotNull())
+    return windows.groupBy("window_start").agg(
+        F.sum("events").alias("events"), F.sum("late_dropped").alias("late_dropped")
+    )
+
+
+def hourly_counts(progress: DataFrame) -> DataFrame:
+    """Events and late rows of every window in ``roster_hourly_progress``, open ones included."""
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return _window_totals(progress).select("window_start", end.alias("window_end"), "events", "late_dropped")
 
 
-def hourly_events_exact(records: DataFrame) -> DataFrame:
-    """Hourly enqueue-time windows with events kept and dropped behind a two-hour watermark
-    that advances with every arrival (arrival order = processing time)."""
-    return windowed_counts_with_late(
-        records, "event_enqueued_utc_time", "event_processed_utc_time", 2 * 3600, "1 hour"
+def start_hourly_event_counts(ws: Workspace, root: str, max_files_per_trigger: int | None = None):
+    """Count roster events per hour of enqueue time as they arrive, in order of processing time.
+
+    Once the two-hour watermark passes a window's end, the window appears in ``roster_hourly_events``;
+    its ``late_dropped`` may still grow.
+    """
+    stream = landing_stream(ws.spark, root, "player_info", max_files_per_trigger).select(ARRIVAL, EVENT)
+    return (
+        stream.writeStream.foreachBatch(lambda df, bid: count_hourly_batch(ws, df, bid))
+        .option("checkpointLocation", ws.stream_checkpoint("hourly_events"))
+        .trigger(availableNow=True)
+        .start()
     )
 
 
 def stream_roster_hourly_events(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly roster event counts with late drops, by the per-arrival watermark."""
-    return hourly_events_exact(landing.player_info(spark, root))
+    """Run the hourly event stream over everything under ``root`` and return all its windows."""
+    ws = Workspace.open(spark, scope="hourly_stream", source=root)
+    start_hourly_event_counts(ws, root).awaitTermination()
+    return hourly_counts(spark.table(ws.table(PROGRESS)))
