@@ -22,21 +22,22 @@ def roster_position_folders(spark: SparkSession, roster: DataFrame, root: str) -
     list the data files and read them back.
 
     Returns per position the rows read back from its folder and the number of
-    data files listed there.  Partition values are read back with the declared
-    string type, so a position such as '10' stays text; NULL gets its own folder.
+    data files listed there.  Folders are named by the position after an underscore, so that
+    empty text has a folder apart from that of NULL; the files hold the position itself.
     Earlier exports stay in their own folders.
     """
     root = versioned_folder(root)
-    roster.select(*ROSTER_COLUMNS).write.mode("errorifexists").partitionBy("position").parquet(root)
+    named = roster.select(*ROSTER_COLUMNS, F.concat(F.lit("_"), "position").alias("position_folder"))
+    named.write.mode("errorifexists").partitionBy("position_folder").parquet(root)
     schema = roster.select(*ROSTER_COLUMNS).schema
     back = spark.read.schema(schema).parquet(root)
-    per_file = back.select("position", F.col("_metadata.file_path").alias("path")).groupBy("path", "position").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    # File metadata gives paths in the percent-encoded form of a URI, the listing as they are.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    per_file = back.select("position", path.alias("path")).groupBy("path", "position").agg(F.count(F.lit(1)).alias("n"))
     listed = files.list_data_files(spark, root, "*.parquet").select("path")
-    joined = listed.join(per_file, "path", "left")
+    joined = listed.join(per_file, "path")
     return joined.groupBy("position").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files")
+        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("files")
     )
 
 

@@ -7,10 +7,10 @@ catalog entry is then pointed at it.  Readers see either the old or the new
 version, a failed run leaves the previous version in place, and a merge can read
 the current version while writing the next.
 
-Tables given an explicit location by the caller (:func:`save_at_location`) are
-external tables whose versions are folders under that location; dropping the
-table keeps its files.  Nothing here deletes files: earlier versions stay until
-an operator removes them.
+Tables are managed, except those given an explicit location by the caller
+(:func:`save_at_location`).  These are external tables whose versions are folders
+under that location; dropping the table keeps its files.  Nothing here deletes
+files: earlier versions stay until an operator removes them.
 """
 
 from __future__ import annotations
@@ -44,27 +44,38 @@ def _columns(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _point_table(spark: SparkSession, table: str, schema: T.StructType, path: str, fmt: str) -> None:
-    """Make ``table`` an external table over the files at ``path``.
+def _drop_entry(spark: SparkSession, table: str, empty: str) -> None:
+    """Remove a table from the catalog and keep its files.
 
-    An existing table with the same columns and format is repointed (one catalog update);
-    another external one is dropped first, which keeps its files.
-    A managed table that differs is left alone: dropping it would delete
-    files this run did not write.
+    Dropping a managed table deletes the folder it points at, so it is pointed at ``empty``,
+    a folder that holds nothing, first.
     """
-    if spark.catalog.tableExists(table):
-        if _columns(spark.table(table).schema) == _columns(schema) and table_format(spark, table) == fmt.lower():
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(table)
-            return
-        if spark.catalog.getTable(table).tableType == "MANAGED":
-            raise TableExistsError(f"managed table {table} has other columns or another format; not replaced")
-        spark.sql(f"DROP TABLE {table}")
-    spark.catalog.createTable(table, path=path, source=fmt, schema=schema)
+    if spark.catalog.getTable(table).tableType == "MANAGED":
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{empty}'")
+    spark.sql(f"DROP TABLE {table}")
+
 
+def _point_table(spark: SparkSession, table: str, schema: T.StructType, path: str, fmt: str, kind: str) -> None:
+    """Make ``table``, of kind MANAGED or EXTERNAL, show the files at ``path``.
 
-def _create_or_repoint(ws: Workspace, name: str, schema: T.StructType, path: str, fmt: str) -> None:
-    _point_table(ws.spark, ws.table(name), schema, path, fmt)
+    An existing table of the same kind, columns and format is repointed with one catalog
+    update; another one is replaced.
+    """
+    if spark.catalog.tableExists(table):
+        same = (
+            spark.catalog.getTable(table).tableType == kind
+            and _columns(spark.table(table).schema) == _columns(schema)
+            and table_format(spark, table) == fmt.lower()
+        )
+        if not same:
+            _drop_entry(spark, table, f"{path}_none")
+    if not spark.catalog.tableExists(table):
+        if kind == "EXTERNAL":
+            spark.catalog.createTable(table, path=path, source=fmt, schema=schema)
+            return
+        spark.catalog.createTable(table, source=fmt, schema=schema)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+    spark.catalog.refreshTable(table)
 
 
 def publish(ws: Workspace, df: DataFrame, name: str, fmt: str = "parquet", tag: str | None = None) -> DataFrame:
@@ -75,7 +86,7 @@ def publish(ws: Workspace, df: DataFrame, name: str, fmt: str = "parquet", tag:
     """
     path = ws.new_version_path(name) + (f"_{tag}" if tag else "")
     df.write.format(fmt).mode("errorifexists").save(path)
-    _create_or_repoint(ws, name, df.schema, path, fmt)
+    _point_table(ws.spark, ws.table(name), df.schema, path, fmt, "MANAGED")
     return ws.spark.table(ws.table(name))
 
 
@@ -153,7 +164,7 @@ def save_at_location(df: DataFrame, table: str, path: str, fmt: str = "parquet")
     """
     target = versioned_folder(path)
     df.write.format(fmt).mode("errorifexists").save(target)
-    _point_table(df.sparkSession, table, df.schema, target, fmt)
+    _point_table(df.sparkSession, table, df.schema, target, fmt, "EXTERNAL")
     return df.sparkSession.table(table)
 
 

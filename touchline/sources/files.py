@@ -142,7 +142,8 @@ STAMPED_NAME = r"^(\d{8}T\d{6}\.\d{6}Z)_(.+)$"
 
 
 def _documents(raw: DataFrame) -> DataFrame:
-    name = F.col("_metadata.file_name")
+    # Spark gives file names in the percent-encoded form of a URI.
+    name = F.try_url_decode(F.col("_metadata.file_name"))
     stamp = F.try_to_timestamp(F.regexp_extract(name, STAMPED_NAME, 1), F.lit("yyyyMMdd'T'HHmmss.SSSSSSX"))
     original = F.try_url_decode(F.regexp_extract(name, STAMPED_NAME, 2))
     return raw.select(
