@@ -54,6 +54,31 @@ def test_links_join_all_close_fingerprints(spark, monkeypatch, lookup_from):
     assert len(ours) == 5 and all((int(group[a]) ^ int(group[b])).bit_count() <= 3 for a, b in zip(ours, theirs))
 
 
+def test_large_groups_with_mixed_top_bits_are_linked_like_small_ones(monkeypatch):
+    # Fingerprints that differ in the top byte and two others meet under one key only.
+    random.seed(3)
+    free = [8 * byte + k for byte in (0, 4, 7) for k in range(8)]
+    values = sorted({sum(1 << b for b in free if random.random() < 0.5) for _ in range(400)})
+    signed = np.sort(np.array(values, dtype=np.uint64).view(np.int64))
+    choice = next(i for i, s in enumerate(simhash.combinations(range(8), 5)) if s == (1, 2, 3, 5, 6))
+    rows = simhash.pa.RecordBatch.from_pydict({
+        "choice": np.full(len(signed), choice), "shared": np.zeros(len(signed), dtype=np.int64),
+        "fingerprint": signed, "doc_id": np.arange(len(signed)),
+    })
+
+    def groups():
+        links = [pair for b in simhash._link_batches(iter([rows]), 3) for pair in zip(*b.to_pydict().values())]
+        assert all(((int(signed[u]) ^ int(signed[v])) % 2**64).bit_count() <= 3 for u, v in links)
+        label = list(range(len(signed)))
+        for u, v in links:
+            label = [label[u] if x == label[v] else x for x in label]
+        return [label.index(x) for x in label]
+
+    compared = groups()
+    monkeypatch.setattr(simhash, "LOOKUP_FROM", 1)
+    assert groups() == compared == components([int(v) % 2**64 for v in signed])
+
+
 def test_odd_documents(odd_documents, no_documents):
     rows = {r.doc_id: r for r in simhash.near_duplicates(odd_documents).collect()}
     assert len(rows) == odd_documents.count()

@@ -121,9 +121,11 @@ def _link_batches(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[
         pairs = pairs[np.bitwise_count(value[pairs] ^ value[pairs + 1]) <= max_bits]
         ours, theirs = [pairs], [pairs + 1]
         for a, b in zip(new[ends - new > 2], ends[ends - new > 2]):
-            u, v = spanning_links(value[a:b], max_bits, differences[choice[a]])
-            ours.append(u + a)
-            theirs.append(v + a)
+            # Spark sorts fingerprints as signed numbers, which puts those with the top bit first.
+            order = a + np.argsort(value[a:b])
+            u, v = spanning_links(value[order], max_bits, differences[choice[a]])
+            ours.append(order[u])
+            theirs.append(order[v])
         u, v = np.concatenate(ours), np.concatenate(theirs)
         return pa.RecordBatch.from_arrays([pa.array(doc[u]), pa.array(doc[v])], names=["u", "v"])
 
