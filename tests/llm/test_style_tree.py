@@ -14,6 +14,24 @@ def test_article_without_its_surroundings():
     ]
 
 
+def test_main_text_stays_inside_what_looks_like_a_frame():
+    # Made-up pages.
+    story = "<p>" + "A long story. " * 20 + "</p>"
+    wanted = " ".join(("A long story. " * 20).split())
+
+    def texts(page):
+        return [text for _, _, text in page_blocks(page)]
+
+    assert texts(f'<body><div class="has-sidebar">{story}<div class="sidebar">No</div></div></body>') == [wanted]
+    assert texts(f'<body><div id="page" class="no-sidebar">{story}</div><div>{story}</div></body>') == [wanted] * 2
+    assert texts(f'<body><div class="widget">{story}<div class="ad">No</div></div></body>') == [wanted]
+    assert texts(f'<body><form action="/">{story}<form><input>No</form></form></body>')[:1] == [wanted]
+    assert texts(f"<html><head><title>No</title><meta charset=utf-8><body>{story}</body></html>") == [wanted]
+    assert texts(f"<html><head><title>No</title>{story}</html>") == [wanted]
+    assert texts(f"<body><article>Read this too</article><div>{story}</div></body>") == ["Read this too", wanted]
+    assert texts(f'<body><div>Short story</div><div class="comments">{story}</div></body>') == ["Short story"]
+
+
 def test_frame_of_a_site_is_removed(spark):
     pages = [
         (i, f"http://a.example/{i}", f"<div class=x><p>Our shop is open from nine to five</p></div><div class=y><p>Story {i} " + f"tells{i} " * 30 + "</p></div>")

@@ -1,8 +1,9 @@
 """Main text of web pages, with the help of a style tree for each site.
 
 Pages are cut into blocks of text, and the blocks of one page element form a branch.  Some
-branches say what they are: menus, footers, adverts, forms.  Others show it only across a
-site.  For that, the pages of a host are merged into one tree of branches, and each branch
+branches say what they are: menus, footers, adverts, forms.  A name or a form can also go
+around a whole page, so such a branch stays where the rest of the page has less text.
+Others show it only across a site.  For that, the pages of a host are merged into one tree of branches, and each branch
 gets an importance from two entropies: how much its layout varies from page to page, and
 how much its contents do.  A branch that looks and reads the same everywhere is part of the
 site's frame and is removed from every page.
@@ -31,14 +32,16 @@ DECAY = 0.9
 SITE_SHARES = 64
 
 UNSEEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas", "audio", "video"}
-FRAME = {"nav", "footer", "aside", "form", "menu", "button", "select", "textarea", "dialog"}
-FRAME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form", "menu"}
+IN_HEAD = {"title", "meta", "link", "base", "script", "style", "noscript", "template"}
+FRAME = {"nav", "footer", "aside", "menu", "button", "select", "textarea", "dialog"}
+FRAME_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu"}
 FRAME_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "share", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget",
 }
+READERS_NAMES = {"comment", "comments", "disqus"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
     "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
@@ -53,72 +56,124 @@ ENDED_BY = {
 
 
 class PageBlocks(HTMLParser):
-    """Collects (branch, tag, in_article, text) of every visible block that is not marked as frame."""
+    """Collects (branch, tag, in_article, doubts, chars, text) of every visible block that is not surely frame.
+
+    ``doubts`` are the elements around the block that may be frame, by number, and ``chars``
+    is the length of its text outside links.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, str, bool, str]] = []
-        self.open: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, left out, in an article
+        self.blocks: list[tuple[str, str, bool, tuple[int, ...], int, str]] = []
+        # tag, path, left out, in an article, doubts
+        self.open: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]
         self.parts: list[str] = []
+        self.in_link = False
+        self.linked = 0
+        self.doubtful = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         self.parts = []
-        tag, path, left_out, in_article = self.open[-1]
+        tag, path, left_out, in_article, doubts = self.open[-1]
         if text and not left_out:
-            self.blocks.append((path.rpartition("/")[0], tag, in_article, text))
+            chars = max(0, len(text) - self.linked)
+            self.blocks.append((path.rpartition("/")[0], tag, in_article, doubts, chars, text))
+        self.in_link, self.linked = False, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in INLINE:
             if tag in ("br", "img", "wbr"):
                 self.parts.append(" " if tag == "br" else "")
                 return
-            names = _names(attrs)
-            if not (names & FRAME_NAMES):
+            if not _frame_names(attrs):
+                self.in_link = self.in_link or tag == "a"
                 return
         self.end_block()
         if tag in VOID:
             return
         if self.open[-1][0] == "p" or self.open[-1][0] in ENDED_BY and tag in ENDED_BY[self.open[-1][0]]:
             self.open.pop()
-        _, path, left_out, in_article = self.open[-1]
-        names, given = _names(attrs), dict(attrs)
-        content = tag in ("article", "main", "body", "html")
-        left_out = (
-            left_out or tag in UNSEEN or tag in FRAME or tag == "header" and not in_article
-            or given.get("role") in FRAME_ROLES or "hidden" in given
-            or bool(names & (FRAME_NAMES - {"header"} if in_article else FRAME_NAMES)) and not (content and "comment" not in names)
-        )
-        label = ".".join([tag, *sorted(names)])
-        self.open.append((tag, f"{path}/{label}", left_out, in_article or tag in ("article", "main")))
+        _, path, left_out, in_article, doubts = self.open[-1]
+        label = tag
+        if attrs:
+            given, frame_names = dict(attrs), _frame_names(attrs)
+            label = ".".join([tag, *sorted(_names(attrs))])
+            content = tag in ("article", "main", "body", "html")
+            left_out = (
+                left_out or given.get("role") in FRAME_ROLES or "hidden" in given
+                or bool(frame_names & READERS_NAMES) and not (content and "comment" not in frame_names)
+            )
+            named = not content and bool(frame_names - {"header"} if in_article else frame_names)
+        else:
+            given, named = {}, False
+        left_out = left_out or tag in UNSEEN or tag in FRAME or tag == "header" and not in_article
+        if named or tag == "form" or given.get("role") == "form":
+            self.doubtful += 1
+            doubts = (*doubts, self.doubtful)
+        self.open.append((tag, f"{path}/{label}", left_out, in_article or tag in ("article", "main"), doubts))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a":
+            self.in_link = False
         if any(tag == entry[0] for entry in self.open[1:]):
             self.end_block()
             while self.open.pop()[0] != tag:
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and not data.isspace():
+            self.handle_endtag("head")
         self.parts.append(data)
+        if self.in_link:
+            self.linked += len(data)
+
+
+def _words(name: str) -> list[str]:
+    return re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower())
 
 
 def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
     """Lower-case words of an element's classes and id, numbers left out."""
-    given = " ".join(value or "" for name, value in attrs if name in ("class", "id"))
-    return set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", given).lower()))
+    return set(_words(" ".join(value or "" for name, value in attrs if name in ("class", "id"))))
+
+
+def _frame_names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words of those classes and ids that consist of frame names only: not of ``has-sidebar``."""
+    given = [_words(one) for name, value in attrs if name in ("class", "id") for one in (value or "").split()]
+    return {word for words in given if FRAME_NAMES.issuperset(words) for word in words}
 
 
 def page_blocks(html: str) -> list[tuple[str, str, str]]:
-    """(branch, tag, text) of a page's blocks: those in its article if it has one, else all."""
+    """(branch, tag, text) of a page's blocks.
+
+    An element that may be frame stays if it has more text than all that surely stays, as a
+    wrapper of the whole page has.  An advert beside a short article has no article in it.
+    """
     parser = PageBlocks()
     parser.feed(html)
     parser.close()
     parser.end_block()
-    within = [b for b in parser.blocks if b[2]]
-    return [(branch, tag, text) for branch, tag, _, text in within or parser.blocks]
+    held: dict[int, int] = {}
+    with_article: set[int] = set()
+    for _, _, in_article, doubts, chars, _ in parser.blocks:
+        for one in doubts:
+            held[one] = held.get(one, 0) + chars
+        if in_article:
+            with_article.update(doubts)
+    stays: set[int] = set()
+    for one in sorted(held, key=lambda one: (-held[one], one)):
+        sure = [(in_article, chars) for _, _, in_article, doubts, chars, _ in parser.blocks if stays.issuperset(doubts)]
+        if held[one] <= sum(chars for _, chars in sure):
+            break
+        if one in with_article or not any(in_article for in_article, _ in sure):
+            stays.add(one)
+    return [(branch, tag, text) for branch, tag, _, doubts, _, text in parser.blocks if stays.issuperset(doubts)]
 
 
 def _hash(text: str) -> int:
