@@ -45,3 +45,16 @@ def test_frame_of_a_site_is_removed(spark):
     assert all(texts[i].startswith(f"Story {i} tells") and "shop" not in texts[i] for i in range(12))
     assert texts[90] == texts[92] == "" and texts[91] == "plain"
     assert main_text(frame.limit(0)).count() == 0
+
+
+def test_repeated_notice_beside_the_text_is_removed(spark):
+    # Made-up pages: one site has the notice inside the article, the other its menu next to the story.
+    def story(i):
+        return f"Story {i} " + f"tells{i} " * 30
+
+    rows = [
+        (i, f"http://a.example/{i}", f"<article><p>{story(i)}</p><div class=x7>Sign up today</div><p>End {i}</p></article>")
+        for i in range(8)
+    ] + [(i, f"http://b.example/{i}", f"<body><div>Home Shop Help</div><div>{story(i)}</div></body>") for i in range(8, 16)]
+    texts = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: story(i).strip() + (f"\nEnd {i}" if i < 8 else "") for i in range(16)}

@@ -6,7 +6,9 @@ around a whole page, so such a branch stays where the rest of the page has less
 Others show it only across a site.  For that, the pages of a host are merged into one tree of branches, and each branch
 gets an importance from two entropies: how much its layout varies from page to page, and
 how much its contents do.  A branch that looks and reads the same everywhere is part of the
-site's frame and is removed from every page.
+site's frame and is removed from every page.  In the branches that stay, each block is
+judged by how many pages repeat it at the same place, so that a notice beside the
+paragraphs of an article goes alone.
 
 Pages that carry the same article count as one page, or else copies would look like a
 frame.  Counts are aggregated per block content before they meet, so a host with a third of
@@ -180,6 +182,10 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
+def _block_hash(branch: str, tag: str, text: str) -> int:
+    return _hash(f"{branch}/{tag} {text}")
+
+
 def _node_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, _, _ in slices(batches, "html"):
         out = []
@@ -192,7 +198,7 @@ def _node_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for branch, tag, _ in blocks:
                 layouts.setdefault(branch, []).append(tag)
             for branch, tag, text in blocks:
-                out.append((host, branch, _hash(" ".join(layouts[branch])), _hash(text), len(text), core))
+                out.append((host, branch, _hash(" ".join(layouts[branch])), _block_hash(branch, tag, text), len(text), core))
         yield pa.RecordBatch.from_pylist([dict(zip(_NODES.names, row)) for row in out], schema=_NODES)
 
 
@@ -203,11 +209,12 @@ _NODES = pa.schema([
 
 
 def branch_importance(nodes: DataFrame) -> DataFrame:
-    """``host``, ``branch``, ``pages`` and ``importance`` (0 to 1).
+    """``host``, ``branch``, ``pages``, ``importance`` (0 to 1) and ``repeated``.
 
     A content found on n of m pages has entropy log n / log m; a branch's contents count by
     their length.  The layouts' entropy is log-m of their distribution.  The more layouts a
-    branch has, the more they count.
+    branch has, the more they count.  ``repeated`` lists the contents whose own importance, one
+    less their entropy, is below ``LEAST_IMPORTANCE``.
     """
     pages = F.log("pages")
     contents = nodes.groupBy("host", "branch", "content").agg(
@@ -222,22 +229,29 @@ def branch_importance(nodes: DataFrame) -> DataFrame:
     # Sums need no page count yet, so the contents of a large site are added up where they are.
     weight = F.col("chars") * F.col("n")
     sums = contents.groupBy("host", "branch").agg(
-        F.sum(weight).alias("weight"), F.sum(weight * F.log("n")).alias("entropy")
+        F.sum(weight).alias("weight"), F.sum(weight * F.log("n")).alias("entropy"),
+        F.collect_list(F.when(F.col("n") >= LEAST_PAGES, F.struct("content", "n"))).alias("often"),
     )
     scored = layouts.where(F.col("pages") >= LEAST_PAGES).join(sums, ["host", "branch"]).withColumn(
         "content", 1 - F.col("entropy") / F.col("weight") / pages
     )
     layout = (pages - F.col("spread") / F.col("pages")) / pages
     share = F.pow(F.lit(DECAY), F.col("n_layouts"))
-    return scored.select("host", "branch", "pages", ((1 - share) * layout + share * F.col("content")).alias("importance"))
+    repeated = F.filter("often", lambda one: 1 - F.log(one["n"]) / pages < LEAST_IMPORTANCE)["content"]
+    importance = (1 - share) * layout + share * F.col("content")
+    return scored.select("host", "branch", "pages", importance.alias("importance"), repeated.alias("repeated"))
 
 
 def _text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, _, _ in slices(batches, "html"):
         texts = []
-        for html, frame in zip(rows.column("html").to_pylist(), rows.column("frame").to_pylist()):
-            left_out = set(frame or ())
-            texts.append("\n".join(text for branch, _, text in page_blocks(html) if branch not in left_out))
+        columns = (rows.column(c).to_pylist() for c in ("html", "frame", "repeated"))
+        for html, frame, repeated in zip(*columns):
+            left_out, notices = set(frame or ()), set(repeated or ())
+            texts.append("\n".join(
+                text for branch, tag, text in page_blocks(html)
+                if branch not in left_out and not (notices and _block_hash(branch, tag, text) in notices)
+            ))
         yield pa.RecordBatch.from_arrays(
             [rows.column("page_id"), rows.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"]
         )
@@ -256,13 +270,17 @@ def main_text(pages: DataFrame) -> DataFrame:
     nodes = rows.select("host", "html").mapInArrow(
         _node_batches, "host string, branch string, layout long, content long, chars long, core long"
     )
+    is_frame = F.col("importance") < LEAST_IMPORTANCE
     frames = (
-        branch_importance(nodes).where(F.col("importance") < LEAST_IMPORTANCE)
-        .groupBy("host").agg(F.collect_list("branch").alias("frame"))
+        branch_importance(nodes).where(is_frame | (F.size("repeated") > 0))
+        .groupBy("host").agg(
+            F.collect_list(F.when(is_frame, F.col("branch"))).alias("frame"),
+            F.flatten(F.collect_list(F.when(~is_frame, F.col("repeated")))).alias("repeated"),
+        )
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SITE_SHARES - 1))))
     )
     # The pages of a site are dealt into shares, so that a large one is not a single task's work.
     rows = rows.withColumn("share", F.pmod(F.xxhash64("page_id", "url"), F.lit(SITE_SHARES)).cast("int"))
-    return rows.join(frames, ["host", "share"], "left").select("page_id", "url", "html", "frame").mapInArrow(
+    return rows.join(frames, ["host", "share"], "left").select("page_id", "url", "html", "frame", "repeated").mapInArrow(
         _text_batches, "page_id long, url string, text string"
     )
