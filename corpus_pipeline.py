@@ -31,12 +31,11 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that start earlier in the corpus.
 
-    Characters of which a cut leaves only some bytes are dropped.
+    Characters of which a cut leaves only some bytes are dropped; all others stay.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = repeated_passages.without_repeats(docs, others)
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    cut = cut.withColumn("text", text)
+    cut = repeated_passages.without_repeats(docs, others, whole_characters=True)
+    cut = cut.withColumn("text", F.col("kept").cast("string"))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
     return cut.withColumn("n_chars", n_chars).select(*docs.columns)
 

@@ -21,6 +21,7 @@ ones are reduced likewise, so no common line brings all its documents together.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -232,7 +233,15 @@ def _suffix_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield found(pa.Table.from_batches(held))
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_characters(text: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """The removed bytes and the other bytes of the characters that they belong to."""
+    first = np.flatnonzero((text & 0xC0) != 0x80)
+    if not len(first) or first[0]:
+        first = np.append(0, first)
+    return np.repeat(np.logical_or.reduceat(removed, first), np.diff(first, append=len(text)))
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch], whole_characters: bool = False) -> Iterator[pa.RecordBatch]:
     """Replace ``text`` and the repeated places by what is left of the text and how it was cut."""
     for rows, data, bounds in slices(batches, "text"):
         sizes, cuts, kept = [], [], []
@@ -248,6 +257,8 @@ def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 removed = np.cumsum(change[:-1]) > 0
             sizes.append(len(text))
             cuts.append(int(np.count_nonzero(np.diff(removed, prepend=False) & removed)))
+            if whole_characters and cuts[-1]:
+                removed = _whole_characters(text, removed)
             kept.append(text[~removed].tobytes())
         others = [(name, rows.column(name)) for name in rows.schema.names if name not in ("text", "settled", "sorted")]
         names = [name for name, _ in others] + ["n_bytes", "n_spans", "kept"]
@@ -266,14 +277,15 @@ def _packed_place() -> Column:
 
 
 def without_repeats(
-    documents: DataFrame, others: Sequence[str] = (), largest_group: int = LARGEST_GROUP
+    documents: DataFrame, others: Sequence[str] = (), largest_group: int = LARGEST_GROUP, whole_characters: bool = False
 ) -> DataFrame:
     """Every document without the bytes covered by a passage that also starts earlier.
 
     Earlier means in a document with a smaller id, or further ahead in the same one.  All
     passages are judged on the texts as given.  Columns: ``doc_id``, ``n_bytes``, ``n_spans``
     (maximal removed runs) and ``kept`` (the remaining bytes), after the columns named in
-    ``others``.
+    ``others``.  A passage can start or end inside a character; with ``whole_characters`` the
+    rest of that character goes too, so that ``kept`` is a text.
 
     Null texts are empty.  Ids are 64-bit integers that tell documents apart; repeated rows count as one document
     and come back each.  Rows without an id are neither searched nor cut.
@@ -317,4 +329,6 @@ def without_repeats(
     unsearched = whole.where("doc_id IS NULL").withColumns(
         {"settled": F.lit(None).cast(places), "sorted": F.lit(None).cast(places)}
     )
-    return searched.unionByName(unsearched).mapInArrow(_cut_batches, schema)
+    return searched.unionByName(unsearched).mapInArrow(
+        partial(_cut_batches, whole_characters=whole_characters), schema
+    )
