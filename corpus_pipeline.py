@@ -16,6 +16,8 @@ from touchline.llm import length_buckets, quality_classifier, repeated_passages,
 from touchline.llm.queries import GOOD_SCORE, quality_weights
 from touchline.workspace import checkpoint_root
 
+ROW_KEY = "row_key"
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -32,17 +34,18 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Documents without the passages that start earlier in the corpus.
 
     Characters of which a cut leaves only some bytes are dropped; all others stay.
+    Every row gets a key of its own, since ids can be missing or repeated.
     """
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
     cut = repeated_passages.without_repeats(docs, others, whole_characters=True)
     cut = cut.withColumn("text", F.col("kept").cast("string"))
     n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
+    return cut.withColumn("n_chars", n_chars).select(*docs.columns, F.monotonically_increasing_id().alias(ROW_KEY))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    return source_mix.mixed_documents(docs)
+    return source_mix.mixed_documents(docs, ROW_KEY)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -40,11 +40,23 @@ def test_targets_and_takes(spark):
         assert abs(sum(r.taken for r in own) - target) <= 4 * source_mix.BLOCK_WORDS
     again = source_mix.mix(frame.repartition(3)).collect()
     assert sorted(map(str, got)) == sorted(map(str, again))
-    copies = source_mix.mixed_documents(frame).groupBy("doc_id").count().collect()
+    copies = source_mix.mixed_documents(frame.withColumn("row", F.col("doc_id")), "row").groupBy("doc_id").count().collect()
     taken = {r.doc_id: r.taken / r.size for r in got if r.size}
     assert all(abs(r["count"] - taken[r.doc_id]) <= 0.5 for r in copies)
 
 
+def test_rows_without_or_with_repeated_ids_are_mixed_one_by_one(spark):
+    rows = [(row, doc, "w " * 50, "a") for row, doc in enumerate([None, None, 7, 7, 7, 8])]
+    rows += [(100 + i, 100 + i, "w " * 500, "b") for i in range(20)]
+    frame = spark.createDataFrame(rows, "row long, doc_id long, text string, source string")
+    taken = {r.row: r.taken / r.size for r in source_mix.mix(frame, others=["row"]).collect()}
+    mixed = source_mix.mixed_documents(frame, "row")
+    assert mixed.columns == ["doc_id", "text", "source"]
+    copies = {r.doc_id: r["count"] for r in mixed.where("source = 'a'").groupBy("doc_id").count().collect()}
+    # The small source is used up: three times each row.
+    assert all(abs(taken[row] - 3) < 1e-9 for row in range(6)) and copies == {None: 6, 7: 9, 8: 3}
+
+
 def test_odd_documents(odd_documents, no_documents):
     assert source_mix.mix(odd_documents.unionByName(odd_documents)).count() == 2 * odd_documents.count()
     assert source_mix.mix(odd_documents.where("text IS NULL")).select(F.sum("taken")).first()[0] == 0

@@ -13,6 +13,8 @@ sizes, and are never moved.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,16 +97,17 @@ def schedule(blocks: DataFrame) -> DataFrame:
     ).where(F.col("pass") < MAX_PASSES)
 
 
-def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mix(documents: DataFrame, block_words: int = BLOCK_WORDS, others: Sequence[str] = ()) -> DataFrame:
     """How many words of every document the mix takes.
 
-    Columns: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``.
+    Columns: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``taken``, after
+    the columns named in ``others``.
     ``taken`` counts repeated passes and is at most ``MAX_PASSES`` times ``size``.  Null texts
     and texts without words have size 0 and give nothing.  A null source is a source of its
     own.  Repeated rows are separate documents.  An empty table gives no rows.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    sizes = documents.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint(eager=True)
+    sizes = documents.select(*others, "doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint(eager=True)
     targets = source_targets(sizes).checkpoint(eager=True)
     blocks = _blocks(targets, block_words).checkpoint(eager=True)
     uses = schedule(blocks).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses"))
@@ -131,31 +134,32 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     end = F.col("start") + F.col("size")
     parts = laid.withColumn("part", F.explode(F.sequence(block_at(F.col("start")), block_at(end - 1))))
     inside = F.least(end, start_of(F.col("part") + 1)) - F.greatest(F.col("start"), start_of(F.col("part")))
-    parts = parts.select("doc_id", "source", "size", "start", "part", inside.alias("inside"))
+    parts = parts.select(*others, "doc_id", "source", "size", "start", "part", inside.alias("inside"))
     used = parts.join(
         uses.withColumnRenamed("source", "of"),
         parts["source"].eqNullSafe(F.col("of")) & (parts["part"] == F.col("block")),
         "left",
     )
-    taken = used.groupBy("doc_id", "source", "size", "start").agg(
+    taken = used.groupBy(*others, "doc_id", "source", "size", "start").agg(
         F.sum(F.col("inside") * F.coalesce("uses", F.lit(0))).cast("long").alias("taken")
     ).drop("start")
     nothing = sizes.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
     rows = taken.unionByName(nothing)
     goals = targets.select(F.col("source").alias("of"), "source_size", "target")
     return rows.join(goals, rows["source"].eqNullSafe(goals["of"])).select(
-        "doc_id", "source", "size", "source_size", "target", "taken"
+        *others, "doc_id", "source", "size", "source_size", "target", "taken"
     )
 
 
-def mixed_documents(documents: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+def mixed_documents(documents: DataFrame, row_key: str, block_words: int = BLOCK_WORDS) -> DataFrame:
     """The documents of the mix: each as often as the mix takes it, rounded to whole texts.
 
-    Documents need distinct ids; those without an id are left out.
+    ``row_key`` names a stored column that is different in every row; the result is without
+    it.  Ids may be missing or repeated: each row is a document of its own.
     """
-    passes = mix(documents, block_words).select(
-        F.col("doc_id").alias("of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("passes")
+    passes = mix(documents, block_words, [row_key]).select(
+        F.col(row_key).alias("of"), F.round(F.col("taken") / F.col("size")).cast("int").alias("passes")
     ).where("size > 0 AND passes > 0")
-    return documents.join(passes, documents["doc_id"] == passes["of"]).select(
-        *documents.columns, F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("pass")
+    return documents.join(passes, documents[row_key] == passes["of"]).select(
+        *[c for c in documents.columns if c != row_key], F.explode(F.sequence(F.lit(1), F.col("passes"))).alias("pass")
     ).drop("pass")
