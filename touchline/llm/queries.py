@@ -18,6 +18,7 @@ from touchline.llm import (
     source_mix,
     style_tree,
     token_counts,
+    whitening,
 )
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -107,3 +108,9 @@ def simhash_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, sf_dir, "documents")).select(
         "doc_id", simhash.hexadecimal("fingerprint").alias("fingerprint"), "component_id"
     )
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Coordinates of every embedding on the 16 leading whitened components, in steps of 1/64."""
+    x = whitening.fixed_point("embedding", steps=64, offset=1_000_000)
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"), "vec_id", x)
