@@ -22,3 +22,8 @@ def test_a_part_is_found_in_a_much_longer_text():
     whole, part, other = sketches([" ".join(words), " ".join(words[500:2500]), " ".join(f"v{i}" for i in range(2000))])
     assert likeness(whole, part) > 0.98 and likeness(whole, other) == 0.0
     assert abs(len(whole) / 39_996 - scaled_sketch.LIMIT / 2**32) < 0.01
+
+
+def test_short_texts_have_one_fingerprint_wherever_they_stand():
+    first, _, last = sketches(["a b", "one two three four five six", "a b"])
+    assert first.tolist() == last.tolist()

@@ -108,5 +108,7 @@ def shingle_hashes(words: np.ndarray, owners: np.ndarray, width: int) -> tuple[n
     for k in range(width):
         reach = max(len(words) - k, 0)
         same = owners[k:] == owners[:reach]
-        total[:reach] = total[:reach] * np.uint64(_BASE) + np.where(same, words[k:], np.uint64(0))
+        # Texts at the end count missing words like all others, so a text's hash does not depend on its place.
+        total *= np.uint64(_BASE)
+        total[:reach] += np.where(same, words[k:], np.uint64(0))
     return mixed(total[kept]), owners[kept]
