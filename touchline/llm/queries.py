@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import (
+    hyperminhash,
     length_buckets,
     near_passages,
     quality_classifier,
@@ -114,3 +115,9 @@ def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Coordinates of every embedding on the 16 leading whitened components, in steps of 1/64."""
     x = whitening.fixed_point("embedding", steps=64, offset=1_000_000)
     return whitening.whiten(_table(spark, sf_dir, "embeddings"), "vec_id", x)
+
+
+def shingle_set_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents linked at 85 % of shared three-word shingles; the first of each component is kept."""
+    found = hyperminhash.near_duplicates(_table(spark, sf_dir, "documents"), width=3, percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
