@@ -352,8 +352,9 @@ def confirmed_links(
     places = group.join(totals.select("of_group", parts.alias("parts")), "of_group").withColumn("part", part)
     places = places.select("of_group", "node", F.inline(tiles))
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), ended(F.col("text")).alias("text"))
+    # The places grow with the documents, so they are never broadcast.
     return (
-        texts.join(places, "node")
+        texts.join(places.hint("merge"), "node")
         .repartition("of_group", "low", "high")
         .sortWithinPartitions("of_group", "low", "high")
         .mapInArrow(partial(_tile_links, width=width, percent=percent), _LINKS)
