@@ -127,19 +127,25 @@ def with_entries(
         F.map_entries("__typed"),
         lambda e: F.struct(e["key"].alias(key), *[e["value"][f].alias(f) for f in fields]),
     )
+    keys = F.map_keys("__typed")
+    typed_ok = F.col("__typed").isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
     texts = F.map_entries(F.from_json(F.col("_text"), "map<string, string>"))
-    last_of_key = F.filter(
-        texts, lambda e, i: ~F.exists(F.slice(texts, i + 2, F.size(texts)), lambda later: later["key"] == e["key"])
+    # Sorted by key and place, an entry is its key's last one where the next entry has another key.
+    placed = F.transform(texts, lambda e, i: F.struct(e["key"].alias("key"), i.alias("place"), e["value"].alias("value")))
+    staged = staged.withColumn("__regular", typed_ok).withColumn(
+        "__placed", F.when(F.col("valid") & ~F.col("__regular"), F.array_sort(placed))
     )
+    following = F.slice("__placed", 2, F.greatest(F.size("__placed"), F.lit(0)))
+    paired = F.zip_with("__placed", following, lambda e, after: F.struct(e.alias("e"), after["key"].alias("after")))
+    last_of_key = F.filter(paired, lambda p: ~p["e"]["key"].eqNullSafe(p["after"]))
 
-    def one_by_one(e: Column) -> Column:
+    def one_by_one(p: Column) -> Column:
+        e = p["e"]
         value = F.when(F.ltrim(e["value"]).startswith("{"), F.from_json(e["value"], f"struct<{struct_type}>"))
         return F.struct(e["key"].alias(key), *[value[f].alias(f) for f in fields])
 
     slow = F.transform(last_of_key, one_by_one)
-    keys = F.map_keys("__typed")
-    typed_ok = F.col("__typed").isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
-    entries = F.when(typed_ok, fast).otherwise(F.when(F.col("valid"), slow))
+    entries = F.when(F.col("__regular"), fast).otherwise(F.when(F.col("valid"), slow))
     if details is not None:
         added = list(details(F.col("_variant")))
         values = F.transform(
