@@ -9,7 +9,9 @@ from pyspark.sql import types as T
 
 from compare import rows_of_spark
 from touchline.plans.matches import match_records, schema_report
+from touchline.plans import roster
 from touchline.sources import files
+from touchline.workspace import Workspace
 
 ROSTER_SCHEMA = T.StructType([
     T.StructField("_c0", T.LongType()),
@@ -145,3 +147,21 @@ def test_roster_csv_ingest_round_trip(spark, data_dir, scratch):
     want = roster.select("_c0", "player_name", "team", "birthday", "position")
     assert rows_of_spark(saved.drop("enqueued_at")) == rows_of_spark(want)
     assert spark.table("players_only_csv").count() == want.count()
+
+
+def test_damaged_csv_records_are_set_aside(spark, scratch):
+    # Made-up records; some are damaged on purpose.
+    folder = scratch / "damaged_csv"
+    folder.mkdir()
+    header = "_c0,team,player_name,birthday,position,event_enqueued_utc_time,event_processed_utc_time,partition_id\n"
+    time = "2024-01-02T03:04:05.000006Z"
+    good = [f'1,"A, B","two\nlines",unknown,GK,{time},{time},3', f"2,,,,,{time},{time},4"]
+    bad = [f"3,T,N,,GK,n/a,{time},3", f"1,T,N,,GK,{time},{time}", f"x,T,N,,GK,{time},{time},1", f'5,"T ""q""",N,,GK,{time},{time},1,9']
+    (folder / "a.csv").write_text(header + "\n".join([good[0], bad[0], bad[1], bad[0]]) + "\n", encoding="utf-8")
+    (folder / "b.csv").write_text(header + "\n".join([bad[2], good[1], bad[3]]) + "\n", encoding="utf-8")
+    ws = Workspace.open(spark, scope="damaged_csv")
+    loaded = {r._c0: r for r in roster.ingest_damaged_csv(ws, str(folder), multi_line=True).collect()}
+    assert set(loaded) == {1, 2} and loaded[1].player_name == "two\nlines" and loaded[1].birthday is None
+    aside = sorted((r.record.strip(), r.reason) for r in spark.table(ws.table("roster_csv_quarantine")).collect())
+    reasons = ["unreadable event_enqueued_utc_time", "wrong number of fields", "unreadable _c0", "wrong number of fields"]
+    assert aside == sorted(zip([*bad, bad[0]], [*reasons, reasons[0]]))

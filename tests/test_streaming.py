@@ -5,6 +5,7 @@ import os
 from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
+import pytest
 
 from compare import rows_of_spark
 from touchline.plans import appearances, matches, roster
@@ -134,3 +135,23 @@ def test_streams_resume_with_new_files(spark, data_dir, scratch):
     )
     batch_starters = appearances.starters_from_files(landing.match_files(spark, str(src)))
     assert rows_of_spark(spark.table(ws.table("all_starting_players"))) == rows_of_spark(batch_starters)
+
+
+STREAMS = [
+    roster_stream.stream_roster_upsert, roster_stream.stream_partition_high_water, roster_stream.stream_roster_hourly_events,
+    lineup_stream.stream_starters, lineup_stream.stream_appearance_counts,
+]
+
+
+@pytest.mark.parametrize("stream", STREAMS, ids=lambda s: s.__name__)
+def test_tables_stored_as_folders_give_the_same_rows(spark, data_dir, scratch, stream):
+    src = data_dir / "sf0.001"
+    folder, empty = scratch / f"folders_{stream.__name__}", scratch / f"empty_{stream.__name__}"
+    for name in ("player_info", "match_files"):
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        (empty / f"{name}.parquet").mkdir(parents=True)
+        split_table(src / f"{name}.parquet", folder / f"{name}.parquet", "part", 3)
+    want = stream(spark, str(src))
+    assert rows_of_spark(stream(spark, str(folder))) == rows_of_spark(want)
+    nothing = stream(spark, str(empty))
+    assert nothing.collect() == [] and nothing.columns == want.columns

@@ -1,7 +1,7 @@
 """Approximate aggregates with bounded memory per task.
 
-Each is a built-in aggregate that builds a fixed-size summary per task and
-merges the summaries, so a hot value costs no more than any other.
+Each is a built-in aggregate that sums up the rows of a task before anything is sent, so a hot
+value costs no more than any other.
 """
 
 from __future__ import annotations
@@ -11,17 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.workspace import ensure_checkpoint_dir
-
 # Relative standard deviation of the HyperLogLog++ distinct estimate.
 DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error is at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
-# Items tracked by the frequent-items sketch; its count error is a few
-# hundredths of a percent of the rows at this size.
-TOP_ITEMS_TRACKED = 10_000
-# One value in so many is counted exactly beside the sketch.
-VALUES_PER_EXACT_COUNT = 64
 
 
 def approx_distinct(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -41,17 +34,10 @@ def approx_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> DataFrame:
 
 
 def approx_top_items(df: DataFrame, col: str, k: int, est_col: str) -> DataFrame:
-    """The ``k`` most frequent non-NULL values of ``col`` with estimated counts.
+    """The ``k`` most frequent non-NULL values of ``col`` with their counts; equal counts rank by value.
 
-    The sketch gives only values that stand out from its error.  Where counts are nearly
-    equal few do, so the exact counts of a fixed slice of all values fill the places left.
+    One scan counts all values: tasks count their own rows first and spill when there are many values.
+    A sketch would save little and lose values whose counts are nearly equal.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    values = df.where(F.col(col).isNotNull()).select(col).checkpoint(eager=True)
-    top = values.agg(F.expr(f"approx_top_k(`{col}`, {int(k)}, {TOP_ITEMS_TRACKED})").alias("__top"))
-    sketched = top.select(F.inline("__top")).select(F.col("item").alias(col), F.col("count").alias(est_col))
-    in_slice = F.pmod(F.xxhash64(col), F.lit(VALUES_PER_EXACT_COUNT)) == 0
-    exact = values.where(in_slice).groupBy(col).agg(F.count(F.lit(1)).alias(est_col))
-    both = sketched.withColumn("__exact", F.lit(0)).unionByName(exact.withColumn("__exact", F.lit(1)))
-    best = both.groupBy(col).agg(F.max_by(est_col, "__exact").cast("double").alias(est_col))
-    return best.orderBy(F.col(est_col).desc(), F.col(col)).limit(k)
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("double").alias(est_col))
+    return counts.orderBy(F.col(est_col).desc(), F.col(col)).limit(k)

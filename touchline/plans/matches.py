@@ -8,15 +8,19 @@ greatest ``modified_at`` (then the greatest path) holds the current version.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import lineups
-from touchline.sinks import tables
+from touchline.sinks import buckets, tables
 from touchline.sources import keyed_json, landing
+from touchline.sources import schema_report as schema_report_of
 from touchline.workspace import Workspace, stored_once
 
 MATCH_COLUMNS = ["match_id", "file_path", "modified_at", "team1_startings", "team2_startings"]
+VERSION_ORDER = ["modified_at", "file_path"]
 PLACEHOLDER = "Unknown"
 
 
@@ -168,7 +172,8 @@ def file_listing(files: DataFrame) -> DataFrame:
 def load_matches(ws: Workspace, files: DataFrame, quarantine: str = "replace") -> DataFrame:
     """Quarantine invalid files and upsert the current version of every match into ``matches``.
 
-    Files are parsed once, for both the quarantine and the match rows.  With
+    Files are parsed once, for both the quarantine and the match rows.  ``matches`` is stored in
+    buckets, and only those with a new version of a match are written.  With
     ``quarantine='append'`` earlier quarantine rows are kept.
     """
     documents = stored_documents(files)
@@ -178,7 +183,7 @@ def load_matches(ws: Workspace, files: DataFrame, quarantine: str = "replace") -
     else:
         tables.publish(ws, bad, "match_files_quarantine")
     current = current_matches(keyed_json.entry_rows(documents))
-    return tables.upsert(ws, current, "matches", "match_id", ["modified_at", "file_path"])
+    return buckets.upsert(ws, current, "matches", "match_id", VERSION_ORDER)
 
 
 def match_files_validate(spark: SparkSession, root: str) -> DataFrame:
@@ -211,6 +216,31 @@ def match_schema_report(spark: SparkSession, root: str) -> DataFrame:
     return schema_report(landing.match_files(spark, root))
 
 
+def match_objects(files: DataFrame) -> DataFrame:
+    """The JSON ``text`` of every match object in all valid files, with all its fields."""
+    objects = keyed_json.keyed_records(parse_files(files).select("file_path", "valid", "_variant"), "match_id", "value")
+    return objects.where(keyed_json.json_type(F.col("value")) == "object").select(F.to_json("value").alias("text"))
+
+
+def dataset_schema_report(
+    spark: SparkSession, root: str, datasets: dict[str, tuple[str, DataFrame]] | None = None
+) -> DataFrame:
+    """Every field path and type of several datasets, at every depth, with the number of values found.
+
+    ``datasets`` gives for each name ``parquet`` and its rows, or ``json`` and its values in a column
+    ``text``.  By default these are the roster records, the current matches and all match objects.
+    """
+    if datasets is None:
+        datasets = {
+            "player_info": ("parquet", spark.read.parquet(landing.dataset_path(root, "player_info"))),
+            "matches_current": ("parquet", matches_current(spark, root)),
+            "match_objects": ("json", match_objects(landing.match_files(spark, root))),
+        }
+    reports = {"parquet": schema_report_of.typed_report, "json": schema_report_of.json_report}
+    parts = [reports[kind](data).select(F.lit(name).alias("dataset"), "*") for name, (kind, data) in datasets.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def quarantine_resolution_job(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_resolution(stored_once(validate_files(landing.match_files(spark, root)), "match_file_validity"))
 

@@ -22,7 +22,7 @@ from touchline.operators.latest import newest_first, pick_per_key
 from touchline.operators.sequence import previous_within_key
 from touchline.sinks import tables
 from touchline.sources import files, landing
-from touchline.workspace import Workspace
+from touchline.workspace import Workspace, stored_once
 
 ROSTER_COLUMNS = ["_c0", "player_name", "team", "birthday", "position", "enqueued_at"]
 RECORD_COLUMNS = [f.name for f in landing.PLAYER_INFO_SCHEMA.fields]
@@ -296,6 +296,23 @@ def ingest_record_csv(ws: Workspace, path: str, multi_line: bool = False) -> Dat
     return saved
 
 
+def ingest_damaged_csv(ws: Workspace, path: str, multi_line: bool = False) -> DataFrame:
+    """Load roster records delivered as CSV into ``players_only``, setting damaged records aside.
+
+    A record with a missing or extra field, or with a number or instant that cannot be read, goes to table
+    ``roster_csv_quarantine`` with its text and the reason; all others are loaded.  The files are
+    parsed once, so every record ends up in one of the two tables.
+    """
+    schema = landing.PLAYER_INFO_SCHEMA
+    header = files.read_csv_text(ws.spark, path, multi_line).columns
+    records = stored_once(files.read_csv_records(ws.spark, path, schema, multi_line), "roster_csv_records")
+    good = F.col(files.RECORD_TEXT).isNull()
+    reason = files.damage(schema, header)
+    bad = records.where(~good).select(F.col(files.RECORD_TEXT).alias("record"), reason.alias("reason"))
+    tables.publish(ws, bad, "roster_csv_quarantine")
+    return ingest(ws, records.where(good).drop(files.RECORD_TEXT))
+
+
 def roster_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Load the roster records under ``root`` into ``players_only`` and return the saved table."""
     ws = Workspace.open(spark, source=root)

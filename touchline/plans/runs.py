@@ -9,9 +9,10 @@ ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import lineups
@@ -19,7 +20,7 @@ from touchline.plans import matches as match_plans
 from touchline.plans import reports
 from touchline.plans.matches import CURRENT_MATCHES_SQL
 from touchline.plans.roster import CURRENT_ROSTER_SQL, current_roster, read_record_csv
-from touchline.sinks import tables
+from touchline.sinks import buckets, tables
 from touchline.sources import files, landing
 from touchline.sources.keyed_json import entry_rows
 from touchline.workspace import Workspace
@@ -78,6 +79,21 @@ def record_run(
     return fixed
 
 
+def watched(records: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """``records``, and a function that gives their latest enqueue time once something was written from them.
+
+    The time is noted while the rows pass by, so the log needs no second scan.
+    """
+    seen = Observation()
+    latest = F.max(F.unix_micros("event_enqueued_utc_time"))
+
+    def high_water() -> DataFrame:
+        micros = F.lit(seen.get["latest"]).cast("bigint")
+        return records.sparkSession.range(1).select(F.timestamp_micros(micros).alias("event_enqueued_utc_time"))
+
+    return records.observe(seen, latest.alias("latest")), high_water
+
+
 def seed_log(ws: Workspace, history: DataFrame) -> None:
     """Create ``execution_logs`` from the delivered history when the workspace has none."""
     if not ws.exists("execution_logs"):
@@ -117,7 +133,8 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
     """
     try:
         tables.require_nonempty({"player_info": player_info, "match_files": match_files})
-        roster = tables.publish(ws, current_roster(player_info), "players_only")
+        records, high_water = watched(player_info)
+        roster = tables.publish(ws, current_roster(records), "players_only")
         current = match_plans.load_matches(ws, match_files)
         starters = tables.publish(ws, lineups.flatten_starters(current), "all_starting_players")
         counts = tables.publish(ws, lineups.appearance_counts(starters), "all_starting_players_agg_2")
@@ -130,7 +147,7 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
         if ws.exists("execution_logs"):
             record_run(ws, LINEUP_JOB, started_at, "failed")
         raise
-    record_run(ws, LINEUP_JOB, started_at, "succeeded", player_info.select("event_enqueued_utc_time"))
+    record_run(ws, LINEUP_JOB, started_at, "succeeded", high_water())
     return top
 
 
@@ -198,9 +215,10 @@ def roster_since_last_run(spark: SparkSession, root: str) -> DataFrame:
         before = records if mark is None else records.where(F.col("event_enqueued_utc_time") <= F.lit(mark))
         tables.publish(ws, current_roster(before.where(F.lit(mark is not None))), "players_only")
     new = records if mark is None else records.where(F.col("event_enqueued_utc_time") > F.lit(mark))
-    increment = current_roster(new)
+    records, high_water = watched(new)
+    increment = tables.publish(ws, current_roster(records), "players_increment")
     tables.upsert(ws, increment, "players_only", "_c0", ["enqueued_at"])
-    record_run(ws, ROSTER_JOB, started, "succeeded", new.select("event_enqueued_utc_time"))
+    record_run(ws, ROSTER_JOB, started, "succeeded", high_water())
     return increment
 
 
@@ -219,12 +237,13 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     delivered = landing.match_files(spark, root)
     if not ws.exists("matches") and mark is not None:
         old = delivered.where(F.col("modified_at") <= F.lit(mark))
-        tables.publish(ws, match_plans.current_matches(match_plans.match_records(old)), "matches")
+        old = match_plans.current_matches(match_plans.match_records(old))
+        buckets.upsert(ws, old, "matches", "match_id", match_plans.VERSION_ORDER)
     new = delivered if mark is None else delivered.where(F.col("modified_at") > F.lit(mark))
     documents = match_plans.stored_documents(new)
     tables.upsert(ws, match_plans.invalid_files(documents), "match_files_quarantine", "file_path", ["modified_at"])
     increment = tables.publish(ws, match_plans.current_matches(entry_rows(documents)), "matches_increment")
-    tables.upsert(ws, increment, "matches", "match_id", ["modified_at", "file_path"])
+    buckets.upsert(ws, increment, "matches", "match_id", match_plans.VERSION_ORDER)
     record_run(ws, LINEUP_JOB, started, "succeeded", landing.player_info(spark, root).select("event_enqueued_utc_time"))
     return increment
 

@@ -25,6 +25,10 @@ from touchline.operators.latest import pick_per_key
 from touchline.workspace import Workspace, versioned_folder
 
 
+# Name of the folders that split an export by a value, as in folder=_GK.
+FOLDER = "folder"
+
+
 class TableExistsError(RuntimeError):
     """Raised by create-once writes when the table is already there."""
 
@@ -44,7 +48,7 @@ def _columns(schema: T.StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def _drop_entry(spark: SparkSession, table: str, empty: str) -> None:
+def drop_entry(spark: SparkSession, table: str, empty: str) -> None:
     """Remove a table from the catalog and keep its files.
 
     Dropping a managed table deletes the folder it points at, so it is pointed at ``empty``,
@@ -55,7 +59,9 @@ def _drop_entry(spark: SparkSession, table: str, empty: str) -> None:
     spark.sql(f"DROP TABLE {table}")
 
 
-def _point_table(spark: SparkSession, table: str, schema: T.StructType, path: str, fmt: str, kind: str) -> None:
+def _point_table(
+    spark: SparkSession, table: str, schema: T.StructType, path: str, fmt: str, kind: str, **options: str
+) -> None:
     """Make ``table``, of kind MANAGED or EXTERNAL, show the files at ``path``.
 
     An existing table of the same kind, columns and format is repointed with one catalog
@@ -68,10 +74,10 @@ def _point_table(spark: SparkSession, table: str, schema: T.StructType, path: st
             and table_format(spark, table) == fmt.lower()
         )
         if not same:
-            _drop_entry(spark, table, f"{path}_none")
+            drop_entry(spark, table, f"{path}_none")
     if not spark.catalog.tableExists(table):
         if kind == "EXTERNAL":
-            spark.catalog.createTable(table, path=path, source=fmt, schema=schema)
+            spark.catalog.createTable(table, path=path, source=fmt, schema=schema, **options)
             return
         spark.catalog.createTable(table, source=fmt, schema=schema)
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
@@ -156,15 +162,22 @@ def location(ws: Workspace, name: str) -> str | None:
     return rows[0]["data_type"] if rows else None
 
 
-def save_at_location(df: DataFrame, table: str, path: str, fmt: str = "parquet") -> DataFrame:
+def save_at_location(
+    df: DataFrame, table: str, path: str, fmt: str = "parquet", folders_by: Column | None = None
+) -> DataFrame:
     """Create or replace ``table`` as an external table whose files live under ``path``.
 
     Each run writes a new folder under ``path`` and points the table at it, so
     replacing the rows never deletes files, and dropping the table keeps them.
+    With ``folders_by`` the files lie in one folder for each of its values; the files hold all columns.
     """
     target = versioned_folder(path)
-    df.write.format(fmt).mode("errorifexists").save(target)
-    _point_table(df.sparkSession, table, df.schema, target, fmt, "EXTERNAL")
+    if folders_by is None:
+        df.write.format(fmt).mode("errorifexists").save(target)
+    else:
+        df.withColumn(FOLDER, folders_by).write.format(fmt).mode("errorifexists").partitionBy(FOLDER).save(target)
+    nested = {} if folders_by is None else {"recursiveFileLookup": "true"}
+    _point_table(df.sparkSession, table, df.schema, target, fmt, "EXTERNAL", **nested)
     return df.sparkSession.table(table)
 
 

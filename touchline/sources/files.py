@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.workspace import versioned_folder
-
 ROOT_SETTING_PREFIX = "spark.touchline.root."
 # Reader option names whose values are secrets; Spark shows them redacted in plans and logs.
 CREDENTIAL_OPTIONS = r"(?i)key|secret|token|password|sas|signature|credential"
@@ -83,17 +81,6 @@ LINEUP_LINE_SCHEMA = T.StructType([
 ])
 
 
-def write_json_lines(df: DataFrame, path: str) -> str:
-    """Write one JSON object per line (UTF-8) into a new folder under ``path``; returns it.
-
-    NULL fields are left out and read back as NULL.  Earlier exports stay in
-    their own folders; the returned one is the current export.
-    """
-    target = versioned_folder(path)
-    df.write.mode("errorifexists").json(target)
-    return target
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON lines with a declared schema; a malformed line fails the read."""
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
@@ -115,6 +102,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+CSV_TEXT_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    # Stands for a value left out; with the default, an empty string, empty text would be NULL too.
+    "nullValue": "\u0000",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header line in every file, all columns as exact text, named by the header.
 
@@ -122,18 +121,39 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> D
     text with them.  Files can be split among tasks unless values hold line breaks, which
     need ``multi_line``.
     """
-    return (
-        spark.read.option("header", "true")
-        .option("encoding", "UTF-8")
-        # Stands for a value left out; with the default, an empty string, empty text would be NULL too.
-        .option("nullValue", "\u0000")
-        .option("escape", '"')
-        .option("lineSep", "\n")
-        .option("multiLine", multi_line)
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
+    return spark.read.options(**CSV_TEXT_OPTIONS, multiLine=multi_line).csv(path)
+
+
+RECORD_TEXT = "_record"
+
+
+def read_csv_records(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
+    """CSV as :func:`read_csv_text` reads it, typed, with damaged records kept instead of failing.
+
+    Columns are found by their header names.  ``_record`` holds the text of every record that has
+    another number of fields than the header or a value that its type cannot hold, and is NULL for good ones.
+    """
+    plain = read_csv_text(spark, path, multi_line)
+    types = {f.name: f.dataType for f in schema.fields}
+    fields = [T.StructField(c, types.get(c, T.StringType())) for c in plain.columns]
+    typed = (
+        spark.read.schema(T.StructType([*fields, T.StructField(RECORD_TEXT, T.StringType())]))
+        .options(**CSV_TEXT_OPTIONS, multiLine=multi_line, mode="PERMISSIVE", columnNameOfCorruptRecord=RECORD_TEXT)
         .csv(path)
     )
+    return typed.select(*schema.names, RECORD_TEXT)
+
+
+def damage(schema: T.StructType, columns: list[str], record: str = RECORD_TEXT) -> Column:
+    """Why a record of a CSV file with these header ``columns`` could not be read as ``schema``."""
+    texts = F.from_csv(record, ", ".join(f"`{c}` string" for c in columns), {**CSV_TEXT_OPTIONS, "header": "false"})
+    reasons = [
+        F.when(texts[f.name].isNotNull() & texts[f.name].try_cast(f.dataType).isNull(), F.lit(f"unreadable {f.name}"))
+        for f in schema.fields
+        if not isinstance(f.dataType, T.StringType)
+    ]
+    found = F.array_compact(F.array(*reasons))
+    return F.when(F.size(found) > 0, F.array_join(found, ", ")).otherwise("wrong number of fields")
 
 
 # A delivered file may carry its instant and its original path (percent-encoded) in its name, such as

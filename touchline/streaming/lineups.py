@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.operators import lineups
-from touchline.plans.matches import load_matches
+from touchline.plans.matches import current_matches, load_matches, match_records
 from touchline.sinks import tables
 from touchline.sources.files import stream_keyed_json_files
-from touchline.streaming.sources import landing_stream
+from touchline.streaming.sources import landing_stream, saved_table
 from touchline.workspace import Workspace
 
 STARTERS = "all_starting_players"
@@ -50,6 +50,10 @@ def _start(ws: Workspace, stream: DataFrame, name: str, available_now: bool):
     return writer.start()
 
 
+def _starters(files: DataFrame) -> DataFrame:
+    return lineups.flatten_starters(current_matches(match_records(files)))
+
+
 def _run(spark: SparkSession, root: str, scope: str) -> Workspace:
     ws = Workspace.open(spark, scope=scope, source=root)
     start_lineup_stream(ws, root).awaitTermination()
@@ -59,10 +63,10 @@ def _run(spark: SparkSession, root: str, scope: str) -> Workspace:
 def stream_starters(spark: SparkSession, root: str) -> DataFrame:
     """Run the match file stream over ``root`` and return ``all_starting_players``."""
     ws = _run(spark, root, "lineup_stream_starters")
-    return spark.table(ws.table(STARTERS))
+    return saved_table(ws, STARTERS, "match_files", _starters)
 
 
 def stream_appearance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Run the match file stream over ``root`` and return ``all_starting_players_agg_2``."""
     ws = _run(spark, root, "lineup_stream_counts")
-    return spark.table(ws.table(COUNTS))
+    return saved_table(ws, COUNTS, "match_files", lambda files: lineups.appearance_counts(_starters(files)))

@@ -10,11 +10,11 @@ from pyspark.sql import types as T
 
 from touchline.operators.latest import pick_per_key
 from touchline.operators.watermark import windowed_counts_with_late
-from touchline.plans.roster import RECORD_COLUMNS, record_order, stream_positions, typed_roster
+from touchline.plans.roster import RECORD_COLUMNS, current_roster, record_order, stream_positions, typed_roster
 from touchline.sinks import tables
 from touchline.sources import landing
-from touchline.streaming.sources import landing_stream, start_with_state_partitions
-from touchline.workspace import Workspace, default_parallelism
+from touchline.streaming.sources import landing_stream, saved_table, start_with_state_partitions
+from touchline.workspace import Workspace, default_parallelism, stored_once
 
 EVENT, ARRIVAL = "event_enqueued_utc_time", "event_processed_utc_time"
 WATERMARK_SECONDS = 2 * 3600
@@ -35,8 +35,10 @@ def apply_latest_records(ws: Workspace, latest: DataFrame, batch_id: int) -> Non
 
     ``latest`` holds, per ``_c0`` touched by the micro-batch, the latest record
     seen so far (kept in the stream's state store), so late or repeated records
-    never undo newer ones and a replayed batch writes the same rows again.
+    never undo newer ones and a replayed batch writes the same rows again.  It is
+    stored first: both uses then see the same rows, and the state is updated once.
     """
+    latest = stored_once(latest, "latest_records")
     rows = typed_roster(latest)
     tables.replace_keys(ws, rows, "players_only", "_c0", latest.select("_c0"), tag=f"b{batch_id}")
 
@@ -88,13 +90,13 @@ def stream_roster_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Run the roster stream over everything under ``root`` and return ``players_only``."""
     ws = Workspace.open(spark, scope="roster_stream", source=root)
     start_roster_upsert(ws, root).awaitTermination()
-    return spark.table(ws.table("players_only"))
+    return saved_table(ws, "players_only", "player_info", current_roster)
 
 
 def stream_partition_high_water(spark: SparkSession, root: str) -> DataFrame:
     ws = Workspace.open(spark, scope="partition_stream", source=root)
     start_partition_high_water(ws, root).awaitTermination()
-    return spark.table(ws.table("stream_partition_positions"))
+    return saved_table(ws, "stream_partition_positions", "player_info", stream_positions)
 
 
 def count_hourly_batch(ws: Workspace, batch: DataFrame, batch_id: int) -> None:
@@ -176,4 +178,6 @@ def stream_roster_hourly_events(spark: SparkSession, root: str) -> DataFrame:
     """Run the hourly event stream over everything under ``root`` and return all its windows."""
     ws = Workspace.open(spark, scope="hourly_stream", source=root)
     start_hourly_event_counts(ws, root).awaitTermination()
+    if not ws.exists(PROGRESS):
+        return hourly_counts(spark.createDataFrame([], PROGRESS_SCHEMA))
     return hourly_counts(spark.table(ws.table(PROGRESS)))
