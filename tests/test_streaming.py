@@ -6,8 +6,9 @@ from itertools import groupby, pairwise
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from compare import rows_of_spark
+from compare import duckdb_over, rows_of_duckdb, rows_of_spark
 from touchline.plans import appearances, matches, roster
 from touchline.sources import landing
 from touchline.streaming import lineups as lineup_stream
@@ -155,3 +156,21 @@ def test_tables_stored_as_folders_give_the_same_rows(spark, data_dir, scratch, s
     assert rows_of_spark(stream(spark, str(folder))) == rows_of_spark(want)
     nothing = stream(spark, str(empty))
     assert nothing.collect() == [] and nothing.columns == want.columns
+
+
+def test_records_delivered_again_later_are_logged_once(spark, data_dir, scratch):
+    """Also when the stream is stopped in between, and when a batch runs twice."""
+    src, folder = data_dir / "sf0.001", scratch / "record_log_in"
+    folder.mkdir()
+    rows = pq.read_table(src / "player_info.parquet").sort_by("event_processed_utc_time")
+    pq.write_table(rows, scratch / "by_arrival.parquet")
+    split_table(scratch / "by_arrival.parquet", folder, "player_info", 3)
+    ws = Workspace.open(spark, scope="record_log_test")
+    roster_stream.start_record_log(ws, str(folder), max_files_per_trigger=1).awaitTermination()
+    # Everything is delivered once more, processed later.
+    moved = spark.read.parquet(str(folder)).withColumn("event_processed_utc_time", F.col("event_processed_utc_time") + F.expr("INTERVAL 9 DAYS"))
+    pq.write_table(moved.toArrow(), folder / "player_info_900.parquet")
+    roster_stream.start_record_log(ws, str(folder)).awaitTermination()
+    roster_stream.log_new_records(ws, landing.player_info(spark, str(src)))
+    want = rows_of_duckdb(duckdb_over(str(src)), roster_stream.RECORDS_ONCE_SQL)
+    assert rows_of_spark(spark.table(ws.table(roster_stream.RECORD_LOG))) == want

@@ -181,3 +181,54 @@ def stream_roster_hourly_events(spark: SparkSession, root: str) -> DataFrame:
     if not ws.exists(PROGRESS):
         return hourly_counts(spark.createDataFrame([], PROGRESS_SCHEMA))
     return hourly_counts(spark.table(ws.table(PROGRESS)))
+
+
+RECORD_LOG = "roster_record_log"
+
+
+def log_new_records(ws: Workspace, batch: DataFrame) -> None:
+    """Append the records of a micro-batch that ``roster_record_log`` does not hold yet.
+
+    A record is known by all its columns but the processing time, of which the earliest in the batch is kept.
+    The table itself is the memory: a repeat is found however late it comes, and a batch that runs
+    again after a stop adds nothing.  Only log rows from the batch's span of enqueue times are read.
+    """
+    same = [c for c in RECORD_COLUMNS if c != ARRIVAL]
+    records = stored_once(batch.groupBy(*same).agg(F.min(ARRIVAL).alias(ARRIVAL)).select(*RECORD_COLUMNS), "new_records")
+    if ws.exists(RECORD_LOG):
+        span = records.agg(F.min(EVENT).alias("first"), F.max(EVENT).alias("last")).first()
+        logged = ws.spark.table(ws.table(RECORD_LOG))
+        if span["first"] is not None:
+            logged = logged.where(F.col(EVENT).isNull() | F.col(EVENT).between(F.lit(span["first"]), F.lit(span["last"])))
+        logged = logged.select(*[F.col(c).alias(f"logged_{c}") for c in same])
+        known = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"logged_{c}")) for c in same])
+        records = records.join(logged, known, "left_anti")
+    tables.append(ws, records, RECORD_LOG)
+
+
+def start_record_log(ws: Workspace, root: str, max_files_per_trigger: int | None = None):
+    """Start the stream that logs every roster record once; returns the StreamingQuery."""
+    stream = landing_stream(ws.spark, root, "player_info", max_files_per_trigger)
+    return (
+        stream.writeStream.foreachBatch(lambda df, _: log_new_records(ws, df))
+        .option("checkpointLocation", ws.stream_checkpoint("record_log"))
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def stream_roster_records_once(spark: SparkSession, root: str) -> DataFrame:
+    """Run the record log over everything under ``root`` and return ``roster_record_log``."""
+    ws = Workspace.open(spark, scope="record_log", source=root)
+    start_record_log(ws, root).awaitTermination()
+    return saved_table(ws, RECORD_LOG, "player_info", lambda records: records)
+
+
+# --- expected result as SQL (DuckDB dialect) over the landing tables; the tests compare -------
+
+RECORDS_ONCE_SQL = """
+SELECT _c0, player_name, team, birthday, position, event_enqueued_utc_time,
+       min(event_processed_utc_time) AS event_processed_utc_time, partition_id
+FROM player_info
+GROUP BY _c0, player_name, team, birthday, position, event_enqueued_utc_time, partition_id
+"""
