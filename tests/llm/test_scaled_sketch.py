@@ -1,7 +1,11 @@
 import hashlib
+import random
+from functools import reduce
+
+import numpy as np
 
 from touchline.llm import scaled_sketch
-from touchline.llm.scaled_sketch import compare_with_edits, likeness, sketches
+from touchline.llm.scaled_sketch import compare_with_edits, likeness, merged, sketches
 
 
 def test_edits_follow_the_next_document(spark, odd_documents, no_documents):
@@ -27,3 +31,16 @@ def test_a_part_is_found_in_a_much_longer_text():
 def test_short_texts_have_one_fingerprint_wherever_they_stand():
     first, _, last = sketches(["a b", "one two three four five six", "a b"])
     assert first.tolist() == last.tolist()
+
+
+def test_merged_fingerprints_equal_that_of_all_shingles():
+    rng = random.Random(3)
+    for n_texts, most in ((2, 12), (3, 60), (40, 80), (6, 900)):
+        texts = [[f"w{rng.randrange(400)}" for _ in range(rng.randrange(most))] for _ in range(n_texts)]
+        prints = sketches([" ".join(t) for t in texts])
+        # One text a shingle gives the hashes of all shingles, without those across two texts.
+        shingles = {" ".join(t[i : i + 5]) for t in texts if t for i in range(max(1, len(t) - 4))}
+        every = np.unique(np.concatenate([np.zeros(0, np.uint32), *sketches(sorted(shingles))]))
+        want = every[: max(scaled_sketch.LEAST, int((every < scaled_sketch.LIMIT).sum()))]
+        for order in (prints, prints[::-1]):
+            assert reduce(merged, order).tolist() == want.tolist()

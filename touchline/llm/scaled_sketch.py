@@ -3,9 +3,9 @@
 Every shingle of five words has a 32-bit hash; a fingerprint keeps the hashes below a fixed
 part of their range.  Documents of very different length thereby stay comparable: what one
 contains of the other shows in the same proportion in their fingerprints, and the
-fingerprint of several texts together is the union of theirs.  A text with fewer than
-``LEAST`` such hashes keeps its ``LEAST`` smallest ones (or all), and comparisons go no
-further than both fingerprints are complete.
+fingerprint of several texts together follows from theirs (:func:`merged`).  A text with
+fewer than ``LEAST`` such hashes keeps its ``LEAST`` smallest ones (or all), and comparisons
+and unions go no further than both fingerprints are complete.
 """
 
 from __future__ import annotations
@@ -39,17 +39,34 @@ def sketches(texts: list[str]) -> list[np.ndarray]:
     values = (keys & np.uint64(0xFFFFFFFF)).astype(np.uint32)
     out = []
     for a, b in zip(edges[:-1], edges[1:]):
-        own = values[a:b]
-        out.append(own[: max(LEAST, int(np.searchsorted(own, LIMIT)))])
+        out.append(_retained(values[a:b]))
     return out
 
 
+def _retained(hashes: np.ndarray) -> np.ndarray:
+    return hashes[: max(LEAST, int(np.searchsorted(hashes, LIMIT)))]
+
+
+def _reach(sketch: np.ndarray) -> int:
+    """The greatest hash up to which a fingerprint is complete."""
+    return max(LIMIT - 1, int(sketch[-1])) if len(sketch) >= LEAST else 1 << 32
+
+
+def merged(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The fingerprint of all shingles of two texts, from the fingerprints alone.
+
+    It is the one that the shingles together would get, in whatever order texts are merged:
+    the shorter reach always holds as many hashes as a fingerprint keeps.
+    """
+    together = np.union1d(one, other)
+    return _retained(together[: np.searchsorted(together, min(_reach(one), _reach(other)), side="right")])
+
+
 def likeness(one: np.ndarray, other: np.ndarray) -> float:
     """Estimated share of the smaller text's shingles that the other text has too."""
     if not len(one) or not len(other):
         return float(len(one) == len(other))
-    # A fingerprint of LEAST hashes or more is complete up to the limit or its last hash.
-    reach = min(max(LIMIT - 1, int(s[-1])) if len(s) >= LEAST else 1 << 32 for s in (one, other))
+    reach = min(_reach(one), _reach(other))
     one, other = (s[: np.searchsorted(s, reach, side="right")] for s in (one, other))
     smaller = min(len(one), len(other))
     return len(np.intersect1d(one, other, assume_unique=True)) / smaller if smaller else 0.0
