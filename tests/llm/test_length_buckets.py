@@ -37,3 +37,11 @@ def test_batches_hold_every_token_once(spark, odd_documents, no_documents):
         assert sorted(places) == list(range(len(places))) and len(places) * padded <= 300
     assert length_buckets.pack(no_documents).count() == 0
     assert length_buckets.pack(odd_documents, tokens=F.length("text")).count() > 0
+
+
+def test_reruns_agree_when_rows_share_an_id(spark):
+    rows = [(7 if i % 2 else None, f"w{i} " * (1 + i % 90)) for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    packed = (length_buckets.pack(frame.repartition(n), max_length=50, batch_tokens=400) for n in (2, 7))
+    one, other = (sorted(map(str, p.collect())) for p in packed)
+    assert one == other

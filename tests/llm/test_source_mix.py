@@ -57,6 +57,13 @@ def test_rows_without_or_with_repeated_ids_are_mixed_one_by_one(spark):
     assert all(abs(taken[row] - 3) < 1e-9 for row in range(6)) and copies == {None: 6, 7: 9, 8: 3}
 
 
+def test_reruns_agree_when_rows_share_an_id(spark):
+    rows = [(7 if i % 2 else None, f"w{i} " * (1 + i % 90), "ab"[i % 3 == 0]) for i in range(600)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    one, other = (sorted(map(str, source_mix.mix(frame.repartition(n)).collect())) for n in (2, 7))
+    assert len(one) == 600 and one == other
+
+
 def test_odd_documents(odd_documents, no_documents):
     assert source_mix.mix(odd_documents.unionByName(odd_documents)).count() == 2 * odd_documents.count()
     assert source_mix.mix(odd_documents.where("text IS NULL")).select(F.sum("taken")).first()[0] == 0

@@ -67,21 +67,23 @@ def pack(
     Columns: ``doc_id``, ``piece`` (from 0), ``first_token``, ``n_tokens``, ``padded_to``,
     ``batch`` (numbered within ``padded_to``) and ``place`` in the batch.  A batch has
     ``batch_tokens`` tokens at most, padding included.  Documents of length 0 or null keep a
-    row without a batch.  Repeated rows are packed as often as they occur.
+    row without a batch.  Repeated rows are packed as often as they occur.  Documents are
+    shuffled by id and text, so reruns agree and rows without an id are spread like others.
     """
     if batch_tokens < max_length:
         raise ValueError("a batch must have room for the longest sequence")
     ensure_checkpoint_dir(documents.sparkSession)
     length = F.coalesce(word_count(F.col("text")) if tokens is None else tokens, F.lit(0)).cast("long")
-    sizes = documents.select("doc_id", length.alias("length"))
+    sizes = documents.select("doc_id", length.alias("length"), F.xxhash64("text").alias("__text"))
     pieces = sizes.select(
-        "doc_id", "length",
+        "doc_id", "length", "__text",
         F.explode(F.sequence(F.lit(0), F.floor(F.greatest(F.col("length") - 1, F.lit(0)) / max_length))).alias("piece"),
     )
     sequences = pieces.select(
         "doc_id", "piece",
         (F.col("piece") * max_length).alias("first_token"),
         F.least(F.col("length") - F.col("piece") * max_length, F.lit(max_length)).alias("n_tokens"),
+        "__text",
     ).checkpoint(eager=True)
 
     histogram = sequences.where("n_tokens > 0").groupBy("n_tokens").count().orderBy("n_tokens").collect()
@@ -93,7 +95,7 @@ def pack(
         padded = F.when(F.col("n_tokens") <= bound, F.lit(bound).cast("long")).otherwise(padded)
     padded = F.when(F.col("n_tokens") > 0, padded)
 
-    chunk, order = shuffled_chunk(F.struct("doc_id", "piece"))
+    chunk, order = shuffled_chunk(F.struct("doc_id", "piece", "n_tokens", "__text"))
     ranked = running_total(
         sequences.withColumn("padded_to", padded), ["padded_to"], chunk, order, F.lit(1), "rank"
     )

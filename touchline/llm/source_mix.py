@@ -104,15 +104,18 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS, others: Sequence[s
     the columns named in ``others``.
     ``taken`` counts repeated passes and is at most ``MAX_PASSES`` times ``size``.  Null texts
     and texts without words have size 0 and give nothing.  A null source is a source of its
-    own.  Repeated rows are separate documents.  An empty table gives no rows.
+    own.  Repeated rows are separate documents.  An empty table gives no rows.  Documents are
+    shuffled by id and text, so reruns agree and rows without an id are spread like others.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    sizes = documents.select(*others, "doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint(eager=True)
+    sizes = documents.select(
+        *others, "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("__text")
+    ).checkpoint(eager=True)
     targets = source_targets(sizes).checkpoint(eager=True)
     blocks = _blocks(targets, block_words).checkpoint(eager=True)
     uses = schedule(blocks).groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses"))
 
-    chunk, order = shuffled_chunk(F.col("doc_id"))
+    chunk, order = shuffled_chunk(F.struct("doc_id", "size", "__text"))
     laid = running_total(sizes.where("size > 0"), ["source"], chunk, order, F.col("size"), "start")
     shape = blocks.select(
         F.col("source").alias("of"), "n_blocks",
@@ -143,7 +146,7 @@ def mix(documents: DataFrame, block_words: int = BLOCK_WORDS, others: Sequence[s
     taken = used.groupBy(*others, "doc_id", "source", "size", "start").agg(
         F.sum(F.col("inside") * F.coalesce("uses", F.lit(0))).cast("long").alias("taken")
     ).drop("start")
-    nothing = sizes.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
+    nothing = sizes.where("size = 0").drop("__text").withColumn("taken", F.lit(0).cast("long"))
     rows = taken.unionByName(nothing)
     goals = targets.select(F.col("source").alias("of"), "source_size", "target")
     return rows.join(goals, rows["source"].eqNullSafe(goals["of"])).select(
