@@ -52,3 +52,11 @@ def test_suggestions_equal_a_search_through_all_errors(spark, data_dir):
     got = misspellings.name_suggestions(spark.createDataFrame(entries, "player_name string, club string"), roster)
     assert {(r.player_name, r.suggestion): (r.played_games, r.club_games) for r in got.collect()} == want
     assert len(want) > 20 and got.count() == len(want)
+
+
+def test_shortened_names_are_never_sent_whole_to_every_task(spark):
+    roster = spark.createDataFrame([("Made Upname", "A"), ("Other Name", "B")], "player_name string, team string")
+    starters = spark.createDataFrame([("Mde Upname", "A"), ("Other Name", "B")], "player_name string, club string")
+    found = misspellings.name_suggestions(starters, roster)
+    assert [tuple(r) for r in found.collect()] == [("Mde Upname", "Made Upname", 1, 1)]
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
