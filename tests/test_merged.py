@@ -1,6 +1,7 @@
 import json
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,3 +45,17 @@ def test_cut_short_file_is_refused(spark, scratch):
     path.write_text('{"1": {"team1": "A"}, "2": {"team1": "B"}')
     with pytest.raises(large_json.DamagedFileError, match="cut_short"):
         merged.load_merged_file(spark, str(path))
+
+
+def test_writer_passes_entries_on_as_they_come():
+    taken = []
+
+    def batches():
+        for values in ([None], ['"1": 1', None, '"2": 2'], ['"3": 3']):
+            taken.append(values)
+            yield pa.record_batch([pa.array(values, pa.string())], names=["value"])
+
+    lines = merged._object_lines(batches())
+    assert next(lines).column("value").to_pylist() == ['{"1": 1', ',"2": 2'] and len(taken) == 2
+    assert [v for batch in lines for v in batch.column("value").to_pylist()] == [',"3": 3', "}"]
+    assert [b.column("value").to_pylist() for b in merged._object_lines(iter([]))] == [["{}"]]

@@ -11,6 +11,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _VALUES = "file_path string, modified_at timestamp, match_id string, value strin
 
 def _value_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        # Filtered here: a condition on the whole frame would have every text parsed again where it is read.
+        batch = batch.filter(batch.column("valid"))
         for row in range(batch.num_rows):
             entries = raw_entries(batch.column("body")[row].as_py())
             facts = [batch.column(c).take(pa.array([row] * len(entries), pa.int64())) for c in ("file_path", "modified_at")]
@@ -42,26 +45,34 @@ def _value_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def match_texts(files: DataFrame) -> DataFrame:
     """The exact JSON text of every match's current version: ``match_id``, ``value``."""
-    valid = parse_files(files).where("valid").select("file_path", "modified_at", F.col("_text").alias("body"))
-    return lineups.current_versions(valid.mapInArrow(_value_batches, _VALUES)).select("match_id", "value")
+    parsed = parse_files(files).select("file_path", "modified_at", "valid", F.col("_text").alias("body"))
+    return lineups.current_versions(parsed.mapInArrow(_value_batches, _VALUES)).select("match_id", "value")
+
+
+def _object_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The lines of one JSON object whose entries arrive in any order; null entries are left out."""
+    lead = "{"
+    for batch in batches:
+        lines = batch.column("value").drop_null()
+        if len(lines):
+            marks = pa.array([lead, *[","] * (len(lines) - 1)], pa.string())
+            yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(marks, lines, "")], names=["value"])
+            lead = ","
+    yield pa.RecordBatch.from_arrays([pa.array(["}" if lead == "," else "{}"])], names=["value"])
 
 
 def write_merged_file(ws: Workspace, texts: DataFrame, path: str) -> str:
     """Write all matches into one file holding one JSON object, and return its folder.
 
-    A single file has a single writer, which streams the sorted lines and holds none of them.
+    A single file has a single writer, which streams the entries as they come and holds none of them.
     Earlier files stay; ``merged_match_file`` is pointed at the new one.
     """
     listed = F.to_json(F.array("match_id"))
     quoted = F.substr(listed, F.lit(2), F.length(listed) - 2)
-    texts = stored_once(texts, "match_texts")
-    first = texts.agg(F.min("match_id")).first()[0]
-    comma = F.when(F.col("match_id") == F.lit(first), "").otherwise(",")
-    lines = texts.select(
-        F.lit(1).alias("part"), "match_id", F.concat(comma, quoted, F.lit(": "), "value").alias("value")
-    )
-    frame = ws.spark.createDataFrame([(0, "", "{"), (2, "", "}")], lines.schema)
-    lines = lines.unionByName(frame).repartition(1).sortWithinPartitions("part", "match_id").select("value")
+    entries = texts.select(F.concat(quoted, F.lit(": "), "value").alias("value"))
+    # The null entry gives the writer something to start with when there are no matches.
+    start = ws.spark.range(1).select(F.lit(None).cast("string").alias("value"))
+    lines = entries.unionByName(start).repartition(1).mapInArrow(_object_lines, "value string")
     tables.save_at_location(lines, ws.table(MERGED_FILE), path, "text")
     return tables.location(ws, MERGED_FILE)
 
