@@ -44,12 +44,7 @@ def global_positions(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     return positioned.withColumn("__pos", F.col("__offset") + F.col("__local")).drop("__offset", "__local", "__id")
 
 
-def previous_within_key(
-    df: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str]
-) -> DataFrame:
-    """Add ``prev_<c>`` for each carried column (from the preceding row of the same
-    ``key`` in ``order``, NULL for a key's first row) and ``seq`` (1-based place of
-    the row within its key), and ``has_prev``."""
+def _with_previous(df: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str]) -> DataFrame:
     positioned = global_positions(df, [F.col(key).asc(), *order])
     row = F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in carried])
     in_part = Window.partitionBy("__part").orderBy("__pos")
@@ -59,12 +54,26 @@ def previous_within_key(
     joined = with_local.join(carry, "__part")
     prev = F.coalesce(F.col("__prev"), F.col("__carry"))
     same = prev["k"] == F.col(key)
-    out = joined.select(
+    return joined.select(
         *df.columns,
         "__pos",
         *[F.when(same, prev[c]).alias(f"prev_{c}") for c in carried],
         F.coalesce(same, F.lit(False)).alias("has_prev"),
     )
+
+
+def with_previous(df: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str]) -> DataFrame:
+    """The columns of :func:`previous_within_key` without ``seq``, which costs another shuffle of all rows."""
+    return _with_previous(df, key, order, carried).drop("__pos")
+
+
+def previous_within_key(
+    df: DataFrame, key: str, order: Sequence[Column], carried: Sequence[str]
+) -> DataFrame:
+    """Add ``prev_<c>`` for each carried column (from the preceding row of the same
+    ``key`` in ``order``, NULL for a key's first row) and ``seq`` (1-based place of
+    the row within its key), and ``has_prev``."""
+    out = _with_previous(df, key, order, carried)
     firsts = out.groupBy(key).agg(F.min("__pos").alias("__first"))
     return out.join(firsts, key).withColumn("seq", (F.col("__pos") - F.col("__first") + 1).cast("int")).drop(
         "__pos", "__first"
