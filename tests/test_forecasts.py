@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.plans.forecasts import lineup_forecast, next_lineup_forecast
+from touchline.plans.forecasts import lineup_forecast, next_lineup_forecast, outcomes
 
 DAY = dt.date(2024, 1, 1)
 COLUMNS = "match_id STRING, side INT, club STRING, match_date DATE, player_name STRING"
@@ -48,3 +48,12 @@ def test_forecast_halves_the_error_of_the_plain_rate(spark, data_dir, scale):
         F.avg((F.col("start_chance") - started) ** 2), F.avg(started)
     ).first()
     assert error <= rate * (1 - rate) / 2
+
+
+def test_outcomes_read_each_part_of_the_lineups_once(spark):
+    rows = [("old", 1, "A", DAY - dt.timedelta(days=7), ["x", "y"]), ("new", 2, "A", DAY, ["y", "z"])]
+    sides = spark.createDataFrame(rows, "match_id string, side int, club string, match_date date, names array<string>")
+    found = outcomes(sides, DAY)
+    assert {(r.match_id, r.player_name, r.started) for r in found.collect()} == {("new", "x", False), ("new", "y", True)}
+    # The lineups to come, the records, and when a name last started anywhere.
+    assert found._jdf.queryExecution().sparkPlan().toString().count("ExistingRDD") == 3

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.plans.careers import club_starters
+from touchline.plans.careers import club_sides, distinct_lineups
 from touchline.sources import landing
 from touchline.workspace import stored_once
 
@@ -25,28 +25,20 @@ PRIOR_ROWS = 20
 RECORD = ["recent_starts", "latest_starts", "left"]
 
 
-def records_before(starters: DataFrame, day: date) -> DataFrame:
+def records_before(sides: DataFrame, day: date) -> DataFrame:
     """Every name that started for a club before ``day`` with its record there.
 
     ``recent_starts`` and ``latest_starts`` count the club's last 20 and 5 matches that it started;
     ``left`` tells that the name has started for another club since.
     """
-    past = starters.where(F.col("match_date") < F.lit(day))
     newest_first = Window.partitionBy("club").orderBy(F.col("match_date").desc(), "match_id", "side")
-    recent = (
-        past.select("club", "match_date", "match_id", "side")
-        .distinct()
-        .withColumn("age", F.row_number().over(newest_first))
-        .where(F.col("age") <= RECENT_MATCHES)
-        .select("match_id", "side", "age")
-    )
     known = (
-        past.select("club", "player_name", "match_date", "match_id", "side")
-        .distinct()
-        .join(recent, ["match_id", "side"], "left")
+        sides.where(F.col("match_date") < F.lit(day))
+        .withColumn("age", F.row_number().over(newest_first))
+        .select("club", "match_date", "age", F.explode("names").alias("player_name"))
         .groupBy("club", "player_name")
         .agg(
-            F.count("age").alias("recent_starts"),
+            F.count_if(F.col("age") <= RECENT_MATCHES).alias("recent_starts"),
             F.count_if(F.col("age") <= LATEST_MATCHES).alias("latest_starts"),
             F.max("match_date").alias("last_here"),
         )
@@ -57,27 +49,24 @@ def records_before(starters: DataFrame, day: date) -> DataFrame:
     )
 
 
-def outcomes(starters: DataFrame, day: date, until: date | None = None) -> DataFrame:
+def outcomes(sides: DataFrame, day: date, until: date | None = None) -> DataFrame:
     """For each match side from ``day`` on, the names known to its club before, and who ``started``."""
-    later = starters.where(F.col("match_date") >= F.lit(day))
+    later = sides.where(F.col("match_date") >= F.lit(day))
     if until is not None:
         later = later.where(F.col("match_date") < F.lit(until))
-    lineup = later.select("match_id", "side", "player_name").distinct().withColumn("listed", F.lit(True))
-    expected = later.select("match_id", "side", "club").distinct().join(records_before(starters, day), "club")
-    return expected.join(lineup, ["match_id", "side", "player_name"], "left").select(
-        "match_id", "side", "player_name", *RECORD, F.coalesce("listed", F.lit(False)).alias("started")
+    return later.join(records_before(sides, day), "club").select(
+        "match_id", "side", "player_name", *RECORD, F.array_contains("names", F.col("player_name")).alias("started")
     )
 
 
-def lineup_forecast(starters: DataFrame, day: date) -> DataFrame:
+def forecast_of_sides(sides: DataFrame, day: date) -> DataFrame:
     """The chance that each name known to a club starts in its matches from ``day`` on.
 
-    ``starters`` has one row per lineup entry with its club and match date; entries that lack a
-    name, a club or a date are left out.  Lineups from ``day`` on only fill ``started``.
+    ``sides`` has one row per lineup with its club, match date and distinct ``names``.  Lineups from
+    ``day`` on only fill ``started``.
     """
-    usable = starters.dropna(subset=["player_name", "club", "match_date"])
     learned = (
-        outcomes(usable, day - timedelta(days=LEARNING_DAYS), day)
+        outcomes(sides, day - timedelta(days=LEARNING_DAYS), day)
         .groupBy(*RECORD)
         .agg(F.count(F.lit(1)).alias("seen"), F.count_if("started").alias("seen_started"))
     )
@@ -85,13 +74,23 @@ def lineup_forecast(starters: DataFrame, day: date) -> DataFrame:
     chance = (F.coalesce("seen_started", F.lit(0)) + PRIOR_ROWS * share) / (F.coalesce("seen", F.lit(0)) + PRIOR_ROWS)
     # One row for each possible record, a few hundred at most.
     return (
-        outcomes(usable, day)
+        outcomes(sides, day)
         .join(F.broadcast(learned), RECORD, "left")
         .select("match_id", "side", "player_name", chance.alias("start_chance"), "started")
     )
 
 
+def lineup_forecast(starters: DataFrame, day: date) -> DataFrame:
+    """:func:`forecast_of_sides` for ``starters``, one row per lineup entry with its club and match date.
+
+    Entries that lack a name, a club or a date are left out.
+    """
+    usable = starters.dropna(subset=["player_name", "club", "match_date"])
+    sides = usable.groupBy("match_id", "side", "club", "match_date").agg(F.collect_set("player_name").alias("names"))
+    return forecast_of_sides(sides, day)
+
+
 def next_lineup_forecast(spark: SparkSession, root: str, day: date = DEFAULT_FORECAST_FROM) -> DataFrame:
     """Forecast the lineups of all matches from ``day`` on, beside who started in them."""
-    starters = club_starters(landing.match_files(spark, root)).drop("pos")
-    return lineup_forecast(stored_once(starters, "club_starters"), day)
+    sides = distinct_lineups(club_sides(landing.match_files(spark, root)))
+    return forecast_of_sides(stored_once(sides, "club_lineups"), day)
