@@ -44,3 +44,9 @@ def test_least_row_wins_and_plain_tables_are_divided(spark, ws):
     assert rows(buckets.upsert(ws, frame, "least", "id", ["at"], take="min")) == [("a", 2, ["y"])]
     tables.publish(ws, spark.createDataFrame([("a", 1, ["old"]), ("b", 9, ["b"])], SCHEMA), "plain")
     assert rows(buckets.upsert(ws, frame, "plain", "id", ["at"])) == [("a", 3, ["x"]), ("b", 9, ["b"])]
+
+
+def test_a_new_table_is_written_without_copies_on_the_way(spark, ws, monkeypatch):
+    monkeypatch.setattr(buckets, "stored_once", None)
+    frame = spark.createDataFrame([("a", 1, ["x"]), ("a", 2, ["y"]), ("b", 1, None)], SCHEMA)
+    assert rows(buckets.upsert(ws, frame, "fresh", "id", ["at"])) == [("a", 2, ["y"]), ("b", 1, None)]
