@@ -5,6 +5,7 @@ from urllib.parse import quote
 
 from compare import rows_of_spark
 from touchline.plans.runs import run_lineup_from_files
+from touchline.sources import keyed_json
 from touchline.sources.files import read_keyed_json_files
 from touchline.streaming.lineups import start_lineup_file_stream
 from touchline.workspace import Workspace
@@ -53,3 +54,17 @@ def test_files_without_a_stamp_keep_the_facts_of_the_storage(spark, scratch):
     (folder / "m.json").write_text("{}")
     row = read_keyed_json_files(spark, str(folder)).first()
     assert row.file_path.endswith("files_plain/m.json") and row.modified_at is not None and row.body == "{}"
+
+
+def test_texts_of_a_folder_are_parsed_where_they_are_read(spark, scratch, monkeypatch):
+    folder = scratch / "files_in_place"
+    folder.mkdir()
+    (folder / "m.json").write_text(json.dumps({"1": {"team1_startings": ["Ann"]}}))
+    roster = scratch / "files_in_place.csv"
+    roster.write_text(ROSTER, encoding="utf-8")
+    dealt = []
+    monkeypatch.setattr(keyed_json, "spread", lambda files, *key: dealt.append(files) or files)
+    ws = Workspace.open(spark, scope="files_in_place")
+    assert [r.player_name for r in run_lineup_from_files(ws, str(roster), str(folder)).collect()] == ["Ann"]
+    start_lineup_file_stream(Workspace.open(spark, scope="files_in_place_stream"), str(folder)).awaitTermination()
+    assert not dealt

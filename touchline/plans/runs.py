@@ -121,7 +121,9 @@ def history_summary(logs: DataFrame) -> DataFrame:
     )
 
 
-def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, started_at: datetime) -> DataFrame:
+def run_lineup(
+    ws: Workspace, player_info: DataFrame, match_files: DataFrame, started_at: datetime, spread: bool = True
+) -> DataFrame:
     """The scheduled lineup run; returns the saved top 10.
 
     Writes players_only, the match file quarantine, matches (upsert),
@@ -129,13 +131,14 @@ def run_lineup(ws: Workspace, player_info: DataFrame, match_files: DataFrame, st
     players_only_join_removed_nulls and top10_most_played, then appends a
     succeeded run to execution_logs.  Every step replaces its table with rows
     computed from the inputs, so a run started again after a stop ends with the
-    same tables.  A failing run logs status 'failed' and re-raises.
+    same tables.  A failing run logs status 'failed' and re-raises.  ``spread`` is that of
+    :func:`~touchline.plans.matches.load_matches`.
     """
     try:
         tables.require_nonempty({"player_info": player_info, "match_files": match_files})
         records, high_water = watched(player_info)
         roster = tables.publish(ws, current_roster(records), "players_only")
-        current = match_plans.load_matches(ws, match_files)
+        current = match_plans.load_matches(ws, match_files, spread=spread)
         starters = tables.publish(ws, lineups.flatten_starters(current), "all_starting_players")
         counts = tables.publish(ws, lineups.appearance_counts(starters), "all_starting_players_agg_2")
         with_games = reports.roster_with_games(roster, counts)
@@ -160,7 +163,7 @@ def run_lineup_from_files(ws: Workspace, roster_csv: str, match_folder: str, mul
     started = now_utc()
     seed_log(ws, ws.spark.createDataFrame([], landing.EXECUTION_LOGS_SCHEMA))
     records = read_record_csv(ws.spark, roster_csv, multi_line)
-    run_lineup(ws, records, files.read_keyed_json_files(ws.spark, match_folder), started)
+    run_lineup(ws, records, files.read_keyed_json_files(ws.spark, match_folder), started, spread=False)
     saved = [ws.spark.table(ws.table(name)) for name in ("players_only", "all_starting_players_agg_2")]
     return reports.roster_with_games(*saved)
 
@@ -237,7 +240,7 @@ def match_files_since_last_run(spark: SparkSession, root: str) -> DataFrame:
     delivered = landing.match_files(spark, root)
     if not ws.exists("matches") and mark is not None:
         old = delivered.where(F.col("modified_at") <= F.lit(mark))
-        old = match_plans.current_matches(match_plans.match_records(old))
+        old = match_plans.match_records(old).select(*match_plans.MATCH_COLUMNS)
         buckets.upsert(ws, old, "matches", "match_id", match_plans.VERSION_ORDER)
     new = delivered if mark is None else delivered.where(F.col("modified_at") > F.lit(mark))
     documents = match_plans.stored_documents(new)

@@ -22,9 +22,9 @@ STARTERS = "all_starting_players"
 COUNTS = "all_starting_players_agg_2"
 
 
-def process_batch(ws: Workspace, files: DataFrame, batch_id: int) -> None:
+def process_batch(ws: Workspace, files: DataFrame, batch_id: int, spread: bool = True) -> None:
     """Merge one batch of files; ``batch_id`` has no influence on the result."""
-    matches = load_matches(ws, files, quarantine="append")
+    matches = load_matches(ws, files, quarantine="append", spread=spread)
     starters = tables.publish(ws, lineups.flatten_starters(matches), STARTERS)
     tables.publish(ws, lineups.appearance_counts(starters), COUNTS)
 
@@ -39,11 +39,11 @@ def start_lineup_file_stream(
 ):
     """Start the stream over a folder of JSON match files; returns the StreamingQuery."""
     stream = stream_keyed_json_files(ws.spark, folder, max_files_per_trigger)
-    return _start(ws, stream, "lineup_files", available_now)
+    return _start(ws, stream, "lineup_files", available_now, spread=False)
 
 
-def _start(ws: Workspace, stream: DataFrame, name: str, available_now: bool):
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(ws, df, bid)).option(
+def _start(ws: Workspace, stream: DataFrame, name: str, available_now: bool, spread: bool = True):
+    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(ws, df, bid, spread)).option(
         "checkpointLocation", ws.stream_checkpoint(name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
