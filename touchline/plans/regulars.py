regular_lineup_groups: count starts before lineups are moved, and move lineups once

Symptom: the job shuffled ten times the size of its match files.
Evidence: whole lineups were moved three times: twice to count equal ones, once to meet their club's regular players.
Fix: starts and lineups are counted in one pass where the lineups are; then lineups are moved by club and looked up against one short row for each club, without sorting them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1750 -> 1660 s, shuffle 6.69 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 67 -> 84 s, peak JVM execution memory of a task 883 -> 774 MB; at 6 GB of input CPU 8984 -> 7883 s, shuffle 47.28 -> 32.01 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 3.77 GB, longest task 40 -> 38 s, peak JVM execution memory of a task 514 -> 336 MB; with hot keys, at 1 GB of input CPU 1891 -> 1659 s, shuffle 6.69 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 77 -> 93 s, peak JVM execution memory of a task 883 -> 774 MB.

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.plans.careers import club_starters
@@ -74,18 +74,26 @@ def regular_groups(starters: DataFrame, share: float = LEAST_SHARE, least_lineup
     names of one match side; NULL names and lineups without a club are left out.  Columns: ``club``, ``players`` (in
     UTF-8 byte order), ``together`` (lineups with all of them) and ``lineups``.
     """
+
+    def least_of(lineups: Column) -> Column:
+        # Shares such as 0.1 are not exact in binary; the tiny part keeps them from asking for one lineup more.
+        return F.greatest(F.ceil(lineups * share - math.ulp(1.0) * lineups), F.lit(1))
+
     named = starters.where(F.col("player_name").isNotNull() & F.col("club").isNotNull())
-    lineups = named.groupBy("match_id", "side", "club").agg(F.array_sort(F.collect_set("player_name")).alias("names"))
-    equal = lineups.groupBy("club", "names").agg(F.count(F.lit(1)).alias("n"))
-    clubs = equal.groupBy("club").agg(F.sum("n").alias("lineups")).where(F.col("lineups") >= least_lineups)
-    # Shares such as 0.1 are not exact in binary; the tiny part keeps them from asking for one lineup more.
-    clubs = clubs.withColumn("least", F.greatest(F.ceil(F.col("lineups") * share - math.ulp(1.0) * F.col("lineups")), F.lit(1)))
-    single = equal.select("club", "n", F.explode("names").alias("name")).groupBy("club", "name").agg(F.sum("n").alias("starts"))
-    regulars = single.join(clubs, "club").where(F.col("starts") >= F.col("least"))
+    lineups = named.groupBy("match_id", "side", "club").agg(F.collect_set("player_name").alias("names"))
+    # Listed with each of its names and once with NULL, a lineup adds to its players' starts and to its club's lineups.
+    listed = F.concat(F.array(F.lit(None).cast("string")), "names")
+    starts = lineups.select("club", F.explode_outer(listed).alias("name")).groupBy("club", "name").agg(F.count(F.lit(1)).alias("starts"))
+    # No club asks for fewer starts than the smallest, so most names are left out before a club's names meet.
+    starts = starts.where(F.col("starts") >= least_of(F.lit(least_lineups)))
+    of_club = F.max(F.when(F.col("name").isNull(), F.col("starts"))).over(Window.partitionBy("club"))
+    clubs = starts.withColumn("lineups", of_club).withColumn("least", least_of(F.col("lineups")))
+    regulars = clubs.where(F.col("name").isNotNull() & (F.col("lineups") >= least_lineups) & (F.col("starts") >= F.col("least")))
     # Few names of a club can be in a given share of its lineups: their shares add up to a lineup's size.
     regulars = regulars.groupBy("club", "lineups", "least").agg(F.collect_set("name").alias("regulars"))
-    kept = equal.join(regulars, "club").withColumn("names", F.array_sort(F.array_intersect("names", "regulars")))
-    kept = kept.groupBy("club", "lineups", "least", "names").agg(F.sum("n").alias("n"))
+    # With one short row for each club to look up, lineups need no sorting.
+    kept = lineups.join(regulars.hint("shuffle_hash"), "club").withColumn("names", F.array_sort(F.array_intersect("names", "regulars")))
+    kept = kept.groupBy("club", "lineups", "least", "names").agg(F.count(F.lit(1)).alias("n"))
     ended = kept.select("*", F.posexplode("names").alias("place", "name")).where(F.col("place") >= LEAST_PLAYERS - 1)
     before = F.slice("names", F.lit(1), F.col("place"))
     lists = ended.groupBy("club", "lineups", "least", "name", before.alias("before")).agg(F.sum("n").alias("n"))
