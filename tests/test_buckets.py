@@ -50,3 +50,16 @@ def test_a_new_table_is_written_without_copies_on_the_way(spark, ws, monkeypatch
     monkeypatch.setattr(buckets, "stored_once", None)
     frame = spark.createDataFrame([("a", 1, ["x"]), ("a", 2, ["y"]), ("b", 1, None)], SCHEMA)
     assert rows(buckets.upsert(ws, frame, "fresh", "id", ["at"])) == [("a", 2, ["y"]), ("b", 1, None)]
+
+
+def test_a_table_dealt_by_range_has_few_files_and_one_row_for_each_key(spark):
+    ws = Workspace.open(spark, scope="few_files")
+    rows = [(key, at) for key in [None, "", *map(str, range(400))] for at in (2, 1, 2)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = buckets.upsert(ws, spark.createDataFrame(rows, "id string, at int"), "few", "id", ["at"], by_range=True)
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted({(key, 2) for key, _ in rows}, key=str)
+    assert len(got.inputFiles()) <= tasks + buckets.DEFAULT_COUNT

@@ -4,6 +4,7 @@ import json
 from urllib.parse import quote
 
 from compare import rows_of_spark
+from touchline.operators import lineups
 from touchline.plans.runs import run_lineup_from_files
 from touchline.sources import keyed_json
 from touchline.sources.files import read_keyed_json_files
@@ -68,3 +69,20 @@ def test_texts_of_a_folder_are_parsed_where_they_are_read(spark, scratch, monkey
     assert [r.player_name for r in run_lineup_from_files(ws, str(roster), str(folder)).collect()] == ["Ann"]
     start_lineup_file_stream(Workspace.open(spark, scope="files_in_place_stream"), str(folder)).awaitTermination()
     assert not dealt
+
+
+def test_starts_are_counted_from_whole_lineups(spark, scratch, monkeypatch):
+    folder = scratch / "files_counted"
+    folder.mkdir()
+    (folder / "m.json").write_text(json.dumps({"1": {"team1_startings": ["Ann", None, "Ann"]}, "2": {}}))
+    roster = scratch / "files_counted.csv"
+    roster.write_text(ROSTER, encoding="utf-8")
+    read, count = [], lineups.appearance_counts
+    monkeypatch.setattr(lineups, "appearance_counts", lambda starters: read.append(starters.inputFiles()) or count(starters))
+    ws, streamed = Workspace.open(spark, scope="files_counted"), Workspace.open(spark, scope="files_counted_stream")
+    run_lineup_from_files(ws, str(roster), str(folder))
+    start_lineup_file_stream(streamed, str(folder)).awaitTermination()
+    for tables in (ws, streamed):
+        counts = spark.table(tables.table("all_starting_players_agg_2")).collect()
+        assert {(r.player_name, r.played_games) for r in counts} == {("Ann", 2), (None, 1)}
+    assert len(read) == 2 and all(files and "all_starting_players" not in str(files) for files in read)

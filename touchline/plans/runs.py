@@ -139,7 +139,8 @@ def run_lineup(
         records, high_water = watched(player_info)
         roster = tables.publish(ws, current_roster(records), "players_only")
         current = match_plans.load_matches(ws, match_files, spread=spread)
-        starters = tables.publish(ws, lineups.flatten_starters(current), "all_starting_players")
+        starters = lineups.flatten_starters(current)
+        tables.publish(ws, starters, "all_starting_players")
         counts = tables.publish(ws, lineups.appearance_counts(starters), "all_starting_players_agg_2")
         with_games = reports.roster_with_games(roster, counts)
         with_games.createOrReplaceTempView("players_only_join_removed_nulls")

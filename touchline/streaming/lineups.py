@@ -25,7 +25,8 @@ COUNTS = "all_starting_players_agg_2"
 def process_batch(ws: Workspace, files: DataFrame, batch_id: int, spread: bool = True) -> None:
     """Merge one batch of files; ``batch_id`` has no influence on the result."""
     matches = load_matches(ws, files, quarantine="append", spread=spread)
-    starters = tables.publish(ws, lineups.flatten_starters(matches), STARTERS)
+    starters = lineups.flatten_starters(matches)
+    tables.publish(ws, starters, STARTERS)
     tables.publish(ws, lineups.appearance_counts(starters), COUNTS)
 
 
