@@ -24,12 +24,17 @@ from touchline.plans.matches import (
 )
 from touchline.sinks import tables
 from touchline.sources import landing
-from touchline.workspace import Workspace
+from touchline.workspace import Workspace, stored_once
 
 
-def starters_from_files(files: DataFrame) -> DataFrame:
-    """One row per lineup entry of every current match."""
-    return lineups.flatten_starters(current_matches(match_records(files)))
+def starters_from_files(files: DataFrame, stored_as: str | None = None) -> DataFrame:
+    """One row per lineup entry of every current match.
+
+    With ``stored_as`` the matches are stored under that name, one row each, so that several uses of
+    the starters parse the files once and read no more rows than there are matches.
+    """
+    matches = current_matches(match_records(files))
+    return lineups.flatten_starters(stored_once(matches, stored_as) if stored_as else matches)
 
 
 def distinct_per_side(starters: DataFrame) -> DataFrame:

@@ -21,13 +21,13 @@ from touchline.workspace import Workspace, stored_once
 def run_tables(player_info: DataFrame, match_files: DataFrame) -> dict[str, DataFrame]:
     """The four tables that a lineup run over these inputs saves, without saving them."""
     roster = stored_once(current_roster(player_info), "compared_roster")
-    starters = stored_once(starters_from_files(match_files), "compared_starters")
+    starters = starters_from_files(match_files, stored_as="compared_matches")
     counts = stored_once(lineups.appearance_counts(starters), "compared_counts")
     return {
         "players_only": roster,
         "all_starting_players": starters,
         "all_starting_players_agg_2": counts,
-        "top10_most_played": reports.most_played(roster, counts),
+        "top10_most_played": stored_once(reports.most_played(roster, counts), "compared_top10"),
     }
 
 
